@@ -1,0 +1,15 @@
+"""Putting a one-row result, such as a total, beside other rows."""
+
+from pyspark.sql import DataFrame
+
+
+def with_scalars(rows: DataFrame, *singles: DataFrame) -> DataFrame:
+    """Add the columns of frames with at most one row. An empty frame adds nulls.
+
+    Each becomes a scalar subquery: computed once, checked for its size, and never joined.
+    """
+    packed = {
+        f"_single_{index}": single.selectExpr("struct(*)").scalar() for index, single in enumerate(singles)
+    }
+    columns = [f"`{name}`" for name in rows.columns]
+    return rows.withColumns(packed).selectExpr(*columns, *(f"{name}.*" for name in packed))
