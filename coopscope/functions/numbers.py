@@ -32,6 +32,11 @@ def whole(value: str) -> str:
     return f"if({value} >= -pow(2, 63) AND {value} < pow(2, 63), bigint({value}), 0L)"
 
 
+def without_noise(distance: str) -> str:
+    """A sort key under which distances in scaled space tie when only rounding sets them apart."""
+    return f"rint({distance} * 1e11)"
+
+
 def plain_number(text: str) -> str:
     """A number in ASCII digits with optional sign, point, exponent and outer spaces; else NaN.
 

@@ -1,5 +1,6 @@
 """Literals for SQL expressions, and the step from expressions to named columns."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,8 +13,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def string(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Braces are escaped too, or Spark would substitute a setting for ${name}."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def double(value: float) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.functions.exact import rounded_mean
+from coopscope.functions.numbers import without_noise
 from coopscope.functions.sql import array, double, named, string
 from coopscope.operators.describe import zero_filled
 from coopscope.operators.ordering import top_per_group
@@ -158,4 +159,5 @@ def extreme_members(clustering: Clustering, limit: int) -> DataFrame:
         top = top_per_group(members, ["cluster_label"], [F.expr(distance_order), "row_no"], limit)
         return top.select("cluster_label", *named(list_name=string(title)), "list_rank", *members.columns[1:])
 
-    return ranked("typical", "centre_distance").union(ranked("outlying", "-centre_distance"))
+    distance = without_noise("centre_distance")
+    return ranked("typical", distance).union(ranked("outlying", f"-{distance}"))
