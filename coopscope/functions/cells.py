@@ -1,14 +1,13 @@
 """Tests on raw rows, which are arrays of cell texts."""
 
 from coopscope.functions.sql import string
-from coopscope.functions.text import trimmed
 from coopscope.schemas import MEASURES
 
 # A record is a number, a name and the measures.
 FIRST_MEASURE_CELL = 2
 RECORD_WIDTH = FIRST_MEASURE_CELL + len(MEASURES)
 
-# Titles of the name column, in lower case.
+# Titles of the name column.
 NAME_TITLES = ("provinsi", "kabupaten/kota", "kabupaten", "kota")
 
 
@@ -18,10 +17,14 @@ def cell(cells: str, index: int | str) -> str:
 
 
 def is_header_like(cells: str) -> str:
-    """True for a row that repeats the column titles or captions a province's total."""
-    first, second = (f"lower({trimmed(cell(cells, index))})" for index in (0, 1))
-    titles = ", ".join(map(string, NAME_TITLES))
-    return f"({first} = 'no' OR contains({first}, 'provinsi') OR {second} IN ({titles}))"
+    """True for a row that repeats the column titles or captions a province's total, in any case."""
+    first = string(f"(?iu){_padded('no')}|provinsi")
+    second = string(f"(?iu){_padded('|'.join(NAME_TITLES))}")
+    return f"({cell(cells, 0)} RLIKE {first} OR {cell(cells, 1)} RLIKE {second})"
+
+
+def _padded(words: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+(?:{words})\p{{IsWhite_Space}}*+\z"
 
 
 def verdict(cells: str) -> str:

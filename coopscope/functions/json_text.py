@@ -29,7 +29,7 @@ def escape_line_breaks(text: str) -> str:
     for escape in (r"\n", r"\r"):
         # A match begins inside a string: after the first quote, or where the previous match ended. It
         # passes over plain characters, escapes and the gaps between strings, up to a line break.
-        pattern = rf'((?:\A[^"]*+"|\G(?!\A))(?:[^"\\{escape}]++|\\[^\r\n]|"[^"]*+")*+){escape}'
+        pattern = rf'\G((?:\A[^"]*+"|(?!\A))(?:[^"\\{escape}]++|\\[^\r\n]|"[^"]*+")*+){escape}'
         text = f"regexp_replace({text}, {string(pattern)}, {string('$1\\' + escape)})"
     return text
 
@@ -44,26 +44,27 @@ def is_json_object(value: str) -> str:
     return f"(try_cast({value} AS map<string, variant>) IS NOT NULL)"
 
 
-def _typed(value: str, path: str, kinds: str, sql_type: str) -> str:
-    kind = f"substring_index(schema_of_variant({json_at(value, path)}), '(', 1)"
-    return f"if({kind} IN ({kinds}), try_variant_get({value}, '{path}', '{sql_type}'), NULL)"
+def _if_kind(value: str, kinds: str, result: str) -> str:
+    return f"if(substring_index(schema_of_variant({value}), '(', 1) IN ({kinds}), {result}, NULL)"
 
 
 def json_string(value: str, path: str = "$") -> str:
     """The JSON string at a path; null for anything else."""
-    return _typed(value, path, "'STRING'", "string")
+    return _if_kind(json_at(value, path), "'STRING'", f"try_variant_get({value}, '{path}', 'string')")
 
 
-def json_boolean(value: str, path: str = "$") -> str:
-    """The JSON true or false at a path; null for anything else."""
-    return _typed(value, path, "'BOOLEAN'", "boolean")
+def is_json_true(value: str, path: str = "$") -> str:
+    """True only when the value at a path is JSON's true."""
+    return f"(to_json({json_at(value, path)}) <=> 'true')"
 
 
 def json_integer(value: str, path: str = "$") -> str:
     """The number at a path if it is written as an integer and fits 64 bits; else null."""
-    return _typed(value, path, "'BIGINT'", "bigint")
+    found = json_at(value, path)
+    return _if_kind(found, "'BIGINT'", f"bigint(to_json({found}))")
 
 
 def json_number(value: str, path: str = "$") -> str:
-    """The JSON number at a path as a double; null for anything else."""
-    return _typed(value, path, "'BIGINT', 'DECIMAL', 'DOUBLE'", "double")
+    """The finite JSON number at a path as a double; else null. Going through text beats a variant cast."""
+    found = json_at(value, path)
+    return _if_kind(found, "'BIGINT', 'DECIMAL', 'DOUBLE'", f"try_cast(to_json({found}) AS double)")

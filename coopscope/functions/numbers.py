@@ -51,15 +51,32 @@ def plain_integer(text: str) -> str:
     return f"if({text} RLIKE {string(r'\A *+[+-]?+[0-9]++ *+\z')}, try_cast({text} AS bigint), NULL)"
 
 
+def _undecorated(text: str) -> str:
+    return f"regexp_replace({text}, {string(_DECORATION + '++')}, '')"
+
+
+def _with_decimal_point(digits: str) -> str:
+    grouped = f"contains({digits}, ',') OR length(substring_index({digits}, '.', -1)) = 3"
+    return f"replace(replace({digits}, if({grouped}, '.', ''), ''), ',', '.')"
+
+
 def local_number(text: str) -> str:
     """A number in Indonesian notation, such as 'Rp 1.234,5'; NaN when blank or unreadable.
 
     Dots separate thousands when there is a decimal comma or when exactly three characters follow the
     last of them. Otherwise a dot is a decimal point.
     """
-    bare = f"regexp_replace({text}, {string(_DECORATION + '++')}, '')"
-    grouped = f"contains({bare}, ',') OR length(substring_index({bare}, '.', -1)) = 3"
-    return plain_number(f"replace(replace({bare}, if({grouped}, '.', ''), ''), ',', '.')")
+    return plain_number(_with_decimal_point(_undecorated(text)))
+
+
+def local_numbers(texts: str) -> str:
+    """`local_number` for an array of texts, with null in place of NaN.
+
+    For a whole row this is twice as fast as one expression per cell, whose generated code is too long
+    for the JVM to optimize.
+    """
+    plain = f"transform(transform({texts}, t -> {_undecorated('t')}), t -> {_with_decimal_point('t')})"
+    return f"transform({plain}, t -> if(t RLIKE {string(rf'\A{_NUMBER}\z')}, double(t), NULL))"
 
 
 def is_blank_number(text: str) -> str:

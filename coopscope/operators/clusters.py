@@ -91,6 +91,7 @@ class Clustering:
     rows: DataFrame
     model: ClusterModel
     sizes: np.ndarray
+    unscaled_means: np.ndarray
     within_squares: np.ndarray
 
     @property
@@ -130,7 +131,7 @@ def stored_clustering(clustered: DataFrame, features: Sequence[str] = FEATURES)
     scaler = Scaler(tuple(features), int(sizes.sum()), mean, np.sqrt(shares @ (variances + (means - mean) ** 2)))
 
     model = ClusterModel(scaler, tuple(cluster.cluster_label for cluster in stats), scaler.scale(means))
-    return Clustering(scaler.transform(rows), model, sizes, sizes * (variances @ scaler.factors**2))
+    return Clustering(scaler.transform(rows), model, sizes, means, sizes * (variances @ scaler.factors**2))
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

@@ -1,0 +1,12 @@
+"""Filtering on columns that are costly to compute."""
+
+from pyspark.sql import DataFrame
+
+
+def filter_in_place(rows: DataFrame, condition: str) -> DataFrame:
+    """Like `where`, but evaluated here rather than pushed toward the scan.
+
+    A pushed-down filter gets its own copy of the expression behind every column that it mentions, so a
+    test on a parsed value would parse the text several times more. Generating one row or none does not.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(0), array())) AS _kept").drop("_kept")

@@ -91,8 +91,9 @@ def incoming_metrics(scores: DataFrame) -> Incoming:
 
 def incoming_report(reply: DataFrame) -> Incoming:
     """The result of `naming.newest_reply` for loading."""
-    rows = reply.select(*named(id=f"{SHOWN_REPORT_ID}L"), "report_text", "labels_json", *named(origin="run_id"))
-    return Incoming("served_reports", rows)
+    # As a plain literal the id would be folded into the merge's join condition, leaving a nested loop.
+    shown = named(id=f"explode(array({SHOWN_REPORT_ID}L))")
+    return Incoming("served_reports", reply.select(*shown, "report_text", "labels_json", *named(origin="run_id")))
 
 
 def _paired(stored: DataFrame, incoming: Incoming, how: str = "full") -> DataFrame:

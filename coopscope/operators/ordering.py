@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopscope.functions.sql import array, named
-from coopscope.session import shared_dir
+from coopscope.session import checkpointed
 
 Order = Sequence[str | Column]
 
@@ -22,11 +22,12 @@ MAX_TOP_ROWS = 10_000
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)) -> DataFrame:
     """The row of each key with the greatest `order`, which must be unique within the key.
 
-    This is an aggregation, so a hot key is reduced to one row per task before the shuffle.
+    This is an aggregation, so a hot key is reduced to one row per task before the shuffle. All columns
+    are shuffled, so select the needed ones first.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    last = {name: f"max_by(`{name}`, {rank})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**last)).selectExpr(*(f"`{name}`" for name in rows.columns))
+    values = dict.fromkeys(name for name in (*order, *rows.columns) if name not in keys)
+    last = rows.groupBy(*keys).agg(*named(_last=f"max(struct({', '.join(values)}))"))
+    return last.selectExpr(*(name if name in keys else f"_last.{name}" for name in rows.columns))
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "list_rank") -> DataFrame:
@@ -48,8 +49,7 @@ def in_order(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
 
     The sorted rows are checkpointed, so the numbers stay the same when an executor is lost.
     """
-    shared_dir(rows.sparkSession)
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    return checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def close_gaps(rows: DataFrame, name: str, row_no: str = "row_no") -> DataFrame:

@@ -10,9 +10,11 @@ from coopscope.functions.markup import announces_next_page, has_element
 from coopscope.functions.sql import named, struct
 from coopscope.operators.cleaning import measure_cells, parse_regencies, usable_rows
 from coopscope.operators.extraction import PAGE_ORDER
+from coopscope.operators.filtering import filter_in_place
 from coopscope.operators.loading import number_fits, regency_id
 from coopscope.operators.scalars import with_scalars
 from coopscope.schemas import MEASURES
+from coopscope.session import checkpointed
 from coopscope.sources.local import local_table
 
 
@@ -64,7 +66,9 @@ def header_layouts(tables: DataFrame) -> DataFrame:
             first_seen="min(first_seen)",
         )
     )
-    first_pages = headers.groupBy("list_name").agg(*named(first_seen=f"min(struct({', '.join(PAGE_ORDER)}))"))
+    # The layouts are read twice, but the pages should be parsed only once.
+    layouts = checkpointed(layouts)
+    first_pages = layouts.groupBy("list_name").agg(*named(first_seen="min(first_seen)"))
     adopted = first_pages.agg(*named(adopted="collect_list(first_seen.page_id)"))
     return with_scalars(layouts, adopted).selectExpr(
         "* EXCEPT (first_seen, adopted)", "array_contains(adopted, first_seen.page_id) AS is_adopted"
@@ -112,23 +116,21 @@ def lookup_coverage(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def contested_ids(raw: DataFrame, recoding: Mapping[int, int], id_multiplier: int) -> DataFrame:
     """The serving ids that several raw rows claim, with the row that a load would keep."""
-    claims = parse_regencies(raw, recoding).where(number_fits(id_multiplier))
-    # Only the recoding gives an id several sources, so these sets are no larger than it is.
+    claims = filter_in_place(parse_regencies(raw, recoding), number_fits(id_multiplier))
+    # An id is claimed from its province's own source or from one of the few recoded ones. A flag for each
+    # of those is cheaper than a second distinct count.
+    origins = ["province_id", *(f"{old:d}L" for old, new in recoding.items() if old != new)]
+    flags = {f"from_{place}": f"max(int(source_id = {origin}))" for place, origin in enumerate(origins)}
     by_name = claims.groupBy(*named(id=regency_id(id_multiplier)), "regency_name").agg(
-        *named(
-            claims="count(*)",
-            sources="collect_set(source_id)",
-            row_no="max(row_no)",
-            source_id="max_by(source_id, row_no)",
-        )
+        *named(claims="count(*)", last_row="max(row_no)", last_source="max_by(source_id, row_no)", **flags)
     )
-    winner = struct(winner_row_no="row_no", winner_source_id="source_id", winner_name="regency_name")
+    winner = struct(winner_row_no="last_row", winner_source_id="last_source", winner_name="regency_name")
     by_id = by_name.groupBy("id").agg(
         *named(
             row_count="sum(claims)",
-            source_count="bigint(size(array_distinct(flatten(collect_set(sources)))))",
+            source_count=f"bigint({' + '.join(f'max({flag})' for flag in flags)})",
             name_count="count(*)",
-            winner=f"max_by({winner}, row_no)",
+            winner=f"max({winner})",
         )
     )
     return by_id.where("row_count > 1").selectExpr("* EXCEPT (winner)", "winner.*")

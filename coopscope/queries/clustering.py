@@ -14,9 +14,9 @@ from coopscope.sources.folder import Folder
 from coopscope.sources.local import local_table
 
 
-def _scaled_regencies(data: Folder) -> tuple[DataFrame, Scaler]:
+def _scaled_regencies(data: Folder, *, spread: bool = False) -> tuple[DataFrame, Scaler]:
     scaler = fit_scaler(data.table("regency_stats"))
-    return scaler.transform(data.table("regency_stats", spread=True)), scaler
+    return scaler.transform(data.table("regency_stats", spread=spread)), scaler
 
 
 def feature_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def feature_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elbow_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The elbow curve: the least k-means inertia found for every number of clusters."""
-    fits = fit_kmeans(*_scaled_regencies(Folder(spark, data_dir)), settings.k_range, settings.starts, settings.seed)
+    scaled, scaler = _scaled_regencies(Folder(spark, data_dir), spread=True)
+    fits = fit_kmeans(scaled, scaler, settings.k_range, settings.starts, settings.seed)
     return local_table(spark, elbow_points(fits), ELBOW_SCHEMA)
 
 

@@ -1,7 +1,8 @@
 """The results of `evaluation` in DuckDB SQL, straight from their definitions and so for small tables only."""
 
+from coopscope.queries.clustering_sql import nearest_centres
 from coopscope.queries.common_sql import CENTRES, LABELLED_POINTS, exact_sum, filled, rounded_ratio
-from coopscope.schemas import PROFILE_MEANS
+from coopscope.schemas import FEATURES, PROFILE_MEANS
 
 _MEMBERS = f"""
 SELECT *, list_distance(point, centre) AS centre_distance
@@ -67,3 +68,31 @@ CLUSTER_EXTREMES = " UNION ALL ".join(
     FROM ({_MEMBERS}) QUALIFY list_rank <= 5"""
     for title, direction in (("typical", "ASC"), ("outlying", "DESC"))
 )
+
+_FEATURE_MEANS = " UNION ALL ".join(
+    f"""
+    SELECT cluster_label, {place} AS place, '{name}' AS feature_name, count(*) AS members,
+        avg({filled(name)}) AS mean_value, avg(point[{place}]) AS mean_scaled
+    FROM points GROUP BY cluster_label"""
+    for place, name in enumerate(FEATURES, start=1)
+)
+
+CLUSTER_FEATURE_CONTRAST = f"""
+WITH points AS MATERIALIZED ({LABELLED_POINTS})
+SELECT cluster_label, feature_name,
+    (row_number() OVER (PARTITION BY cluster_label ORDER BY round(abs(mean_scaled), 10) DESC, place))::INT
+        AS contrast_rank,
+    mean_value, mean_scaled, sum(members * mean_scaled ^ 2) OVER feature / sum(members) OVER feature AS explained_share
+FROM ({_FEATURE_MEANS}) WINDOW feature AS (PARTITION BY place)"""
+
+CLUSTER_DRIFT = f"""
+WITH stored AS ({nearest_centres(f"(SELECT * EXCLUDE (cluster_label, point) FROM ({LABELLED_POINTS}))")}),
+fresh AS ({nearest_centres("regency_stats")})
+SELECT cluster_label, count(stored_distance) AS stored_count, count(new_distance) AS new_count,
+    avg(stored_distance) AS stored_distance, avg(new_distance) AS new_distance,
+    new_count / nullif((SELECT count(*) FROM fresh), 0) - stored_count / (SELECT count(*) FROM stored) AS share_shift
+FROM (
+    SELECT cluster_label, centre_distance AS stored_distance FROM stored
+    UNION ALL BY NAME SELECT cluster_label, centre_distance AS new_distance FROM fresh
+)
+WHERE cluster_label IS NOT NULL GROUP BY cluster_label"""

@@ -29,8 +29,8 @@ def _files(spark: SparkSession, data_dir: str, kind: str, path: str | None) -> D
 
 def html_table_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The header (row 0) and the data rows of the list table on every fetched page."""
-    pages = Folder(spark, data_dir).table("fetched_pages", spread=True).select("page_id", "html").distinct()
-    return with_row_text(header_and_data_rows(page_tables(pages, settings.table_index)))
+    pages = Folder(spark, data_dir).table("fetched_pages", spread=True).select("page_id", "html")
+    return with_row_text(header_and_data_rows(page_tables(pages, settings.table_index).distinct()))
 
 
 def raw_row_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coopscope.functions.sql import named, string
 from coopscope.operators.extraction import PAGE_ORDER
+from coopscope.operators.plausibility import fill_coordinates, implausible_rows, revised_regencies
 from coopscope.operators.quality import contested_ids, crawl_status, header_layouts, lookup_coverage, parse_failures
 from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.folder import Folder
@@ -43,3 +44,23 @@ def id_collisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The serving ids that several raw rows claim, through repeated fetches or the recoding, and the winner."""
     raw = Folder(spark, data_dir).table("raw_regencies")
     return contested_ids(raw, settings.province_recoding, settings.id_multiplier)
+
+
+def implausible_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows whose figures are missing or contradict each other, or whose place is wrong."""
+    data = Folder(spark, data_dir)
+    provinces, regencies = (
+        implausible_rows(data.table(f"{level}_stats")).select(*named(level_name=string(level)), "*")
+        for level in ("province", "regency")
+    )
+    return provinces.union(regencies)
+
+
+def coordinate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned regencies with missing places taken from their province, so that (0, 0) forms no cluster."""
+    return fill_coordinates(Folder(spark, data_dir).table("regency_stats"))
+
+
+def regency_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The regencies whose figures changed between fetches, and by how much."""
+    return revised_regencies(Folder(spark, data_dir).table("raw_regencies", spread=True), settings.province_recoding)

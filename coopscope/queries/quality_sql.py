@@ -34,3 +34,44 @@ SELECT province_id * 1000 + regency_no AS id, count(*) AS row_count, count(DISTI
     arg_max(source_id, row_no) AS winner_source_id, arg_max(regency_name, row_no) AS winner_name
 FROM ({PARSED_REGENCIES}) WHERE regency_no BETWEEN 0 AND 999
 GROUP BY id HAVING count(*) >= 2"""
+
+_KNOWN_PLACE = "coalesce(isfinite(latitude) AND isfinite(longitude) AND abs(latitude) + abs(longitude) > 0, false)"
+_IN_COUNTRY = "coalesce(latitude BETWEEN -11.5 AND 6.5 AND longitude BETWEEN 94.5 AND 141.5, false)"
+
+IMPLAUSIBLE_FIGURES = f"""
+WITH regions AS (
+    SELECT *, [CASE WHEN isfinite(v) THEN v END FOR v IN [{", ".join(MEASURES)}]] AS m
+    FROM (
+        SELECT 'province' AS level_name, * FROM province_stats
+        UNION ALL BY NAME SELECT 'regency' AS level_name, * FROM regency_stats
+    )
+), tested AS (
+    SELECT level_name, row_no, province_id, list_count(m) < 8 AS missing_measure, list_min(m) < 0 AS negative_measure,
+        list_bool_or([v % 1 <> 0 FOR v IN m[1:4]]) AS fractional_count, list_max(m[2:4]) > m[1] AS part_exceeds_total,
+        m[7] = 0 AND m[8] > 0 AS value_without_transactions, NOT {_KNOWN_PLACE} AS no_place,
+        {_KNOWN_PLACE} AND NOT {_IN_COUNTRY} AS outside_country
+    FROM regions
+)
+SELECT level_name, row_no, province_id, finding
+FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (level_name, row_no, province_id)) INTO NAME finding VALUE applies)
+WHERE applies"""
+
+COORDINATE_BACKFILL = f"""
+SELECT * EXCLUDE (placed, place_source) REPLACE (
+    if(place_source = 'province', avg(latitude) FILTER (placed) OVER province, latitude) AS latitude,
+    if(place_source = 'province', avg(longitude) FILTER (placed) OVER province, longitude) AS longitude
+), place_source
+FROM (
+    SELECT *, CASE WHEN placed THEN 'own' WHEN bool_or(placed) OVER (PARTITION BY province_id) THEN 'province'
+        ELSE 'none' END AS place_source
+    FROM (SELECT *, {_IN_COUNTRY} AS placed FROM regency_stats)
+)
+WINDOW province AS (PARTITION BY province_id)"""
+
+REGENCY_REVISIONS = f"""
+SELECT province_id, regency_no, count(*) AS fetch_count, count(DISTINCT [{", ".join(MEASURES)}]) AS version_count,
+    arg_min(row_no, arrival) AS first_row_no, arg_max(row_no, arrival) AS last_row_no,
+    arg_max(jumlah_koperasi, arrival) - arg_min(jumlah_koperasi, arrival) AS koperasi_change,
+    arg_max(nilai_transaksi, arrival) - arg_min(nilai_transaksi, arrival) AS nilai_change
+FROM (SELECT *, row_number() OVER (ORDER BY fetched_at, row_no) AS arrival FROM ({PARSED_REGENCIES}))
+GROUP BY province_id, regency_no HAVING version_count > 1"""

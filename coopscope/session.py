@@ -1,10 +1,12 @@
-"""The Spark session, its shared folder, and two helpers for jobs with several outputs."""
+"""The Spark session, its shared folder, and helpers for results that are used more than once."""
 
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +37,23 @@ def shared_dir(spark: SparkSession) -> str:
     folder on one machine would be invisible to the others.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{PurePosixPath(urlsplit(configured).path)}/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="coopscope-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coopscope-"))
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows now and keep them in the shared folder, so that they never have to be computed again."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -15,6 +15,7 @@ from coopscope.functions.sql import named
 from coopscope.operators.cleaning import clean_regencies, parse_regencies, rejected_rows
 from coopscope.operators.clusters import stored_clustering
 from coopscope.operators.extraction import data_rows, with_row_text
+from coopscope.operators.filtering import filter_in_place
 from coopscope.operators.loading import number_fits, regency_id, whole_counts
 from coopscope.operators.ordering import keep_last
 from coopscope.plans.transform import load_lookup
@@ -35,21 +36,15 @@ _freshest = partial(keep_last, keys=REGENCY_KEY, order=("fetched_at", "row_no"))
 
 def _versions(raw: DataFrame, settings: Settings) -> DataFrame:
     """The served figures of every usable raw row whose number can be part of an id."""
-    return (
-        parse_regencies(raw, settings.province_recoding)
-        .where(number_fits(settings.id_multiplier))
-        .select("row_no", "fetched_at", *REGENCY_KEY, "regency_name", *named(**whole_counts()), "nilai_transaksi")
-    )
+    rows = filter_in_place(parse_regencies(raw, settings.province_recoding), number_fits(settings.id_multiplier))
+    return rows.select("row_no", "fetched_at", *REGENCY_KEY, "regency_name", *named(**whole_counts()), "nilai_transaksi")
 
 
 def _rejects(raw: DataFrame, settings: Settings) -> DataFrame:
-    out_of_range = (
-        parse_regencies(raw.select("*", *named(original="cells")), {})
-        .where(f"NOT {number_fits(settings.id_multiplier)}")
-        .withColumnRenamed("original", "cells")
-        .select(*raw.columns, *named(reason="'number_out_of_range'"))
-    )
-    return rejected_rows(raw).union(out_of_range)
+    """The raw rows that are too short or have a number out of range, with their `reason`."""
+    parsed = parse_regencies(raw.select("*", *named(original="cells")), {}).withColumnRenamed("original", "cells")
+    out_of_range = filter_in_place(parsed, f"NOT {number_fits(settings.id_multiplier)}")
+    return rejected_rows(raw).union(out_of_range.select(*raw.columns, *named(reason="'number_out_of_range'")))
 
 
 def stream_page_extract(

@@ -106,9 +106,16 @@ def test_like_with_many_wildcards_stays_fast(spark):
     assert evaluate(spark, f"v RLIKE {string(like_regex('%a' * 12 + '%b'))}", ["a" * 20_000]) == [False]
 
 
-@given(batches(st.floats(-1e23, 1e23) | st.decimals(-(10**13), 10**13, places=3).map(float)))
+@given(batches(st.floats(allow_nan=False, allow_infinity=False)))
+def test_any_double_reads_back_from_its_decimal_form(spark, values):
+    texts = evaluate(spark, shortest_decimal("v"), values, "double")
+    assert all(re.fullmatch(r"-?[0-9]+\.[0-9]+", text) for text in texts)
+    assert list(map(float, texts)) == values
+
+
+@given(batches(st.floats(1e-3, 2**53) | st.floats(-(2**53), -1e-3) | st.decimals(-(10**13), 10**13, places=3).map(float)))
 def test_display_text_follows_the_shortest_decimal_form(spark, values):
-    values = [*values, 1.005, 2.675, -0.004, 1_005_000.0, 41250000.5, 1e-7, 2e23, 1.2345678901234567e18]
+    values = [*values, 1.005, 2.675, -0.004, 1_005_000.0, 41250000.5, 1e-7, -(2**-24), 2e23, 1.2345678901234567e18]
     decimals = [Decimal(repr(value)) for value in values]
     forms = array([shortest_decimal("v"), fixed("v", 2, commas=True), fixed("v", 2, power=6), fixed("v", 1, power=9)])
     assert evaluate(spark, forms, values, "double") == [

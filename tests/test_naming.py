@@ -4,10 +4,12 @@ import json
 
 import pytest
 
+from coopscope.operators.naming import newest_reply
 from coopscope.plans.interpret import interpret_clusters
 from coopscope.queries.evaluation_sql import CLUSTER_PROFILE
 from coopscope.queries.naming import profile_digest, response_payload_extract
 from coopscope.sources.folder import MissingInputError
+from coopscope.sources.local import local_table
 from tests import awkward_tables, brute_force
 from tests.helpers import assert_same_rows, run_sql, stored, write_tables
 
@@ -53,3 +55,8 @@ def test_without_a_usable_reply_there_is_no_report(spark, tmp_path):
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="run_records"):
         interpret_clusters(spark, write_tables(tmp_path, {"clustered_regencies": []}))
+
+
+def test_a_usable_reply_is_found_behind_many_failed_ones(spark):
+    runs = [(run, awkward_tables.reply('{"report": "lama"}') if run < 2 else "{}") for run in range(100)]
+    assert_same_rows(newest_reply(local_table(spark, runs, "run_id bigint, response_json string")), [(1, "lama", "{}")])
