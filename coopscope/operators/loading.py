@@ -137,7 +137,9 @@ def label_moves(stored: DataFrame, incoming: Incoming) -> DataFrame:
 def _violations(table: str, rows: DataFrame, rules: dict[str, str]) -> DataFrame:
     """One row per row and broken rule, from conditions that are true where the rule is broken."""
     broken = array(f"if({condition}, '{rule}', NULL)" for rule, condition in rules.items())
-    listed = rows.selectExpr(f"{string(table)} AS table_name", "row_no", f"explode({broken}) AS violation", "province_id")
+    listed = rows.select(
+        *named(table_name=string(table)), "row_no", *named(violation=f"explode({broken})"), "province_id"
+    )
     return listed.where("violation IS NOT NULL")
 
 

@@ -10,11 +10,10 @@ from coopscope.operators.cleaning import parse_regencies
 from coopscope.schemas import COORDINATES, COUNTS, FEATURES, MEASURES, REGENCY_KEY
 
 # A box around Indonesia, in degrees.
-LATITUDES = (-11.5, 6.5)
-LONGITUDES = (94.5, 141.5)
+COUNTRY_BOX = {"latitude": (-11.5, 6.5), "longitude": (94.5, 141.5)}
 
 _HAS_PLACE = f"{is_finite('latitude')} AND {is_finite('longitude')} AND (latitude <> 0 OR longitude <> 0)"
-_IN_COUNTRY = f"latitude BETWEEN {LATITUDES[0]} AND {LATITUDES[1]} AND longitude BETWEEN {LONGITUDES[0]} AND {LONGITUDES[1]}"
+_IN_COUNTRY = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in COUNTRY_BOX.items())
 
 # Each finding, with the condition under which a row has it. Missing values are null here.
 FINDINGS = {

@@ -77,16 +77,18 @@ def header_layouts(tables: DataFrame) -> DataFrame:
 
 def parse_failures(raw: DataFrame) -> DataFrame:
     """For every measure: how many cells of the usable rows are blank or unreadable, with an example."""
-    counts = (
+    # With the failed text as a key rather than an aggregated value, Spark need not sort the cells.
+    by_outcome = (
         measure_cells(usable_rows(raw))
-        .groupBy("cell_index")
-        .agg(
-            *named(
-                cell_count="count(*)",
-                blank_count="count_if(is_blank)",
-                failed_count="count_if(parse_failed)",
-                first_failed_text="min_by(cell_text, row_no) FILTER (WHERE parse_failed)",
-            )
+        .groupBy("cell_index", "is_blank", *named(failed_text="if(parse_failed, cell_text, NULL)"))
+        .agg(*named(cells="count(*)", row_no="min(row_no)"))
+    )
+    counts = by_outcome.groupBy("cell_index").agg(
+        *named(
+            cell_count="sum(cells)",
+            blank_count="sum(cells) FILTER (WHERE is_blank)",
+            failed_count="sum(cells) FILTER (WHERE failed_text IS NOT NULL)",
+            first_failed_text="min_by(failed_text, row_no) FILTER (WHERE failed_text IS NOT NULL)",
         )
     )
     measures = local_table(

@@ -57,7 +57,9 @@ def locale_number_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("row_no", "cell_index", "parsed_value", "parse_failed")
 
 
-def geo_lookup_load(spark: SparkSession, data_dir: str, *, path: str | None = None, kind: str = REGENCY_GEO) -> DataFrame:
+def geo_lookup_load(
+    spark: SparkSession, data_dir: str, *, path: str | None = None, kind: str = REGENCY_GEO
+) -> DataFrame:
     """The coordinates of every region in the landed JSON files, or in the files of one `kind` at `path`."""
     if path is not None:
         return read_geo_lookup(spark, path, kind)

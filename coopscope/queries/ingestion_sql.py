@@ -34,7 +34,7 @@ SELECT row_no, cell_index, coalesce(number, 0) AS parsed_value,
     number IS NULL AND {bare("cell")} NOT IN ('', '-') AS parse_failed
 FROM (
     SELECT *, {local_number("cell")} AS number
-    FROM (SELECT row_no, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INT AS cell_index FROM raw_regencies)
+    FROM (SELECT *, unnest(cells) AS cell, (generate_subscripts(cells, 1) - 1)::INT AS cell_index FROM raw_regencies)
 )
 WHERE cell_index BETWEEN 2 AND 9"""
 

@@ -17,7 +17,9 @@ def _loaded(incoming: str, table: str) -> str:
 def _metric(field: str, key: str, json_types: str, sql_type: str) -> str:
     return f"""
     SELECT run_id, '{key}' AS metric_key, score::{sql_type}::VARCHAR AS metric_value
-    FROM (SELECT run_id, json_extract({json_of("scores_json")}, '$.clustering_metrics.{field}') AS score FROM run_records)
+    FROM (
+        SELECT run_id, json_extract({json_of("scores_json")}, '$.clustering_metrics.{field}') AS score FROM run_records
+    )
     WHERE json_type(score) IN ({json_types})"""
 
 

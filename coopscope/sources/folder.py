@@ -135,7 +135,7 @@ class Folder:
             return None
         size = sum(_file_size(self.spark, uri) for uri in files)
         tasks = min(cores, size // _MIN_TASK_BYTES)
-        return tasks if tasks > max(len(files), size // _ROW_GROUP_BYTES) else None
+        return tasks if tasks >= 2 * max(len(files), size // _ROW_GROUP_BYTES) else None
 
 
 def _locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:

@@ -1,6 +1,6 @@
 """A keyed table that a stream keeps up to date without rewriting it in every micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,14 +36,30 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        batches = self._live_batches()
+        rows = self._scan(batches)
+        return self.merge(rows) if len(batches) > 1 else rows
+
+    def read_changed(self, group: Sequence[str]) -> DataFrame:
+        """All rows of the groups that the last batch wrote to. `group` is a part of the key."""
+        batches = self._live_batches()
+        if len(batches) <= 1:
+            return self._scan(batches)
+        # A shuffle of its own lets adaptive execution measure this side, and split a hot group.
+        changed = self._scan(batches[-1:]).select(*group).distinct().hint("rebalance")
+        return self.merge(self._scan(batches).join(changed, list(group), "left_semi"))
+
+    def _live_batches(self) -> range:
+        """The last snapshot and the batches since."""
         written = (int(entry.partition(".")[0]) for entry in reversed(self.folder.entries("")))
         last = next(filter(self._has, written), None)
-        if last is None:
+        return range(0) if last is None else range(last - last % self.snapshot_interval, last + 1)
+
+    def _scan(self, batches: range) -> DataFrame:
+        if not batches:
             return local_table(self.folder.spark, [], self.schema)
-        batches = range(last - last % self.snapshot_interval, last + 1)
-        paths = [self.folder.path(f"{self._name(batch_id)}.parquet") for batch_id in batches]
-        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
-        return rows if len(paths) == 1 else self.merge(rows)
+        paths = (self.folder.path(f"{self._name(batch_id)}.parquet") for batch_id in batches)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _has(self, batch_id: int) -> bool:
         return self.folder.is_complete(f"{self._name(batch_id)}.parquet")

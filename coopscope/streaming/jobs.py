@@ -37,7 +37,8 @@ _freshest = partial(keep_last, keys=REGENCY_KEY, order=("fetched_at", "row_no"))
 def _versions(raw: DataFrame, settings: Settings) -> DataFrame:
     """The served figures of every usable raw row whose number can be part of an id."""
     rows = filter_in_place(parse_regencies(raw, settings.province_recoding), number_fits(settings.id_multiplier))
-    return rows.select("row_no", "fetched_at", *REGENCY_KEY, "regency_name", *named(**whole_counts()), "nilai_transaksi")
+    figures = [*named(**whole_counts()), "nilai_transaksi"]
+    return rows.select("row_no", "fetched_at", *REGENCY_KEY, "regency_name", *figures)
 
 
 def _rejects(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -100,7 +101,7 @@ def stream_fetch_progress(
     tallies = raw.select("*", *named(verdict=verdict("cells"))).select(
         *named(fetch_day="date(fetched_at)", fetch_hour="hour(fetched_at)"),
         "source_id",
-        *named(row_count="1L", usable_count="bigint(verdict = 'usable')", rejected_count="bigint(verdict = 'rejected')"),
+        *named(row_count="1L", **{f"{kind}_count": f"bigint(verdict = '{kind}')" for kind in ("usable", "rejected")}),
     )
     sums = named(**{name: f"sum({name})" for name in _PROGRESS_COUNTS})
     return maintain_rollup(
@@ -124,7 +125,8 @@ def stream_cluster_assign(
         lambda: out.write_table("regency_lookup", load_lookup(data, REGENCY_GEO)),
         lambda: stored_clustering(data.table("clustered_regencies")),
     )
-    cleaned = clean_regencies(data.stream("raw_regencies", settings.files_per_batch), lookup, settings.province_recoding)
+    raw = data.stream("raw_regencies", settings.files_per_batch)
+    cleaned = clean_regencies(raw, lookup, settings.province_recoding)
     labelled = clustering.model.predict(cleaned).select(*TABLES["clustered_regencies"], "centre_distance")
     stored = append_to_table(labelled, out, "labelled_regencies")
     return stored.select("row_no", *REGENCY_KEY, "cluster_label", "centre_distance")

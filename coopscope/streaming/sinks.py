@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coopscope.operators.ordering import keep_last
-from coopscope.session import cached
 from coopscope.sources.folder import Folder
 from coopscope.streaming.batch_log import BatchLog
 
@@ -45,14 +44,11 @@ def maintain_rollup(
         return rows.groupBy(*group).agg(*aggregates).withColumn("batch_id", F.expr(f"{batch_id:d}L"))
 
     newest = partial(keep_last, keys=group, order=["batch_id"])
-    rollup = BatchLog(out.child(f"{name}.log"), aggregated(details.read(), 0).schema, newest)
+    rollup = BatchLog(out.child(f"{name}.log"), aggregated(stream, 0).schema, newest)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(merge(batch)) as changes:
-            details.commit(changes, batch_id)
-            # Without a shuffle of its own, adaptive execution could neither measure this side nor split a hot group.
-            touched = changes.select(*group).distinct().hint("rebalance")
-            rollup.commit(aggregated(details.read().join(touched, list(group), "left_semi"), batch_id), batch_id)
+        details.commit(batch, batch_id)
+        rollup.commit(aggregated(details.read_changed(group), batch_id), batch_id)
 
     drain(stream.writeStream.foreachBatch(apply), out, name)
     return rollup.read().drop("batch_id")

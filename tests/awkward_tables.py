@@ -62,6 +62,9 @@ def curve(*inertias: float | None) -> list[tuple]:
 
 
 _FIRST_PAGE = LEGEND + table([record(n, name, n * n) for n, name in enumerate(NAMES, start=1)]) + LEGEND + MORE
+_BARE_TABLE = "<TABLE><TR><TH>No</TH></TR><tr></tr><tr><td title='a > <td>'>1 < 2<script>x</script></td></tr></TABLE>"
+_UNUSUAL_PAGER = "<li class='x ant-pagination-next-not'></li><li aria-disabled='true' class=ant-pagination-next>"
+_NOT_A_PAGER = """<li title=" class='ant-pagination-next'"></li><link class="ant-pagination-next">"""
 _PAGES = [
     (1, None, 1, LEGEND + table([record(7, "TUJUH"), record(38, "A|B"), ["Total Provinsi", "9"]], ["No", "Provinsi"])),
     (2, None, 2, table([record(38, "A|B"), record(38, "a|b"), record(1, ""), ["5", "pendek"]], ["Kode", "Nama"])),
@@ -71,11 +74,11 @@ _PAGES = [
     (4, 7, 3, table([record(1000, "JAUH"), [*record(9, " x <b>y</b>&nbsp;z&amp; <!-- no -->"), "lebih"]]) + NO_MORE),
     (5, 7, 4, None),
     (6, 2, 1, f"<script>'{LEGEND}'</script><!-- {LEGEND} -->" + table([TITLES, record(1, "DARI DUA", 40)], None)),
-    (7, 38, 1, "<TABLE><TR><TH>No</TH></TR><tr></tr><tr><td title='a > <td>'>1 < 2<script>x</script></td></tr></TABLE>"),
+    (7, 38, 1, _BARE_TABLE),
     (8, 38, 2, LEGEND + table([record(1, "DARI 38", 3), ["2", f"luar{LEGEND}"]]) + f"<!-- {NO_MORE} -->" + MORE),
     (10, 11, 1, f"<h1>503</h1><p title='<table>'></p><script>'{LEGEND}'</script>{MORE}"),
-    (11, 12, 0, "<table></table><li class='x ant-pagination-next-not'></li><li aria-disabled='true' class=ant-pagination-next>"),
-    (12, 13, 2, table([]) + '<li title=" class=\'ant-pagination-next\'"></li><link class="ant-pagination-next">' + NO_MORE),
+    (11, 12, 0, "<table></table>" + _UNUSUAL_PAGER),
+    (12, 13, 2, table([]) + _NOT_A_PAGER + NO_MORE),
 ]
 
 _CELLS = [
@@ -103,10 +106,12 @@ _CELLS = [
 _GEO = """[{"province_id": 7, "regency_no": 1, "latitude": 1.5, "longitude": 100}, 5, [1], null, "x",
     {"province_id": "07", "regency_no": "2", "latitude": "3", "longitude": 1e2, "note": {"a": [1]}},
     {"province_id": 2, "regency_no": 1, "latitude": -2.25, "longitude": 99.5}, {"province_id": 1, "latitude": 4},
-    {"province_id": null, "regency_no": 1}, {"province_id": " 3", "regency_no": 1}, {"province_id": 3.5, "regency_no": 1},
+    {"province_id": null, "regency_no": 1}, {"province_id": " 3", "regency_no": 1},
+    {"province_id": 3.5, "regency_no": 1},
     {"province_id": true, "regency_no": 1}, {"province_id": -1, "regency_no": 4, "latitude": 1, "longitude": 1}]"""
 _STATS_CSV = (
-    '\ufeffregency_name,extra,province_id,latitude,jumlah_koperasi,nilai_transaksi\r\n" a,""b""\n",x,7,1.500, 12 ,Rp 700\r\n'
+    "\ufeffregency_name,extra,province_id,latitude,jumlah_koperasi,nilai_transaksi\r\n"
+    '" a,""b""\n",x,7,1.500, 12 ,Rp 700\r\n'
     "\r\n,,7.0,NaN,5f,1e999\nsingkat\nb,,-3,+.5e1,1.,2,lebih"
 )
 _FILES = [

@@ -26,7 +26,8 @@ def test_a_query_takes_options_and_stores_its_result(spark, awkward_dir, tmp_pat
 
 def test_a_job_takes_settings(spark, awkward_dir, tmp_path):
     (tmp_path / "settings.toml").write_text("[province_recoding]\n7 = 70\n")
-    cli.main(["transform_regencies", awkward_dir, "--settings", str(tmp_path / "settings.toml"), "--out", str(tmp_path)])
+    options = ["--settings", str(tmp_path / "settings.toml"), "--out", str(tmp_path)]
+    cli.main(["transform_regencies", awkward_dir, *options])
     assert {row[1] for row in stored(tmp_path, "regency_stats")} == {2, 38, 70}
 
 
@@ -38,7 +39,9 @@ def test_mistakes_end_with_a_message(spark, tmp_path, capsys, options, message):
     assert message in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("text", "message"), [("k = 3", "unknown"), ("starts = 0", "at least 1"), ("max_k = 1", "below")])
+@pytest.mark.parametrize(
+    ("text", "message"), [("k = 3", "unknown"), ("starts = 0", "at least 1"), ("max_k = 1", "below")]
+)
 def test_settings_are_checked(text, message):
     with pytest.raises(ValueError, match=message):
         Settings.from_toml(text)

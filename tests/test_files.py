@@ -67,7 +67,7 @@ def test_raw_rows_keep_order_and_width_across_files(spark, tmp_path, many_partit
 def test_typed_rows_survive_spark_and_a_standard_reader(spark, tmp_path, rows):
     table = local_table(spark, [(place, *row) for place, row in enumerate(rows)], "place int, name string, x double")
     write_typed_csv(table, str(tmp_path / "typed"))
-    expected = [(place, name or None, None if x is None or math.isnan(x) else x) for place, (name, x) in enumerate(rows)]
+    expected = [(n, name or None, None if x is None or math.isnan(x) else x) for n, (name, x) in enumerate(rows)]
     assert_same_rows(read_typed_csv(spark, str(tmp_path / "typed"), table.schema), expected, tolerance=0)
     files = (brute_force.csv_rows(path.read_bytes().decode()) for path in (tmp_path / "typed").glob("part-*"))
     names = {int(place): name for file in files for place, name, _ in file[1:]}

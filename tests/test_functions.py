@@ -39,7 +39,10 @@ READABLE = {
     "1.2345": 1.2345,
 }
 BLANK = [None, "", "-", "Rp -", " \t"]
-UNREADABLE = ["1,234,567", "1.234.56", "85,5%", "rp 100", "Rp 1.500,-", "5f", "5d", "NaN", "inf", "1e999", "0x1P3", "--"]
+UNREADABLE = ["1,234,567", "1.234.56", "85,5%", "rp 100", "Rp 1.500,-", "--"]
+READABLE_ONLY_TO_JAVA = ["5f", "5d", "NaN", "inf", "1e999", "0x1P3"]
+
+AMOUNTS = st.floats(1e-3, 2**53) | st.floats(-(2**53), -1e-3) | st.decimals(-(10**13), 10**13, places=3).map(float)
 
 
 def batches(values: st.SearchStrategy, size: int = 100) -> st.SearchStrategy:
@@ -52,7 +55,7 @@ def rounded(value: Decimal, places: int) -> Decimal:
 
 
 def test_local_numbers(spark):
-    texts = [*READABLE, *BLANK, *UNREADABLE]
+    texts = [*READABLE, *BLANK, *UNREADABLE, *READABLE_ONLY_TO_JAVA]
     assert evaluate(spark, finite_or_null(local_number("v")), texts) == [READABLE.get(text) for text in texts]
     assert evaluate(spark, is_blank_number("v"), texts) == [text in BLANK for text in texts]
 
@@ -113,7 +116,7 @@ def test_any_double_reads_back_from_its_decimal_form(spark, values):
     assert list(map(float, texts)) == values
 
 
-@given(batches(st.floats(1e-3, 2**53) | st.floats(-(2**53), -1e-3) | st.decimals(-(10**13), 10**13, places=3).map(float)))
+@given(batches(AMOUNTS))
 def test_display_text_follows_the_shortest_decimal_form(spark, values):
     values = [*values, 1.005, 2.675, -0.004, 1_005_000.0, 41250000.5, 1e-7, -(2**-24), 2e23, 1.2345678901234567e18]
     decimals = [Decimal(repr(value)) for value in values]

@@ -22,7 +22,8 @@ def test_payloads(spark, data_dir):
     def summary(labels: dict | None) -> tuple:
         if labels is None:
             return None, None
-        return len(labels), "|".join(f"{key}={brute_force.dig(labels, key, 'label_name') or ''}" for key in sorted(labels))
+        pairs = (f"{key}={brute_force.dig(labels, key, 'label_name') or ''}" for key in sorted(labels))
+        return len(labels), "|".join(pairs)
 
     expected = [(run, status, report, *summary(labels)) for run, (status, report, labels) in payloads(data_dir).items()]
     assert_same_rows(response_payload_extract(spark, data_dir), expected)
@@ -32,8 +33,9 @@ def test_the_newest_usable_reply_names_the_clusters(spark, filled_dir, tmp_path)
     replies = payloads(filled_dir)
     run_id = max(run for run, (status, *_) in replies.items() if status == "ok")
     _, report, labels = replies[run_id]
+    fields = ("label_name", "description")
     expected = [
-        (label, *figures, *(brute_force.dig(labels, str(label), f) for f in ("label_name", "description")), run_id, report)
+        (label, *figures, *(brute_force.dig(labels, str(label), field) for field in fields), run_id, report)
         for label, _, *figures, _ in run_sql(filled_dir, CLUSTER_PROFILE)[1]
     ]
     assert_same_rows(interpret_clusters(spark, filled_dir, str(tmp_path)), expected)

@@ -20,7 +20,8 @@ from tests.helpers import assert_same_rows, stored, write_tables
 
 def element(tag: str, content: st.SearchStrategy, most: int = 3) -> st.SearchStrategy:
     attributes = st.sampled_from(["", ' title="a > <td>"', " x='</table>' y=1"])
-    return st.builds(lambda extra, parts: f"<{tag}{extra}>{''.join(parts)}</{tag}>", attributes, st.lists(content, max_size=most))
+    inner = st.lists(content, max_size=most).map("".join)
+    return st.builds(lambda extra, text: f"<{tag}{extra}>{text}</{tag}>", attributes, inner)
 
 
 def tables(content: st.SearchStrategy) -> st.SearchStrategy:

@@ -18,7 +18,8 @@ from tests.helpers import assert_same_rows, run_sql, stored, write_tables
 
 SERVED = ("served_provinces", "served_regencies", "served_metrics", "served_reports")
 DATABASE = """
-CREATE TABLE provinces (id INTEGER PRIMARY KEY, province_name, jumlah_koperasi, koperasi_nib, koperasi_npwp, koperasi_rat);
+CREATE TABLE provinces (id INTEGER PRIMARY KEY, province_name, jumlah_koperasi, koperasi_nib, koperasi_npwp,
+    koperasi_rat);
 CREATE TABLE regencies (id INTEGER PRIMARY KEY, province_id, regency_name, jumlah_koperasi, koperasi_nib, koperasi_npwp,
     koperasi_rat, nilai_transaksi, cluster_label);
 CREATE TABLE metrics (key PRIMARY KEY, value);
