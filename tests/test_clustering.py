@@ -20,13 +20,13 @@ from coopscope.settings import Settings
 from coopscope.sources.folder import Folder, MissingInputError
 from coopscope.sources.local import local_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, stored
+from tests.helpers import assert_same_rows, distributed, stored
 
 XY = ("x", "y")
 
 
 def plane(spark, points):
-    return local_table(spark, [(n, *point) for n, point in enumerate(points)], "row_no bigint, x double, y double")
+    return distributed(spark, [(n, *point) for n, point in enumerate(points)], "row_no bigint, x double, y double")
 
 
 def fit(rows, *ks):

@@ -43,13 +43,14 @@ def test_the_newest_usable_reply_names_the_clusters(spark, filled_dir, tmp_path)
     assert json.loads((tmp_path / "cluster_labels.json").read_bytes()) == labels
     assert (tmp_path / "cluster_digest.txt").read_text() == profile_digest(spark, filled_dir).first().digest
     unusable = [(run, status) for run, (status, *_) in replies.items() if status != "ok"]
-    assert_same_rows(stored(tmp_path, "unusable_replies"), unusable)
+    assert_same_rows([row[:2] for row in stored(tmp_path, "unusable_replies")], unusable)
 
 
 def test_without_a_usable_reply_there_is_no_report(spark, tmp_path):
-    tables = {**awkward_tables.TABLES, "run_records": [(1, None, None, awkward_tables.reply("no JSON"))]}
+    tables = {**awkward_tables.TABLES, "run_records": [(1, None, None, '{"success": false, "errors": ["busy"]}')]}
     rows = interpret_clusters(spark, write_tables(tmp_path / "in", tables), str(tmp_path)).collect()
     assert {row[-4:] for row in rows} == {(None, None, None, None)}
+    assert stored(tmp_path, "unusable_replies") == [(1, "failed", '["busy"]')]
     assert not (tmp_path / "cluster_report.md").exists()
     assert not (tmp_path / "cluster_labels.json").exists()
 
