@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import with_scalars, zero_filled
 from coopscope.functions.exact import rounded_mean
 from coopscope.functions.numbers import without_noise
 from coopscope.functions.sql import array, double, named, string
-from coopscope.operators.describe import zero_filled
 from coopscope.operators.ordering import top_per_group
-from coopscope.operators.scalars import with_scalars
 from coopscope.operators.scaling import Scaler, moments
 from coopscope.schemas import FEATURES, PROFILE_MEANS
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import with_scalars
 from coopscope.functions.display import fixed, grouped, rupiah, rupiah_billions, rupiah_trillions
 from coopscope.functions.exact import percentage, total
 from coopscope.functions.numbers import finite_or_zero, nan_to_null
@@ -11,7 +12,6 @@ from coopscope.operators.listing import with_province_name
 from coopscope.operators.loading import SHOWN_REPORT_ID
 from coopscope.operators.naming import LABEL_FIELDS, label_entries
 from coopscope.operators.ordering import top_rows
-from coopscope.operators.scalars import with_scalars
 from coopscope.schemas import COUNT_TOTALS, PROFILE_MEANS
 
 # The score cards, each with its key among the stored metrics and what it shows without one.

@@ -3,10 +3,9 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from coopscope.frames import local_table, with_scalars
 from coopscope.functions.sql import named
 from coopscope.operators.clusters import Clustering
-from coopscope.operators.scalars import with_scalars
-from coopscope.sources.local import local_table
 
 
 def feature_contrast(clustering: Clustering) -> DataFrame:

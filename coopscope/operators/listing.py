@@ -1,7 +1,7 @@
 """Searching and paging the served regencies. A regency without a served province is never listed.
 
-The province table grows with the data, so the joins carry no broadcast hint. Spark broadcasts it when its
-size allows, and otherwise splits the partitions of a hot province.
+The province table grows with the data, so it carries no broadcast hint. Spark broadcasts it when its size
+allows, and otherwise splits the partitions of a hot province.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import with_scalars
 from coopscope.functions.sql import named
 from coopscope.functions.text import like_regex
 from coopscope.operators.naming import with_cluster_names
 from coopscope.operators.ordering import number_rows, slice_rows
-from coopscope.operators.scalars import with_scalars
 
 PAGE_SIZE = 10
 NAME_ORDER = ("regency_name", "id")
@@ -67,9 +67,12 @@ def find_page(
     page_no, page_size = _integer(page, 1), _integer(limit, PAGE_SIZE)
     if page_no < 1 or page_size < 1:
         raise ValueError(f"page and limit must be at least 1, not {page_no} and {page_size}")
-    for column, wanted in (("province_id", _integer(province_id)), ("cluster_label", _integer(cluster_label))):
-        if wanted is not None:
-            regencies = regencies.where(F.col(column) == wanted)
+    if (province := _integer(province_id)) is not None:
+        regencies = regencies.where(F.col("province_id") == province)
+        # Ids are unique, so this is one row at most. A shuffle would send every match to one task.
+        provinces = F.broadcast(provinces.where(F.col("id") == province))
+    if (label := _integer(cluster_label)) is not None:
+        regencies = regencies.where(F.col("cluster_label") == label)
     if search:
         regencies = regencies.where(name_contains(search))
 

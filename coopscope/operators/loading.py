@@ -151,7 +151,7 @@ def _sharing_a_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 def audit(provinces: DataFrame, regencies: DataFrame, served_provinces: DataFrame, id_multiplier: int) -> DataFrame:
     """(table_name, row_no, violation, province_id) for every constraint that an incoming row breaks."""
-    # Each side is deduplicated on its own, which leaves the join a shuffle that adaptive execution can split.
+    # An id that is in both tables does no harm in an anti join, so the union needs no further distinct.
     known = provinces.select("province_id").distinct().union(served_provinces.select("id"))
     found = [
         _violations("provinces", provinces, {"null_name": "province_name IS NULL"}),

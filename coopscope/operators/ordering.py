@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopscope.functions.sql import array, named
+from coopscope.schemas import RUN_BITS
 from coopscope.session import checkpointed
 
 Order = Sequence[str | Column]
 
-# A row number from `in_order` or from a raw CSV holds its run (a partition or a file) above this many
-# bits, and its place in the run below them. This is the layout of `monotonically_increasing_id`.
-RUN_BITS = 33
-
 # A top-k selection keeps this many rows per task at most. Deeper slices use a distributed sort.
 MAX_TOP_ROWS = 10_000
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from coopscope.frames import as_join_side
 from coopscope.functions.numbers import finite_or_null, is_finite
 from coopscope.functions.sql import array, named
 from coopscope.operators.cleaning import parse_regencies
@@ -41,8 +42,7 @@ def fill_coordinates(regencies: DataFrame) -> DataFrame:
     """
     marked = regencies.select("*", *named(placed=f"coalesce({_IN_COUNTRY}, false)"))
     means = named(**{f"mean_{name}": f"avg({name})" for name in COORDINATES})
-    # A shuffle of its own lets adaptive execution measure this side, and split a hot province.
-    centres = marked.where("placed").groupBy("province_id").agg(*means).hint("rebalance")
+    centres = as_join_side(marked.where("placed").groupBy("province_id").agg(*means))
     filled = {
         name: f"if(placed, {name}, coalesce(mean_{name}, {name}))" if name in COORDINATES else name
         for name in regencies.columns

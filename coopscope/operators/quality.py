@@ -5,17 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import filter_in_place, local_table, with_scalars
 from coopscope.functions.cells import FIRST_MEASURE_CELL
 from coopscope.functions.markup import announces_next_page, has_element
 from coopscope.functions.sql import named, struct
 from coopscope.operators.cleaning import measure_cells, parse_regencies, usable_rows
 from coopscope.operators.extraction import PAGE_ORDER
-from coopscope.operators.filtering import filter_in_place
 from coopscope.operators.loading import number_fits, regency_id
-from coopscope.operators.scalars import with_scalars
 from coopscope.schemas import MEASURES
 from coopscope.session import checkpointed
-from coopscope.sources.local import local_table
 
 
 def crawl_status(pages: DataFrame) -> DataFrame:

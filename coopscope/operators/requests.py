@@ -8,10 +8,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import with_scalars
 from coopscope.functions.sql import named
 from coopscope.functions.text import like_regex
 from coopscope.operators.ordering import slice_rows
-from coopscope.operators.scalars import with_scalars
 
 OPERATORS: dict[str, Callable[[Column, Any], Column]] = {
     "=": operator.eq,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coopscope.frames import local_table
 from coopscope.functions.sql import named
 from coopscope.operators.clusters import stored_clustering
 from coopscope.operators.kmeans import ELBOW_SCHEMA, compare_starts, elbow_points, fit_kmeans, refine, segment_means
@@ -11,7 +12,6 @@ from coopscope.plans.train import load_model, save_model
 from coopscope.schemas import REGENCY_KEY
 from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.folder import Folder
-from coopscope.sources.local import local_table
 
 
 def _scaled_regencies(data: Folder, *, spread: bool = False) -> tuple[DataFrame, Scaler]:

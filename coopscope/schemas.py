@@ -13,6 +13,10 @@ PROVINCE_EXTRAS = ("pemetahaan_lahan", "pemetahaan_lahan_pct", "pembangunan_gera
 
 REGENCY_KEY = ("province_id", "regency_no")
 
+# A row number that this library assigns holds its run (a partition or a file) above this many bits, and
+# its place in the run below them. This is the layout of Spark's `monotonically_increasing_id`.
+RUN_BITS = 33
+
 # Report columns, each with the column that it is computed from.
 COUNT_TOTALS = {
     "total_koperasi": "jumlah_koperasi",

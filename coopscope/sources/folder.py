@@ -7,9 +7,9 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coopscope.frames import local_table
 from coopscope.schemas import TABLES, ddl, row_key
 from coopscope.session import shared_dir
-from coopscope.sources.local import local_table
 
 # A task is worth starting for this much compressed input.
 _MIN_TASK_BYTES = 128 << 10

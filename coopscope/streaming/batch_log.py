@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from coopscope.sources.folder import Folder
-from coopscope.sources.local import local_table
+from coopscope.frames import as_join_side, local_table
+from coopscope.sources.folder import Folder, MissingInputError
 
 # Every so many batches the whole table is written, which bounds the number of folders that a read opens.
 SNAPSHOT_INTERVAL = 16
@@ -18,12 +18,12 @@ class BatchLog:
     """One Parquet folder of changes per micro-batch, merged on reading.
 
     `merge` reduces rows to one per key. It must give the same result whether it sees all rows at once or
-    the results of merging them in parts.
+    the results of merging them in parts. A reader may leave `schema` out once a batch has been written.
     """
 
     folder: Folder
-    schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    schema: StructType | None = None
     snapshot_interval: int = SNAPSHOT_INTERVAL
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
@@ -45,8 +45,7 @@ class BatchLog:
         batches = self._live_batches()
         if len(batches) <= 1:
             return self._scan(batches)
-        # A shuffle of its own lets adaptive execution measure this side, and split a hot group.
-        changed = self._scan(batches[-1:]).select(*group).distinct().hint("rebalance")
+        changed = as_join_side(self._scan(batches[-1:]).select(*group).distinct())
         return self.merge(self._scan(batches).join(changed, list(group), "left_semi"))
 
     def _live_batches(self) -> range:
@@ -56,10 +55,13 @@ class BatchLog:
         return range(0) if last is None else range(last - last % self.snapshot_interval, last + 1)
 
     def _scan(self, batches: range) -> DataFrame:
-        if not batches:
-            return local_table(self.folder.spark, [], self.schema)
-        paths = (self.folder.path(f"{self._name(batch_id)}.parquet") for batch_id in batches)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        spark = self.folder.spark
+        if batches:
+            reader = spark.read.schema(self.schema) if self.schema else spark.read
+            return reader.parquet(*(self.folder.path(f"{self._name(batch_id)}.parquet") for batch_id in batches))
+        if self.schema is None:
+            raise MissingInputError(f"no stream has written to {self.folder.root}")
+        return local_table(spark, [], self.schema)
 
     def _has(self, batch_id: int) -> bool:
         return self.folder.is_complete(f"{self._name(batch_id)}.parquet")

@@ -9,13 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coopscope.frames import filter_in_place
 from coopscope.functions.cells import verdict
 from coopscope.functions.exact import total
 from coopscope.functions.sql import named
 from coopscope.operators.cleaning import clean_regencies, parse_regencies, rejected_rows
 from coopscope.operators.clusters import stored_clustering
 from coopscope.operators.extraction import data_rows, with_row_text
-from coopscope.operators.filtering import filter_in_place
 from coopscope.operators.loading import number_fits, regency_id, whole_counts
 from coopscope.operators.ordering import keep_last
 from coopscope.plans.transform import load_lookup
@@ -26,7 +26,7 @@ from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
 from coopscope.sources.json_files import REGENCY_GEO
 from coopscope.streaming.batch_log import BatchLog
-from coopscope.streaming.sinks import append_to_table, drain, maintain_rollup
+from coopscope.streaming.sinks import append_to_table, drain, maintain_rollup, newest_by
 
 _HOUR = ("fetch_day", "fetch_hour")
 _PROGRESS_COUNTS = ("row_count", "usable_count", "rejected_count")
@@ -64,7 +64,7 @@ def stream_regency_upsert(
     """Keep the freshest figures of every regency while raw rows arrive. A late row replaces nothing newer."""
     raw = Folder(spark, data_dir).stream("raw_regencies", settings.files_per_batch)
     out = Folder.for_output(spark, out_dir)
-    table = BatchLog(out.child("live_regencies.log"), _versions(raw, settings).schema, _freshest)
+    table = BatchLog(out.child("live_regencies.log"), _freshest, _versions(raw, settings).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rejects = _rejects(batch, settings).write.mode("overwrite")
@@ -130,3 +130,15 @@ def stream_cluster_assign(
     labelled = clustering.model.predict(cleaned).select(*TABLES["clustered_regencies"], "centre_distance")
     stored = append_to_table(labelled, out, "labelled_regencies")
     return stored.select("row_no", *REGENCY_KEY, "cluster_label", "centre_distance")
+
+
+def read_live_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Read a keyed table in a streaming job's output folder, as of its last finished batch."""
+    merges = {
+        "live_regencies": _freshest,
+        "live_province_totals": newest_by(["province_id"]),
+        "fetch_progress": newest_by(_HOUR),
+    }
+    if table not in merges:
+        raise ValueError(f"unknown table {table!r}; choose from {', '.join(merges)}")
+    return BatchLog(Folder(spark, data_dir).child(f"{table}.log"), merges[table]).read().drop("batch_id")

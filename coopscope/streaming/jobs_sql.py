@@ -3,7 +3,7 @@
 from coopscope.plans.transform_sql import TRANSFORM_REGENCIES
 from coopscope.queries.clustering_sql import nearest_centres
 from coopscope.queries.common_sql import PARSED_REGENCIES, VERDICT, each, truncated
-from coopscope.schemas import COUNT_TOTALS, COUNTS
+from coopscope.schemas import COUNTS, COUNT_TOTALS
 
 STREAM_REGENCY_UPSERT = f"""
 SELECT province_id * 1000 + regency_no AS id, row_no, province_id, regency_name, {each(truncated, COUNTS)},

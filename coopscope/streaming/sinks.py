@@ -25,6 +25,11 @@ def append_to_table(stream: DataFrame, out: Folder, name: str) -> DataFrame:
     return out.spark.read.schema(stream.schema).parquet(path)
 
 
+def newest_by(group: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """How the batches of a rollup merge: a group's row from the latest batch replaces the earlier ones."""
+    return partial(keep_last, keys=group, order=["batch_id"])
+
+
 def maintain_rollup(
     stream: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
@@ -38,13 +43,12 @@ def maintain_rollup(
     Spark cannot update one streaming aggregation from another. So each batch is merged into the stored
     details, and the groups that it touches are aggregated again from those.
     """
-    details = BatchLog(out.child(f"{name}_details.log"), stream.schema, merge)
+    details = BatchLog(out.child(f"{name}_details.log"), merge, stream.schema)
 
     def aggregated(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.groupBy(*group).agg(*aggregates).withColumn("batch_id", F.expr(f"{batch_id:d}L"))
 
-    newest = partial(keep_last, keys=group, order=["batch_id"])
-    rollup = BatchLog(out.child(f"{name}.log"), aggregated(stream, 0).schema, newest)
+    rollup = BatchLog(out.child(f"{name}.log"), newest_by(group), aggregated(stream, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         details.commit(batch, batch_id)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from coopscope.frames import local_table
 from coopscope.operators import clusters
 from coopscope.operators.blocks import PointBlocks
 from coopscope.operators.clusters import stored_clustering
@@ -18,7 +19,6 @@ from coopscope.queries import clustering
 from coopscope.schemas import FEATURES
 from coopscope.settings import Settings
 from coopscope.sources.folder import Folder, MissingInputError
-from coopscope.sources.local import local_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, distributed, stored
 

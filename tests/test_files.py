@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from coopscope.frames import local_table, zero_filled
 from coopscope.operators.ordering import in_order
 from coopscope.queries.ingestion import csv_export_round_trip, csv_scan_raw, csv_scan_typed, geo_lookup_load
 from coopscope.schemas import COORDINATES, MEASURES, REGENCY_KEY
 from coopscope.sources.csv_files import read_raw_csv, read_typed_csv, scan_raw, write_raw_csv, write_typed_csv
 from coopscope.sources.folder import MissingInputError
-from coopscope.sources.local import local_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, stored
 
@@ -74,6 +74,13 @@ def test_typed_rows_survive_spark_and_a_standard_reader(spark, tmp_path, rows):
     assert names == {place: name or "" for place, name, _ in expected}
 
 
+def test_inferred_columns_are_coerced_to_measures(spark, tmp_path):
+    (tmp_path / "stats.csv").write_text("name,jumlah_koperasi,nilai_transaksi\nA,3,1.500\nB,,Rp 7\n")
+    rows = zero_filled(read_typed_csv(spark, str(tmp_path)), MEASURES)
+    assert rows.dtypes == [("name", "string"), ("jumlah_koperasi", "double"), ("nilai_transaksi", "double")]
+    assert_same_rows(rows, [("A", 3.0, 1.5), ("B", 0.0, 0.0)])
+
+
 def test_exporting_twice_gives_the_same_rows(spark, awkward_dir, tmp_path):
     first = csv_export_round_trip(spark, awkward_dir, str(tmp_path)).collect()
     assert_same_rows(csv_export_round_trip(spark, awkward_dir, str(tmp_path)), first)

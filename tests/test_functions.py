@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from coopscope.frames import local_table
 from coopscope.functions.cells import verdict
 from coopscope.functions.display import fixed, shortest_decimal
 from coopscope.functions.exact import percentage, percentage_of_totals, rounded_mean, total, whole_total
@@ -16,7 +17,6 @@ from coopscope.functions.json_text import escape_line_breaks, with_json
 from coopscope.functions.numbers import finite_or_null, is_blank_number, local_number, whole
 from coopscope.functions.sql import array, string
 from coopscope.functions.text import WHITE_SPACE, like_regex, sql_quoted, trimmed
-from coopscope.sources.local import local_table
 from tests import brute_force
 from tests.helpers import evaluate
 

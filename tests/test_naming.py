@@ -4,12 +4,12 @@ import json
 
 import pytest
 
+from coopscope.frames import local_table
 from coopscope.operators.naming import newest_reply
 from coopscope.plans.interpret import interpret_clusters
 from coopscope.queries.evaluation_sql import CLUSTER_PROFILE
 from coopscope.queries.naming import profile_digest, response_payload_extract
 from coopscope.sources.folder import MissingInputError
-from coopscope.sources.local import local_table
 from tests import awkward_tables, brute_force
 from tests.helpers import assert_same_rows, run_sql, stored, write_tables
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from coopscope.functions.sql import named
 from coopscope.settings import Settings
-from coopscope.sources.folder import Folder
+from coopscope.sources.folder import Folder, MissingInputError
 from coopscope.streaming import jobs, jobs_sql
 from coopscope.streaming.batch_log import BatchLog
 from tests import awkward_tables, brute_force
@@ -100,9 +100,16 @@ def test_short_and_out_of_range_rows_are_stored_with_their_reason(spark, awkward
 def test_a_log_reads_only_back_to_its_last_snapshot(spark, tmp_path):
     batch = spark.range(1).selectExpr("'a' AS k", "1L AS n")
     sums = named(n="sum(n)")
-    log = BatchLog(Folder(spark, str(tmp_path)), batch.schema, lambda rows: rows.groupBy("k").agg(*sums), 3)
+    log = BatchLog(Folder(spark, str(tmp_path)), lambda rows: rows.groupBy("k").agg(*sums), batch.schema, 3)
     assert log.read().collect() == []
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         log.commit(batch, batch_id)
         assert_same_rows(log.read(), [("a", batch_id + 1)])
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
+
+
+def test_a_live_table_can_be_read_without_running_its_stream(spark, awkward_dir, tmp_path):
+    with pytest.raises(MissingInputError):
+        jobs.read_live_table(spark, str(tmp_path), table="live_province_totals")
+    totals = jobs.stream_province_totals(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(jobs.read_live_table(spark, str(tmp_path), table="live_province_totals"), totals)
