@@ -51,8 +51,8 @@ class Incoming:
 
 
 def _screen(rows: DataFrame, reason: str) -> tuple[DataFrame, DataFrame]:
-    judged = rows.withColumn("reason", F.expr(reason))
-    return judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    checked = rows.withColumn("reason", F.expr(reason))
+    return checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
 
 
 def incoming_provinces(provinces: DataFrame) -> Incoming:

@@ -11,7 +11,14 @@ from coopscope.frames import local_table, zero_filled
 from coopscope.operators.ordering import in_order
 from coopscope.queries.ingestion import csv_export_round_trip, csv_scan_raw, csv_scan_typed, geo_lookup_load
 from coopscope.schemas import COORDINATES, MEASURES, REGENCY_KEY
-from coopscope.sources.csv_files import read_raw_csv, read_typed_csv, scan_raw, write_raw_csv, write_typed_csv
+from coopscope.sources.csv_files import (
+    read_raw_csv,
+    read_raw_regency_csv,
+    read_typed_csv,
+    scan_raw,
+    write_raw_csv,
+    write_typed_csv,
+)
 from coopscope.sources.folder import MissingInputError
 from tests import brute_force
 from tests.helpers import assert_same_rows, stored
@@ -74,6 +81,12 @@ def test_typed_rows_survive_spark_and_a_standard_reader(spark, tmp_path, rows):
     assert names == {place: name or "" for place, name, _ in expected}
 
 
+def test_source_ids_keep_all_their_digits(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(f"title\n{2**62 + 1},a\n1.234,b\nx\n")
+    rows = read_raw_regency_csv(spark, str(tmp_path)).drop("row_no")
+    assert_same_rows(rows, [(2**62 + 1, ["a"]), (1234, ["b"]), (0, [])])
+
+
 def test_inferred_columns_are_coerced_to_measures(spark, tmp_path):
     (tmp_path / "stats.csv").write_text("name,jumlah_koperasi,nilai_transaksi\nA,3,1.500\nB,,Rp 7\n")
     rows = zero_filled(read_typed_csv(spark, str(tmp_path)), MEASURES)
