@@ -44,7 +44,7 @@ class Folder:
         return type(self)(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        file_system, path = _locate(self.spark, self.path(name))
+        file_system, path = locate(self.spark, self.path(name))
         return file_system.exists(path)
 
     def is_complete(self, name: str) -> bool:
@@ -53,7 +53,7 @@ class Folder:
 
     def entries(self, name: str) -> list[str]:
         """The sorted names in a directory; none if it does not exist."""
-        file_system, path = _locate(self.spark, self.path(name))
+        file_system, path = locate(self.spark, self.path(name))
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -75,7 +75,7 @@ class Folder:
         would read in as few tasks, is then dealt out to all cores. A large table is never shuffled.
         """
         rows = self.spark.read.schema(ddl(name)).parquet(self._existing(f"{name}.parquet"))
-        tasks = self._spread_tasks(rows) if spread else None
+        tasks = spread_tasks(rows) if spread else None
         return rows.repartition(tasks, row_key(name)) if tasks else rows
 
     def table_or_empty(self, name: str, *, spread: bool = False) -> DataFrame:
@@ -89,7 +89,7 @@ class Folder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         rows = reader.parquet(self.path(f"{{{name}}}.parquet"))
-        tasks = self._spread_tasks(self.table(name))
+        tasks = spread_tasks(self.table(name))
         return rows.repartition(tasks, row_key(name)) if tasks else rows
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read one small UTF-8 file."""
-        file_system, path = _locate(self.spark, self._existing(name))
+        file_system, path = locate(self.spark, self._existing(name))
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -109,7 +109,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Overwrite one small UTF-8 file, such as a report."""
-        file_system, path = _locate(self.spark, self.path(name))
+        file_system, path = locate(self.spark, self.path(name))
         stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
@@ -128,22 +128,24 @@ class Folder:
             raise MissingInputError(f"input {name} is missing from {self.root}")
         return self.path(name)
 
-    def _spread_tasks(self, scan: DataFrame) -> int | None:
-        files = scan.inputFiles()
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(files) >= cores:
-            return None
-        size = sum(_file_size(self.spark, uri) for uri in files)
-        tasks = min(cores, size // _MIN_TASK_BYTES)
-        return tasks if tasks >= 2 * max(len(files), size // _ROW_GROUP_BYTES) else None
 
+def spread_tasks(scan: DataFrame) -> int | None:
+    """Over how many tasks to deal out a scan of a few modest files; None where Spark's own splits will do."""
+    files = scan.inputFiles()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return None
+    size = sum(_file_size(scan.sparkSession, uri) for uri in files)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return tasks if tasks >= 2 * max(len(files), size // _ROW_GROUP_BYTES) else None
 
-def _locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:
+
+def locate(spark: SparkSession, location: Any) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _file_size(spark: SparkSession, uri: str) -> int:
-    file_system, path = _locate(spark, spark._jvm.java.net.URI(uri))
+    file_system, path = locate(spark, spark._jvm.java.net.URI(uri))
     return file_system.getFileStatus(path).getLen()
