@@ -4,24 +4,62 @@
 Here a document is all or nothing, and is held as a variant so that every value keeps its JSON type.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.functions.sql import string
 
+TOO_LARGE = "valid JSON is too large, too deep or too long in one value for Spark to read"
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+# Spark's parser gives up beyond this depth, and this many digits in a number.
+_PARSER_LIMIT = 1000
+
 
 def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add column `name`: the variant of a text that is exactly one valid JSON value, else null.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this turns on.
+    Of repeated keys the last counts. Valid JSON that no variant can hold (over 128 MB, or a string of over
+    20 million characters) fails the job, so that it is never taken for a broken or empty document.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Inside an array, a trailing remainder either breaks
     # the syntax or displaces the seal that follows the text.
     seal = f"xxhash64({text})"
-    sealed = rows.withColumn(name, F.expr(f"try_parse_json('[' || {text} || ',' || {seal} || ']')"))
-    intact = f"try_variant_get({name}, '$[1]', 'bigint') = {seal}"
-    return sealed.withColumn(name, F.expr(f"if({intact}, {json_at(name, '$[0]')}, NULL)"))
+    sealed = f"'[' || {text} || ',' || {seal} || ']'"
+    parsed = rows.withColumn(name, F.expr(f"try_parse_json({sealed})"))
+    if rows.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        second_try = F.arrow_udf(_without_repeated_keys, "string")(F.expr(f"if({name} IS NULL, {sealed}, NULL)"))
+        parsed = parsed.withColumn(name, F.coalesce(name, F.try_parse_json(second_try)))
+    value = f"""CASE WHEN try_variant_get({name}, '$[1]', 'bigint') = {seal} THEN {json_at(name, "$[0]")}
+        WHEN {_is_well_formed(text)} THEN raise_error('{TOO_LARGE}: ' || left({text}, 80)) END"""
+    return parsed.withColumn(name, F.expr(value))
+
+
+def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    def rewritten(text: pa.Scalar) -> str | None:
+        try:
+            return json.dumps(json.loads(text.as_py())) if text.is_valid else None
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array(map(rewritten, texts), pa.string())
+
+
+def _is_well_formed(text: str) -> str:
+    """True for one JSON value of any size. It is only scanned, and its content is not kept."""
+    # These functions accept single quotes and raw control characters, and stop at their own closing bracket.
+    has_strict_strings = f"{text} RLIKE {string(rf"""\A(?:[^"']++|{_STRING})*+\z""")}"
+    in_array, in_object = f"'[' || {text} || ']'", f"""'{{"a":' || {text} || '}}'"""
+    is_one_value = f"json_array_length({in_array}) = 1 AND size(json_object_keys({in_object})) = 1"
+    # Where the scan itself gives up, balanced brackets have to do.
+    skeleton = f"regexp_replace({text}, {string(_STRING)}, '')"
+    beyond_scan = f"""aggregate(regexp_extract_all({skeleton}, {string(r"[\[\]{}]")}, 0), array(0, 0),
+        (depths, mark) -> array(depths[0] + if(mark IN ('[', '{{'), 1, -1), array_max(depths)),
+        depths -> depths[0] = 0 AND (depths[1] >= {_PARSER_LIMIT} OR {skeleton} RLIKE '[0-9.]{{{_PARSER_LIMIT}}}'))"""
+    return f"{has_strict_strings} AND ({is_one_value} OR {beyond_scan})"
 
 
 def escape_line_breaks(text: str) -> str:

@@ -13,7 +13,7 @@ from coopscope.frames import local_table
 from coopscope.functions.cells import verdict
 from coopscope.functions.display import fixed, shortest_decimal
 from coopscope.functions.exact import percentage, percentage_of_totals, rounded_mean, total, whole_total
-from coopscope.functions.json_text import escape_line_breaks, with_json
+from coopscope.functions.json_text import TOO_LARGE, escape_line_breaks, with_json
 from coopscope.functions.numbers import finite_or_null, is_blank_number, local_number, whole
 from coopscope.functions.sql import array, string
 from coopscope.functions.text import WHITE_SPACE, like_regex, sql_quoted, trimmed
@@ -42,7 +42,7 @@ BLANK = [None, "", "-", "Rp -", " \t"]
 UNREADABLE = ["1,234,567", "1.234.56", "85,5%", "rp 100", "Rp 1.500,-", "--"]
 READABLE_ONLY_TO_JAVA = ["5f", "5d", "NaN", "inf", "1e999", "0x1P3"]
 
-AMOUNTS = st.floats(1e-3, 2**53) | st.floats(-(2**53), -1e-3) | st.decimals(-(10**13), 10**13, places=3).map(float)
+AMOUNTS = st.floats(-1e23, 1e23) | st.floats(1e16, 1e23) | st.decimals(-(10**13), 10**13, places=3).map(float)
 
 
 def batches(values: st.SearchStrategy, size: int = 100) -> st.SearchStrategy:
@@ -119,6 +119,7 @@ def test_any_double_reads_back_from_its_decimal_form(spark, values):
 @given(batches(AMOUNTS))
 def test_display_text_follows_the_shortest_decimal_form(spark, values):
     values = [*values, 1.005, 2.675, -0.004, 1_005_000.0, 41250000.5, 1e-7, -(2**-24), 2e23, 1.2345678901234567e18]
+    values += [8.290569930463806e18, 5e-324, 1.6e-322]
     decimals = [Decimal(repr(value)) for value in values]
     forms = array([shortest_decimal("v"), fixed("v", 2, commas=True), fixed("v", 2, power=6), fixed("v", 1, power=9)])
     assert evaluate(spark, forms, values, "double") == [
@@ -140,6 +141,9 @@ def test_display_text_follows_the_shortest_decimal_form(spark, values):
         ([-1.0, -1.01], (-2.01, -2, -1.01)),
         ([0.004999999999, 0.005, 0.005], (0.014999999999, 0, 0.0)),
         ([1e30, 1e30], (2e30, 0, 1e30)),
+        ([1e16, 1.0, -1e16], (1.0, 1, 0.33)),
+        ([0.25, 1e23, -5e22, -5e22], (0.25, 0, 0.06)),
+        ([1e-13] * 3, (3e-13, 0, 0.0)),
         ([], (0.0, 0, None)),
     ],
 )
@@ -156,12 +160,24 @@ def test_percentages_round_the_exact_quotient(spark):
     assert cancelling.selectExpr(percentage_of_totals("part", "base")).first()[0] == 0
 
 
-def test_json_is_all_or_nothing(spark):
+@pytest.mark.parametrize("text", ["""'"' || repeat('x', 21000000) || '"'""", "repeat('[', 2000) || repeat(']', 2000)"])
+def test_valid_json_that_is_too_large_is_not_taken_for_broken(spark, text):
+    rows = spark.range(1).selectExpr(f"{text} || repeat(' ', int(id)) AS text")
+    with pytest.raises(Exception, match=TOO_LARGE):
+        with_json(rows, "document", "text").selectExpr("document IS NULL").collect()
+    assert with_json(rows, "document", "substr(text, 2)").selectExpr("document IS NULL").first()[0]
+
+
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_json_is_all_or_nothing(spark, configure, repeated_keys):
+    configure({"spark.sql.variant.allowDuplicateKeys": repeated_keys})
     # The broken documents are made up for the test.
     broken = [None, "", "{", "{} x", "{}{}", "{},1", "{}, 1]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+    broken += ["{}]", "{}}", '["a\tb"]', '["\\x"]', '1, "b": 2']
     rows = local_table(spark, zip([*broken, ' {"a": {"b": 1, "b": 2}, "c": 1, "c": [3]}\n']), "text string")
     parsed = with_json(rows, "document", "text").selectExpr("to_json(document)").collect()
     assert [text for (text,) in parsed] == [None] * len(broken) + ['{"a":{"b":2},"c":[3]}']
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == repeated_keys
 
 
 @given(batches(st.dictionaries(st.text('a"\\\n', max_size=3), st.text('b"\\\r\n', max_size=6), max_size=3), 40))
