@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coopscope.functions.sql import array, named
+from coopscope.functions.sql import named
 from coopscope.schemas import RUN_BITS
 from coopscope.session import checkpointed
 
@@ -14,6 +14,7 @@ Order = Sequence[str | Column]
 
 # A top-k selection keeps this many rows per task at most. Deeper slices use a distributed sort.
 MAX_TOP_ROWS = 10_000
+_RUNS_PER_PART = 1 << 15
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)) -> DataFrame:
@@ -49,13 +50,36 @@ def in_order(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     return checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
-def close_gaps(rows: DataFrame, name: str, row_no: str = "row_no") -> DataFrame:
-    """Add `name`, counting from 1 without gaps, to all rows of `in_order` or of a raw CSV."""
+def count_off(ordered: DataFrame, name: str, row_no: str = "row_no") -> DataFrame:
+    """Add `name`, counting from 1 without gaps, to all rows of `in_order`. Collects one size per sort partition."""
     run = f"int(shiftright({row_no}, {RUN_BITS}))"
-    sizes = dict(rows.groupBy(F.expr(run)).count().collect())
+    sizes = dict(ordered.groupBy(F.expr(run)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     place = f"{row_no} % shiftleft(1L, {RUN_BITS})"
-    return rows.withColumn(name, F.expr(f"{array(f'{first}L' for first in firsts)}[{run}] + {place}"))
+    return ordered.withColumn(name, F.expr(f"from_json('{list(firsts)}', 'array<bigint>')[{run}] + {place}"))
+
+
+def with_earlier_total(
+    rows: DataFrame, name: str, amount: str, *, part: str, order: str, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`: the sum of `amount` over the earlier rows of the group, ordered by `part` and then `order`.
+
+    A prefix sum in two levels: one window sees a single part, and the other one row per part.
+    """
+    earlier_parts = F.sum("_total").over(Window.partitionBy(*group).orderBy(part)) - F.col("_total")
+    totals = rows.groupBy(*group, part).agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(*group, part, earlier_parts.alias("_offset"))
+    within = F.sum(amount).over(Window.partitionBy(*group, part).orderBy(order)) - F.col(amount)
+    return rows.join(offsets, [*group, part]).withColumn(name, F.col("_offset") + within).drop("_offset")
+
+
+def close_gaps(rows: DataFrame, name: str) -> DataFrame:
+    """Add `name`, counting from 1 without gaps, to all rows of any number of runs, such as those of a raw CSV."""
+    tagged = rows.withColumn("run", F.expr(f"shiftright(row_no, {RUN_BITS})"))
+    sizes = tagged.groupBy("run").count().withColumn("runs", F.expr(f"run DIV {_RUNS_PER_PART}"))
+    offsets = with_earlier_total(sizes, "run_offset", "count", part="runs", order="run").select("run", "run_offset")
+    place = F.expr(f"run_offset + row_no % shiftleft(1L, {RUN_BITS}) + 1")
+    return tagged.join(offsets, "run").withColumn(name, place).drop("run", "run_offset")
 
 
 def close_gaps_within(rows: DataFrame, group: str, name: str) -> DataFrame:
@@ -75,7 +99,7 @@ def close_gaps_within(rows: DataFrame, group: str, name: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add `name`: every row's place in the order, from 1. A distributed `row_number` over the table."""
-    return close_gaps(in_order(rows, order, name), name, name)
+    return count_off(in_order(rows, order, name), name, name)
 
 
 def slice_rows(rows: DataFrame, order: Order, offset: int = 0, limit: int | None = None) -> DataFrame:

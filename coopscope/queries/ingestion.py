@@ -18,12 +18,12 @@ from coopscope.sources.json_files import (
     read_json_records,
     write_json_records,
 )
-from coopscope.sources.landing import files_of_kind, read_files
+from coopscope.sources.landing import files_of_kind, read_csv_pieces
 
 
 def _files(spark: SparkSession, data_dir: str, kind: str, path: str | None) -> DataFrame:
     if path is not None:
-        return read_files(spark, path)
+        return read_csv_pieces(spark, path)
     return files_of_kind(Folder(spark, data_dir).table("landed_files", spread=True), kind)
 
 

@@ -1,6 +1,9 @@
 """CSV and JSON files: reading them from the landing table and from paths, and round trips."""
 
+import csv
+import io
 import math
+import random
 import re
 
 import pytest
@@ -20,6 +23,7 @@ from coopscope.sources.csv_files import (
     write_typed_csv,
 )
 from coopscope.sources.folder import MissingInputError
+from coopscope.sources.landing import read_csv_pieces
 from tests import brute_force
 from tests.helpers import assert_same_rows, stored
 
@@ -81,6 +85,18 @@ def test_typed_rows_survive_spark_and_a_standard_reader(spark, tmp_path, rows):
     assert names == {place: name or "" for place, name, _ in expected}
 
 
+def test_a_large_file_is_read_in_pieces_of_whole_records(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 3_000})
+    chance, text = random.Random(1), io.StringIO()
+    rows = [[str(n), "".join(chance.choices('ab,"\n\r é', k=n % 30))] for n in range(500)] + [["500", "\n" * 90]]
+    csv.writer(text).writerows([["regency_no", "regency_name"], *rows])
+    (tmp_path / "large.csv").write_bytes(f"\ufeff{text.getvalue()}".encode())
+    (tmp_path / "small.csv").write_text("title\nx\n")
+    pieces = read_csv_pieces(spark, str(tmp_path), whole_file_bytes=100, piece_lines=20)
+    assert max(len(piece.file_text) for piece in pieces.collect()) < len(text.getvalue()) / 10
+    assert_same_rows(scan_raw(pieces), [*((1, place, cells) for place, cells in enumerate(rows, 1)), (2, 1, ["x"])])
+
+
 def test_source_ids_keep_all_their_digits(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(f"title\n{2**62 + 1},a\n1.234,b\nx\n")
     rows = read_raw_regency_csv(spark, str(tmp_path)).drop("row_no")
