@@ -1,23 +1,28 @@
 """A clustering as a model: its centres, how rows are assigned to them, and what the clusters are like."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopscope.frames import with_scalars, zero_filled
+from coopscope.frames import local_table, with_scalars, zero_filled
 from coopscope.functions.exact import rounded_mean
 from coopscope.functions.numbers import without_noise
 from coopscope.functions.sql import array, double, named, string
 from coopscope.operators.ordering import top_per_group
-from coopscope.operators.scaling import Scaler, moments
+from coopscope.operators.scaling import Scaler, fit_scaler, moments
 from coopscope.schemas import FEATURES, PROFILE_MEANS
+from coopscope.session import checkpointed
 
-# Centres are collected and become literals of a query plan, so their number is checked.
-MAX_CLUSTERS = 5_000
+# The statistics of so many clusters are small enough to be collected and broadcast. More stay on the executors.
+LOCAL_CLUSTERS = 1_000
+# To assign a row, a task needs all centres. So many take about 16 MB.
+MAX_MODEL_CENTRES = 200_000
 # Distances to this many centres fit in generated code that the JVM still compiles. More are looped over.
 _UNROLLED_CENTRES = 12
 
@@ -38,10 +43,10 @@ class ClusterModel:
         if not self.labels:
             return scaled.withColumns({"cluster_label": F.expr("int(NULL)"), "centre_distance": F.expr("double(NULL)")})
         if len(self.labels) <= _UNROLLED_CENTRES:
-            squares = array(self._squared_distance([double(value) for value in centre]) for centre in self.centres)
+            squares = array(_squared_distance(self.scaler, list(map(double, centre))) for centre in self.centres)
         else:
-            squares = f"transform({self._centre_arrays()}, centre -> {self._squared_distance_to('centre')})"
-        nearest = f"element_at({array(map(str, self.labels))}, int(array_position(_squares, array_min(_squares))))"
+            squares = f"transform({self._centre_arrays()}, centre -> {_squared_distance(self.scaler, 'centre')})"
+        nearest = f"element_at({self._label_array()}, int(array_position(_squares, array_min(_squares))))"
         return (
             scaled.withColumn("_squares", F.expr(squares))
             .withColumns({"cluster_label": F.expr(nearest), "centre_distance": F.expr("sqrt(array_min(_squares))")})
@@ -56,10 +61,10 @@ class ClusterModel:
         """Add `centre_distance`: the distance to the centre of the row's own `cluster_label`."""
         if not self.labels:
             return scaled.withColumn("centre_distance", F.expr("double(NULL)"))
-        centres = f"map_from_arrays({array(map(str, self.labels))}, {self._centre_arrays()})"
+        centres = f"map_from_arrays({self._label_array()}, {self._centre_arrays()})"
         return (
             scaled.withColumn("_centre", F.expr(f"try_element_at({centres}, cluster_label)"))
-            .withColumn("centre_distance", F.expr(f"sqrt({self._squared_distance_to('_centre')})"))
+            .withColumn("centre_distance", F.expr(f"sqrt({_squared_distance(self.scaler, '_centre')})"))
             .drop("_centre")
         )
 
@@ -72,31 +77,51 @@ class ClusterModel:
         scaler = Scaler.from_record(record["scaler"])
         return cls(scaler, tuple(record["labels"]), np.array(record["centres"]).reshape(-1, len(scaler.features)))
 
+    def _label_array(self) -> str:
+        return f"from_json('{json.dumps(self.labels)}', 'array<int>')"
+
     def _centre_arrays(self) -> str:
-        return array(array(map(double, centre)) for centre in self.centres)
+        return f"from_json('{json.dumps(self.centres.tolist())}', 'array<array<double>>')"
 
-    def _squared_distance(self, coordinates: Sequence[str]) -> str:
-        pairs = zip(self.scaler.columns, coordinates, strict=True)
-        return " + ".join(f"pow({column} - {coordinate}, 2)" for column, coordinate in pairs)
 
-    def _squared_distance_to(self, centre: str) -> str:
-        return self._squared_distance([f"{centre}[{index}]" for index in range(len(self.scaler.features))])
+def _squared_distance(scaler: Scaler, centre: str | Sequence[str]) -> str:
+    """From a row's scaled columns to a centre, given as an array column or as one expression per feature."""
+    coordinates = [f"{centre}[{index}]" for index in range(len(scaler.features))] if isinstance(centre, str) else centre
+    return " + ".join(f"pow({column} - {other}, 2)" for column, other in zip(scaler.columns, coordinates, strict=True))
 
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
-    """Labelled rows with their scaled columns, and per-cluster statistics in the model's label order."""
+    """Labelled rows with their scaled columns, and one row per cluster.
+
+    `clusters` has cluster_label, member_count, the arrays `means` and `centre` (unscaled and scaled), and
+    `within_ss`, the sum of its rows' squared distances to the centre.
+    """
 
     rows: DataFrame
-    model: ClusterModel
-    sizes: np.ndarray
-    unscaled_means: np.ndarray
-    within_squares: np.ndarray
+    scaler: Scaler
+    clusters: DataFrame
+    cluster_count: int
 
     @property
     def is_scorable(self) -> bool:
         """Quality scores compare clusters, and mean nothing when every row is alone in its own."""
-        return 2 <= len(self.sizes) < self.model.scaler.row_count
+        return 2 <= self.cluster_count < self.scaler.row_count
+
+    @cached_property
+    def model(self) -> ClusterModel:
+        """The centres as a model that assigns rows. Describing and scoring the clusters does not need it."""
+        if self.cluster_count > MAX_MODEL_CENTRES:
+            raise ValueError(f"cluster_label has more than {MAX_MODEL_CENTRES} distinct values to assign rows to")
+        found = sorted(self.clusters.select("cluster_label", "centre").collect())
+        centres = np.array([centre for _, centre in found]).reshape(-1, len(self.scaler.features))
+        return ClusterModel(self.scaler, tuple(label for label, _ in found), centres)
+
+    def members(self) -> DataFrame:
+        """The rows, each with the columns of its cluster and its `centre_distance`."""
+        clusters = F.broadcast(self.clusters) if self.cluster_count <= LOCAL_CLUSTERS else self.clusters
+        distance = F.expr(f"sqrt({_squared_distance(self.scaler, 'centre')})")
+        return self.rows.join(clusters, "cluster_label").withColumn("centre_distance", distance)
 
 
 class Score(NamedTuple):
@@ -112,25 +137,33 @@ def labelled(clustered: DataFrame) -> DataFrame:
 
 
 def stored_clustering(clustered: DataFrame, features: Sequence[str] = FEATURES) -> Clustering:
-    """Recover scaling and centres from labelled rows, in one scan. A centre is its cluster's mean."""
+    """Recover scaling and centres from labelled rows. A centre is its cluster's mean."""
     rows = labelled(clustered)
     by_label = zero_filled(rows, features).groupBy("cluster_label").agg(*moments(features))
-    stats = by_label.orderBy("cluster_label").take(MAX_CLUSTERS + 1)
-    if len(stats) > MAX_CLUSTERS:
-        raise ValueError(f"cluster_label has more than {MAX_CLUSTERS} distinct values")
-
+    stats = by_label.orderBy("cluster_label").take(LOCAL_CLUSTERS + 1)
+    if (count := len(stats)) <= LOCAL_CLUSTERS:
+        by_label, scaler = local_table(rows.sparkSession, stats, by_label.schema), _pooled_scaler(stats, features)
+    else:
+        by_label, scaler = checkpointed(by_label), fit_scaler(rows, features)
+        count = by_label.count()
+
+    terms = list(enumerate(zip(map(double, scaler.means), map(double, scaler.factors), strict=True)))
+    centre = array(f"(means[{index}] - {mean}) * {factor}" for index, (mean, factor) in terms)
+    variance = " + ".join(f"variances[{index}] * pow({factor}, 2)" for index, (_, factor) in terms)
+    columns = named(member_count="row_count", means="means", centre=centre, within_ss=f"row_count * ({variance})")
+    return Clustering(scaler.transform(rows), scaler, by_label.select("cluster_label", *columns), count)
+
+
+def _pooled_scaler(stats: Sequence[Any], features: Sequence[str]) -> Scaler:
+    """The scaling of all rows from the moments of their clusters, by the law of total variance. It saves a scan."""
     sizes = np.array([cluster.row_count for cluster in stats], dtype=np.int64)
     means = np.array([cluster.means for cluster in stats]).reshape(-1, len(features))
     variances = np.array([cluster.variances for cluster in stats]).reshape(-1, len(features))
-
-    # The law of total variance. Measuring from one cluster's mean keeps a constant feature exact.
+    # Measuring from one cluster's mean keeps a constant feature exact.
     shares = sizes / max(sizes.sum(), 1)
     origin = means[:1].sum(axis=0)
     mean = origin + shares @ (means - origin)
-    scaler = Scaler(tuple(features), int(sizes.sum()), mean, np.sqrt(shares @ (variances + (means - mean) ** 2)))
-
-    model = ClusterModel(scaler, tuple(cluster.cluster_label for cluster in stats), scaler.scale(means))
-    return Clustering(scaler.transform(rows), model, sizes, means, sizes * (variances @ scaler.factors**2))
+    return Scaler(tuple(features), int(sizes.sum()), mean, np.sqrt(shares @ (variances + (means - mean) ** 2)))
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
@@ -151,9 +184,7 @@ def profile_table(clustered: DataFrame) -> DataFrame:
 
 def extreme_members(clustering: Clustering, limit: int) -> DataFrame:
     """The rows nearest to their own centre ('typical') and farthest from it ('outlying')."""
-    members = clustering.model.with_own_distance(clustering.rows).select(
-        "cluster_label", "row_no", "regency_name", "centre_distance"
-    )
+    members = clustering.members().select("cluster_label", "row_no", "regency_name", "centre_distance")
 
     def ranked(title: str, distance_order: str) -> DataFrame:
         top = top_per_group(members, ["cluster_label"], [F.expr(distance_order), "row_no"], limit)

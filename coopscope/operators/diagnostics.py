@@ -1,10 +1,9 @@
 """What sets the clusters of a stored clustering apart, and whether it still fits new rows."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from coopscope.frames import local_table, with_scalars
-from coopscope.functions.sql import named
+from coopscope.frames import with_scalars
+from coopscope.functions.sql import array, named, string
 from coopscope.operators.clusters import Clustering
 
 
@@ -14,18 +13,20 @@ def feature_contrast(clustering: Clustering) -> DataFrame:
     `contrast_rank` 1 is the feature in which the cluster stands out most. `explained_share` is the part
     of the feature's variance that lies between clusters, and so tells which features drive the grouping.
     """
-    model, scaler = clustering.model, clustering.model.scaler
-    explained = clustering.sizes @ model.centres**2 / max(scaler.row_count, 1)
-    ranks = (-np.abs(model.centres).round(10)).argsort(axis=1, stable=True).argsort(axis=1) + 1
-    clusters = zip(model.labels, ranks, clustering.unscaled_means, model.centres, strict=True)
-    rows = [
-        (label, *feature)
-        for label, *by_feature in clusters
-        for feature in zip(scaler.features, *by_feature, explained, strict=True)
-    ]
-    schema = """cluster_label int, feature_name string, contrast_rank int, mean_value double, mean_scaled double,
-        explained_share double"""
-    return local_table(clustering.rows.sparkSession, rows, schema)
+    scaler = clustering.scaler
+    between = (f"sum(member_count * pow(centre[{index}], 2))" for index in range(len(scaler.features)))
+    shares = clustering.clusters.agg(*named(shares=array(f"{squares} / sum(member_count)" for squares in between)))
+    cells = with_scalars(clustering.clusters, shares).selectExpr("*", "posexplode(centre) AS (place, mean_scaled)")
+    return cells.select(
+        "cluster_label",
+        *named(
+            feature_name=f"{array(map(string, scaler.features))}[place]",
+            contrast_rank="row_number() OVER (PARTITION BY cluster_label ORDER BY -round(abs(mean_scaled), 10), place)",
+            mean_value="means[place]",
+            mean_scaled="mean_scaled",
+            explained_share="shares[place]",
+        ),
+    )
 
 
 def assignment_drift(clustering: Clustering, new_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from coopscope.frames import local_table
 from coopscope.operators import clusters
 from coopscope.operators.blocks import PointBlocks
 from coopscope.operators.clusters import stored_clustering
-from coopscope.operators.kmeans import adjusted_rand_index, fit_kmeans
+from coopscope.operators.kmeans import adjusted_rand_index, compare_starts, fit_kmeans
 from coopscope.operators.knee import select_knees
 from coopscope.operators.lloyd import converge, fitting_moves
 from coopscope.operators.scaling import fit_scaler
@@ -46,7 +46,7 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
     assert {row.scaled_y for row in scaler.transform(rows).collect()} == {0}
 
 
-def test_blobs_beyond_the_seeding_sample_are_recovered_whatever_the_partitioning(spark):
+def test_blobs_are_recovered_whatever_the_partitioning(spark):
     random = np.random.default_rng(0)
     truth = random.choice(3, 30_000, p=[0.6, 0.3, 0.1])
     rows = plane(spark, np.array([[0, 0], [20, 0], [40, 40]])[truth] + random.normal(size=(len(truth), 2)))
@@ -109,10 +109,21 @@ def test_equal_centres_tie_to_the_lower_label(spark):
     assert_same_rows(assigned, [(0, 8, 0.0), (1, 8, 0.0), (2, 7, 0.0)], tolerance=0)
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_CLUSTERS", 2)
+def test_a_model_too_large_for_a_task_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_MODEL_CENTRES", 2)
+    rows = plane(spark, [(1, 1)] * 3).selectExpr("*", "int(row_no) AS cluster_label")
     with pytest.raises(ValueError, match="distinct values"):
-        stored_clustering(plane(spark, [(1, 1)] * 3).selectExpr("*", "int(row_no) AS cluster_label"), XY)
+        stored_clustering(rows, XY).model.predict(rows)
+
+
+def test_starts_disagree_where_there_are_two_optima(spark):
+    # Three centres for two pairs of blobs: one pair or the other has to share, and both choices are stable.
+    blobs = np.repeat([[0, 0], [0, 10], [100, 100], [100, 111]], 500, axis=0)
+    rows = plane(spark, blobs + np.random.default_rng(0).normal(scale=0.1, size=blobs.shape))
+    scaler = fit_scaler(rows, XY)
+    starts = compare_starts(scaler.transform(rows), scaler, k=3, starts=10, seed=42).toPandas()
+    assert set(starts.inertia_ratio.round(1)) == {1.0, 1.2}
+    assert set(starts.matched_share) == {1.0, 0.75}
 
 
 @pytest.mark.parametrize(
