@@ -24,7 +24,7 @@ def ingest_regencies(
     """
     data, out = Folder(spark, data_dir), Folder(spark, out_dir)
     if not out.is_complete(RAW_REGENCIES):
-        store_raw_regencies(data.table("fetched_pages", spread=True), out, settings, even_if_empty=True)
+        store_raw_regencies(data.table("fetched_pages", spread=True), out, settings, staged=True)
     if extract_only:
         return None
     with cached(read_raw_regency_csv(spark, out.path(RAW_REGENCIES))) as raw:

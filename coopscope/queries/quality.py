@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coopscope.functions.sql import named, string
-from coopscope.operators.extraction import PAGE_ORDER
+from coopscope.operators.extraction import PAGE_ORDER, rejected_pages
 from coopscope.operators.plausibility import fill_coordinates, implausible_rows, revised_regencies
 from coopscope.operators.quality import contested_ids, crawl_status, header_layouts, lookup_coverage, parse_failures
 from coopscope.settings import DEFAULTS, Settings
@@ -17,6 +17,14 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_status(Folder(spark, data_dir).table("fetched_pages", spread=True))
 
 
+def unreadable_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fetches that give no header and no row, with the reason, whichever job or stream reads them."""
+    pages = Folder(spark, data_dir).table("fetched_pages", spread=True)
+    tables = page_tables(pages.select(*PAGE_ORDER, *named(fetched="html IS NOT NULL"), "html"), settings.table_index)
+    problem = "coalesce(problem, CASE WHEN NOT fetched THEN 'no_html' WHEN size(header) = 0 THEN 'no_table_rows' END)"
+    return rejected_pages(tables.select(*PAGE_ORDER, *named(problem=problem))).distinct()
+
+
 def header_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The header layouts among the pages. Cleaning reads cells by position and would not notice a change."""
     pages = Folder(spark, data_dir).table("fetched_pages", spread=True).select(*PAGE_ORDER, "html")

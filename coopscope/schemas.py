@@ -61,6 +61,8 @@ TABLES = {
         "fetched_at": "timestamp_ntz",
         "cells": "array<string>",
     },
+    "listed_provinces": {"row_no": "bigint", "cells": "array<string>"},
+    "listed_regencies": {"row_no": "bigint", "source_id": "bigint", "cells": "array<string>"},
     "province_stats": {
         "row_no": "bigint",
         "province_id": "bigint",
@@ -76,6 +78,7 @@ TABLES = {
         "scores_json": "string",
         "response_json": "string",
     },
+    "run_labels": {**_typed(("row_no", "run_id", "regency_id"), "bigint"), "cluster_label": "int"},
     "chosen_reply": {"run_id": "bigint", "report_text": "string", "labels_json": "string"},
     "served_provinces": {"id": "bigint", "province_name": "string", **_typed(COUNTS, "bigint")},
     "served_regencies": {

@@ -35,8 +35,8 @@ class Settings:
     starts: int = 10
     seed: int = 42
 
-    # A full refresh estimates the silhouette of larger tables, as the exact one takes quadratic time.
-    exact_silhouette_rows: int = 100_000
+    # Scoring: the exact silhouette takes quadratic time. The estimate is linear, and is used only on request.
+    estimate_silhouette: bool = False
 
     # Loading: a regency's id is its province id times this, plus its number.
     id_multiplier: int = 1000

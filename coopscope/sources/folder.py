@@ -21,6 +21,10 @@ class MissingInputError(FileNotFoundError):
     """A table, column or record that a job needs is not there."""
 
 
+class StaleInputError(MissingInputError):
+    """A stored input was made from other rows than those that it is used with."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """Table `name` is the Parquet file or directory `name.parquet`.
@@ -51,6 +55,16 @@ class Folder:
         """True when a Spark write to this directory has finished."""
         return self.exists(f"{name}/_SUCCESS")
 
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever a file or directory is written again; None if it does not exist."""
+        file_system, path = locate(self.spark, self.path(name))
+        if not file_system.exists(path):
+            return None
+        # An object store keeps no time for a directory, but does for its marker.
+        dated = path.suffix("/_SUCCESS") if file_system.isDirectory(path) and self.is_complete(name) else path
+        written, size = file_system.getFileStatus(dated).getModificationTime(), file_system.getContentSummary(path)
+        return f"{size.getLength()} bytes at {written}"
+
     def entries(self, name: str) -> list[str]:
         """The sorted names in a directory; none if it does not exist."""
         file_system, path = locate(self.spark, self.path(name))

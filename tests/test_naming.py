@@ -6,7 +6,7 @@ import pytest
 
 from coopscope.frames import local_table
 from coopscope.operators.naming import newest_reply
-from coopscope.plans.interpret import interpret_clusters
+from coopscope.plans.interpret import interpret_clusters, naming_request_data
 from coopscope.queries.evaluation_sql import CLUSTER_PROFILE
 from coopscope.queries.naming import profile_digest, response_payload_extract
 from coopscope.sources.folder import MissingInputError
@@ -55,6 +55,30 @@ def test_without_a_usable_reply_there_is_no_report(spark, tmp_path):
     assert not (tmp_path / "cluster_labels.json").exists()
 
 
+def test_an_earlier_report_is_marked_when_no_reply_is_usable_any_more(spark, awkward_dir, tmp_path):
+    run_id = interpret_clusters(spark, awkward_dir, str(tmp_path)).first().run_id
+    interpret_clusters(spark, write_tables(tmp_path / "in", {**awkward_tables.TABLES, "run_records": []}), str(tmp_path))
+    assert json.loads((tmp_path / "cluster_report_origin.json").read_text()) == {"run_id": run_id, "is_current": False}
+
+
+def test_the_request_takes_both_figures_from_the_newest_record_that_has_them(spark, empty_dir, tmp_path):
+    def scores(**figures: float) -> str:
+        return json.dumps({"clustering_metrics": figures})
+
+    records = [scores(number_of_clusters=9, silhouette_score=0.9), scores(number_of_clusters=0, silhouette_score=-0.125)]
+    records += [scores(number_of_clusters=4), scores(silhouette_score=0.5), records[0][:-1], None]
+    runs = [(run_id, None, record, None) for run_id, record in enumerate(records, start=1)]
+    data_dir = write_tables(tmp_path, {**awkward_tables.TABLES, "run_records": runs})
+    digest = profile_digest(spark, data_dir).first()
+    assert_same_rows(naming_request_data(spark, data_dir, data_dir), [(*digest, 2, 0, -0.125)])
+    assert (tmp_path / "cluster_digest.txt").read_text() == digest.digest
+    assert scores(**json.loads((tmp_path / "cluster_figures.json").read_text())) == records[1]
+
+    (tmp_path / "scores.json").write_text(records[0])
+    assert_same_rows(naming_request_data(spark, data_dir, scores_dir=data_dir), [(*digest, None, 9, 0.9)])
+    assert_same_rows(naming_request_data(spark, empty_dir), [(0, "", None, None, None)])
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="run_records"):
         interpret_clusters(spark, write_tables(tmp_path, {"clustered_regencies": []}))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from coopscope.plans.extract import extract_provinces, extract_regencies
 from coopscope.queries.ingestion import html_table_extract
-from coopscope.queries.quality import crawl_completeness, header_drift
+from coopscope.queries.quality import crawl_completeness, header_drift, unreadable_pages
 from coopscope.settings import Settings
 from coopscope.sources.html_tables import read_table
 from tests import brute_force
@@ -66,11 +66,23 @@ def test_junk_takes_no_quadratic_time(junk):
     assert time.perf_counter() - started < 5
 
 
-@pytest.mark.parametrize("html", [table([["&#" + "9" * 5000]]), "<table><tr><td>x" * 30_000], ids=["entity", "nesting"])
-def test_an_unreadable_page_does_not_stop_the_others(spark, tmp_path, html):
+@pytest.mark.parametrize("reason", ["unreadable_entity", "rows_too_large"])
+def test_an_unreadable_page_is_stored_and_does_not_stop_the_others(spark, tmp_path, reason):
     # The unreadable pages are made up for the test.
-    pages = [(1, 1, 1, at(0), html), (2, 2, 1, at(0), table([["1", "A"]]))]
-    assert_same_rows(extract_regencies(spark, write_tables(tmp_path, {"fetched_pages": pages})), [(2, 1, 2, "1|A")])
+    html = table([["&#" + "9" * 5000]]) if reason == "unreadable_entity" else "<table><tr><td>x" * 30_000
+    pages = [(1, 1, 1, at(0), html), (2, 2, 1, at(0), table([["1", "A"]])), (3, 3, 1, at(0), None), (4, 4, 1, at(0), "")]
+    data_dir = write_tables(tmp_path, {"fetched_pages": pages})
+    assert_same_rows(extract_regencies(spark, data_dir, data_dir), [(2, 1, 2, "1|A")])
+    assert stored(data_dir, "rejected_pages_of_regencies") == [(1, 1, 1, reason)]
+    expected = [(1, 1, 1, reason), (3, 1, 3, "no_html"), (4, 1, 4, "no_table_rows")]
+    assert_same_rows(unreadable_pages(spark, data_dir), expected)
+
+
+def test_deeply_nested_tables_keep_their_rows():
+    html = "<table><tbody><tr><td>x" * 60 + "</td></tr></tbody></table>" * 60
+    header, rows = read_table(html, 1)
+    assert (header, rows) == brute_force.table_of(html, 1)
+    assert len(rows) == 59
 
 
 @pytest.mark.parametrize("index", [1, 2])
