@@ -1,12 +1,12 @@
-"""A keyed table that a stream keeps up to date without rewriting it in every micro-batch."""
+"""Keyed tables that a stream keeps up to date without rewriting them in every micro-batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from coopscope.frames import as_join_side, local_table
+from coopscope.frames import local_table
 from coopscope.sources.folder import Folder, MissingInputError
 
 # Every so many batches the whole table is written, which bounds the number of folders that a read opens.
@@ -40,14 +40,6 @@ class BatchLog:
         rows = self._scan(batches)
         return self.merge(rows) if len(batches) > 1 else rows
 
-    def read_changed(self, group: Sequence[str]) -> DataFrame:
-        """All rows of the groups that the last batch wrote to. `group` is a part of the key."""
-        batches = self._live_batches()
-        if len(batches) <= 1:
-            return self._scan(batches)
-        changed = as_join_side(self._scan(batches[-1:]).select(*group).distinct())
-        return self.merge(self._scan(batches).join(changed, list(group), "left_semi"))
-
     def _live_batches(self) -> range:
         """The last snapshot and the batches since."""
         written = (int(entry.partition(".")[0]) for entry in reversed(self.folder.entries("")))
@@ -69,3 +61,34 @@ class BatchLog:
     @staticmethod
     def _name(batch_id: int) -> str:
         return f"{batch_id:012d}"
+
+
+@dataclass(frozen=True)
+class BucketedLog:
+    """Like `BatchLog`, but partitioned by an integer expression over the key, and read only where a batch wrote.
+
+    A record per batch tells which batches hold rows of each bucket. A bucket that has many is rewritten alone.
+    """
+
+    folder: Folder
+    merge: Callable[[DataFrame], DataFrame]
+    bucket: str
+    max_parts: int = SNAPSHOT_INTERVAL
+
+    def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch, and return all rows of the buckets that it touched. A replayed batch overwrites itself."""
+        parts = self.folder.read_record(f"{batch_id - 1:012d}") if batch_id else {}
+
+        def scan(buckets: Iterable[str]) -> DataFrame:
+            paths = [self.folder.path(f"{part:012d}.parquet/{bucket}") for bucket in buckets for part in parts[bucket]]
+            spark = self.folder.spark
+            return spark.read.schema(rows.schema).parquet(*paths) if paths else local_table(spark, [], rows.schema)
+
+        name = f"{batch_id:012d}"
+        crowded = [bucket for bucket, batches in parts.items() if len(batches) >= self.max_parts]
+        changes = self.merge(rows.unionByName(scan(crowded))).selectExpr("*", f"{self.bucket} AS bucket")
+        changes.hint("rebalance", "bucket").write.parquet(self.folder.path(f"{name}.parquet"), "overwrite", "bucket")
+        touched = [entry for entry in self.folder.entries(f"{name}.parquet") if entry.startswith("bucket=")]
+        parts |= {bucket: [*([] if bucket in crowded else parts.get(bucket, [])), batch_id] for bucket in touched}
+        self.folder.write_record(name, parts)
+        return self.merge(scan(touched)) if batch_id else scan(touched)

@@ -30,6 +30,9 @@ from coopscope.streaming.sinks import append_to_table, drain, maintain_rollup, n
 
 _HOUR = ("fetch_day", "fetch_hour")
 _PROGRESS_COUNTS = ("row_count", "usable_count", "rejected_count")
+# How the details behind a rollup are partitioned. Provinces are fetched in order, so neighbours share a bucket.
+_PROVINCE_BUCKET = "pmod(province_id DIV 128, 1024)"
+_DAY_BUCKET = "pmod(unix_date(fetch_day), 1024)"
 
 _freshest = partial(keep_last, keys=REGENCY_KEY, order=("fetched_at", "row_no"))
 
@@ -90,7 +93,7 @@ def stream_province_totals(
     )
     figures = _versions(raw, settings).drop("regency_name")
     out = Folder.for_output(spark, out_dir)
-    return maintain_rollup(figures, _freshest, ["province_id"], totals, out, "live_province_totals")
+    return maintain_rollup(figures, _freshest, ["province_id"], _PROVINCE_BUCKET, totals, out, "live_province_totals")
 
 
 def stream_fetch_progress(
@@ -108,6 +111,7 @@ def stream_fetch_progress(
         tallies,
         lambda rows: rows.groupBy(*_HOUR, "source_id").agg(*sums),
         _HOUR,
+        _DAY_BUCKET,
         [*sums, *named(source_count="count(*)")],
         Folder.for_output(spark, out_dir),
         "fetch_progress",

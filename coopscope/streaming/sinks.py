@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coopscope.operators.ordering import keep_last
 from coopscope.sources.folder import Folder
-from coopscope.streaming.batch_log import BatchLog
+from coopscope.streaming.batch_log import BatchLog, BucketedLog
 
 
 def drain(writer: DataStreamWriter, out: Folder, name: str) -> None:
@@ -34,6 +34,7 @@ def maintain_rollup(
     stream: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
     group: Sequence[str],
+    bucket: str,
     aggregates: Sequence[Column],
     out: Folder,
     name: str,
@@ -41,9 +42,10 @@ def maintain_rollup(
     """Keep a table of aggregates over a keyed table of details, and return it.
 
     Spark cannot update one streaming aggregation from another. So each batch is merged into the stored
-    details, and the groups that it touches are aggregated again from those.
+    details, and the buckets that it touches are aggregated again from those. No other details are read.
+    `bucket` is an expression over the group's columns with a bounded number of values.
     """
-    details = BatchLog(out.child(f"{name}_details.log"), merge, stream.schema)
+    details = BucketedLog(out.child(f"{name}_details.log"), merge, bucket)
 
     def aggregated(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.groupBy(*group).agg(*aggregates).withColumn("batch_id", F.expr(f"{batch_id:d}L"))
@@ -51,8 +53,7 @@ def maintain_rollup(
     rollup = BatchLog(out.child(f"{name}.log"), newest_by(group), aggregated(stream, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        details.commit(batch, batch_id)
-        rollup.commit(aggregated(details.read_changed(group), batch_id), batch_id)
+        rollup.commit(aggregated(details.commit(batch, batch_id), batch_id), batch_id)
 
     drain(stream.writeStream.foreachBatch(apply), out, name)
     return rollup.read().drop("batch_id")

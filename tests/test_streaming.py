@@ -13,7 +13,7 @@ from coopscope.functions.sql import named
 from coopscope.settings import Settings
 from coopscope.sources.folder import Folder, MissingInputError
 from coopscope.streaming import jobs, jobs_sql
-from coopscope.streaming.batch_log import BatchLog
+from coopscope.streaming.batch_log import BatchLog, BucketedLog
 from tests import awkward_tables, brute_force
 from tests.helpers import arrow_table, assert_same_rows, run_sql, stored, write_tables
 
@@ -108,6 +108,18 @@ def test_a_log_reads_only_back_to_its_last_snapshot(spark, tmp_path):
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    sums = named(n="sum(n)")
+    log = BucketedLog(Folder(spark, str(tmp_path)), lambda rows: rows.groupBy("k").agg(*sums), "k DIV 100", 3)
+    assert log.commit(spark.range(1000).selectExpr("id AS k", "1L AS n"), 0).count() == 1000
+    for batch_id in (1, 2, 3, 3, 4):
+        touched = log.commit(spark.range(1).selectExpr("250L AS k", "1L AS n"), batch_id)
+        assert_same_rows(touched, [(k, 1 + batch_id * (k == 250)) for k in range(200, 300)])
+        assert {Path(file).parent.name for file in touched.inputFiles()} == {"bucket=2"}
+    assert len(touched.inputFiles()) == 2
+    assert len(list(tmp_path.glob("*/bucket=7"))) == 1
+
+
 def test_a_live_table_can_be_read_without_running_its_stream(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingInputError):
         jobs.read_live_table(spark, str(tmp_path), table="live_province_totals")
