@@ -28,11 +28,21 @@ class Page(NamedTuple):
 
     rows: DataFrame
     totals: DataFrame
+    page_no: int
+    page_size: int
 
     def flattened(self) -> DataFrame:
         """The rows, each with the totals."""
         return with_scalars(self.rows, self.totals)
 
+    def response(self) -> DataFrame:
+        """The rows with the paging as applied and the totals. An empty page is one row with `list_position` 0."""
+        # The page meets the one row of totals as a single array, which its limit bounds.
+        listed = self.rows.agg(*named(listed="collect_list(struct(*))"))
+        paging = named(page_no=f"{self.page_no:d}L", page_limit=f"{self.page_size:d}L")
+        spread = with_scalars(listed, self.totals).select(F.inline_outer(F.sort_array("listed")), *paging, *self.totals.columns)
+        return spread.fillna({"list_position": 0})
+
 
 def with_province_name(regencies: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add `province_name`, dropping the rows whose province is not served."""
@@ -78,7 +88,8 @@ def find_page(
 
     found = with_province_name(regencies, provinces)
     rows = slice_rows(found, NAME_ORDER, (page_no - 1) * page_size, page_size).select("list_position", *found.columns)
-    return Page(rows, found.agg(*named(total_rows="count(*)", total_pages=_page_count("count(*)", page_size))))
+    totals = found.agg(*named(total_rows="count(*)", total_pages=_page_count("count(*)", page_size)))
+    return Page(rows, totals, page_no, page_size)
 
 
 def search_names(regencies: DataFrame, provinces: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -32,11 +32,24 @@ DEFAULT_REQUESTS = {
 }
 DEFAULT_TERMS = ("zen", "Va_e", "kota%barat", "'", "\\")
 
+# Regency requests that are asked for regularly, with their arguments as they arrive.
+SAVED_SEARCH = {"province_id": "7", "cluster_label": "0", "search": "kab", "page": "2", "limit": "5"}
+SAVED_REQUESTS = {
+    "search_only": {"search": "kota"},
+    "label_zero": {"province_id": "", "cluster_label": "0", "page": "3", "limit": "25"},
+    "past_end": {"province_id": "7", "page": "1000"},
+    "no_match": {"province_id": "0", "search": "", "page": ""},
+}
+
 
 def _served(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [read_served(Folder(spark, data_dir), f"served_{table}") for table in tables]
 
 
+def _find_page(spark: SparkSession, data_dir: str, **arguments: Argument) -> listing.Page:
+    return listing.find_page(*_served(spark, data_dir, "regencies", "provinces"), **arguments)
+
+
 def serving_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes, national sums over the served regencies, and the stored scores as 'key=value;...'."""
     totals = dashboard.summary(*_served(spark, data_dir, "provinces", "regencies", "metrics"))
@@ -78,31 +91,58 @@ def province_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def regency_page(spark: SparkSession, data_dir: str, *, page: Argument = None, limit: Argument = None) -> DataFrame:
     """One page of all regencies with their province and the paging totals; the first ten by default.
 
-    `listing.find_page` returns the totals separately, so that they are there for an empty page too.
+    An empty page has no rows here; `regency_request` gives its totals.
     """
-    return listing.find_page(*_served(spark, data_dir, "regencies", "provinces"), page=page, limit=limit).flattened()
+    return _find_page(spark, data_dir, page=page, limit=limit).flattened()
 
 
 def regency_search_page(
     spark: SparkSession,
     data_dir: str,
     *,
-    province_id: Argument = "7",
-    cluster_label: Argument = "0",
-    search: str | None = "kab",
-    page: Argument = "2",
-    limit: Argument = "5",
+    province_id: Argument = None,
+    cluster_label: Argument = None,
+    search: str | None = None,
+    page: Argument = None,
+    limit: Argument = None,
 ) -> DataFrame:
-    """One page of the regencies that pass a province, cluster and name filter. An empty filter is off."""
-    found = listing.find_page(
-        *_served(spark, data_dir, "regencies", "provinces"),
-        province_id=province_id,
-        cluster_label=cluster_label,
-        search=search,
-        page=page,
-        limit=limit,
-    )
-    return found.flattened()
+    """One page of the regencies that pass a province, cluster and name filter. An absent or empty filter is off."""
+    filters = {"province_id": province_id, "cluster_label": cluster_label, "search": search}
+    return _find_page(spark, data_dir, **filters, page=page, limit=limit).flattened()
+
+
+def saved_search_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of `regency_search_page` that `SAVED_SEARCH` asks for."""
+    return regency_search_page(spark, data_dir, **SAVED_SEARCH)
+
+
+def regency_request(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    province_id: Argument = None,
+    cluster_label: Argument = None,
+    search: str | None = None,
+    page: Argument = None,
+    limit: Argument = None,
+) -> DataFrame:
+    """Answer any regency request: optional filters, page 1 of 10 by default, and totals even for an empty page.
+
+    An empty page is one row with `list_position` 0 and no regency.
+    """
+    filters = {"province_id": province_id, "cluster_label": cluster_label, "search": search}
+    return _find_page(spark, data_dir, **filters, page=page, limit=limit).response()
+
+
+def saved_regency_requests(
+    spark: SparkSession, data_dir: str, *, requests: Mapping[str, Mapping[str, Argument]] = SAVED_REQUESTS
+) -> DataFrame:
+    """The answers of `regency_request` to several named requests."""
+
+    def answer_named(name: str) -> DataFrame:
+        return regency_request(spark, data_dir, **requests[name]).select(F.lit(name).alias("request_name"), "*")
+
+    return reduce(DataFrame.union, map(answer_named, requests))
 
 
 def regency_all_pages(spark: SparkSession, data_dir: str, *, limit: int = listing.PAGE_SIZE) -> DataFrame:

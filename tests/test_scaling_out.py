@@ -52,7 +52,7 @@ def test_the_report_is_merged_by_its_key(spark, awkward_dir):
 
 def test_filters_and_column_lists_reach_the_scans(spark, awkward_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    page = plan(serving.regency_search_page(spark, awkward_dir))
+    page = plan(serving.saved_search_page(spark, awkward_dir))
     assert all(test in page for test in ("EqualTo(province_id,7)", "EqualTo(cluster_label,0)", "EqualTo(id,7)"))
     assert "response_json" not in plan(loading.metrics_flatten(spark, awkward_dir))
     assert "simpanan_pokok" not in plan(profiling.province_regency_reconcile(spark, awkward_dir))
