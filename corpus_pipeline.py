@@ -6,6 +6,7 @@ Every stage takes (spark, docs, sf_dir), and all but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coopscope.frames import filter_in_place
 from coopscope.llm import bpe
 from coopscope.llm.language_id import fit_identifier
 from coopscope.llm.line_templates import drop_template_lines
@@ -22,15 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go too. Without any label no language is known, and nothing stays.
     """
-    accepted = fit_identifier(docs).predict(docs).where("NOT rejected")
+    accepted = filter_in_place(fit_identifier(docs).predict(docs), "NOT rejected")
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines with a recurring template, and the documents that had no others. Null and empty texts stay."""
-    changed = F.size("dropped_lines") > 0
-    cleaned = drop_template_lines(docs).where(~changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = filter_in_place(drop_template_lines(docs), r"size(dropped_lines) = 0 OR text RLIKE r'\S'")
+    n_chars = F.when(F.size("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
