@@ -64,7 +64,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     to_bytes, ids = dict(enumerate(others, start=0x100)), model["vocab"]
     specials = {token["content"]: token["id"] for token in file["added_tokens"]}
     content = {number: text.encode() for text, number in specials.items()}
-    content |= {number: text.translate(to_bytes).encode("latin-1") for text, number in ids.items() if text not in specials}
+    content |= {ids[text]: text.translate(to_bytes).encode("latin-1") for text in ids.keys() - specials}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     return Vocabulary([content.get(number, b"") for number in range(max(content) + 1)], merges, specials, _too_new())
@@ -158,7 +158,8 @@ class _Encoder:
         # The pattern that leaves out the newest characters is slower, and is used for texts that have one.
         new = vocabulary.too_new or chr(sys.maxunicode)
         self._has_new = re.compile(f"[{new[0]}-{chr(sys.maxunicode)}](?<=[{new}])").search
-        self._careful = regex.compile(_PIECE.format(letter=rf"[\p{{L}}--[{new}]]", number=rf"[\p{{N}}--[{new}]]"), regex.V1)
+        careful = _PIECE.format(letter=rf"[\p{{L}}--[{new}]]", number=rf"[\p{{N}}--[{new}]]")
+        self._careful = regex.compile(careful, regex.V1)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._encode, texts.to_pylist()), pa.binary())

@@ -7,6 +7,7 @@ Only built-in Spark functions run on the rows.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,8 @@ class TemplateTree:
         """
         count, rest = F.col("fields") + 1, F.greatest(F.size("tokens") - self.leading_tokens, F.lit(0))
         cuts = [F.floor(rest.cast("long") * place / count).cast("int") for place in range(self.max_fields + 2)]
-        hashes = [
-            F.xxhash64("leaf", F.lit(place), F.slice("tokens", self.leading_tokens + start + 1, cuts[place + 1] - start))
-            for place, start in enumerate(cuts[:-1])
-        ]
+        pieces = (F.slice("tokens", self.leading_tokens + start + 1, stop - start) for start, stop in pairwise(cuts))
+        hashes = [F.xxhash64("leaf", F.lit(place), piece) for place, piece in enumerate(pieces)]
         return F.slice(F.array(*hashes), 1, count)
 
 

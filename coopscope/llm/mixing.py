@@ -49,7 +49,8 @@ def mix_sources(
         distributions = stored(_distributions(_rates(sizes.where("size > 0"), weights, exponent, volume)))
     widest = distributions.agg(F.max(F.size("cumulative"))).first()[0] or 0
 
-    keyed = docs.select(F.struct("*").alias("document"), source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    keyed = docs.select(F.struct("*").alias("document"), source, draw)
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance <= uniform))
     run_starts = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies", F.lit(_RUN)))

@@ -26,6 +26,7 @@ from coopscope.llm.words import as_lists, bounds_of, ranges, text_chunks
 
 # A text weighs at least this share of a block, which bounds the pairs in a task as well as its shingles.
 _BLOCK_TEXTS = 1024
+_LINK = "node long, root long"
 _SKETCH = "doc_id long, text_hash long, n_shingles long, set_hash binary, signature array<long>, bands array<long>"
 
 
@@ -50,10 +51,9 @@ def group_near_copies(docs: DataFrame, method: MinHash = MinHash(), *, block_shi
         weight = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS))
         roots = _link(members.withColumn("weight", F.least(weight, F.lit(1.0))), copies, method, scratch)
 
-        component = F.coalesce("root", "doc_id")
-        kept = component.eqNullSafe(F.col("doc_id"))
+        component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
         labelled = sketches.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
-        return stored(labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash"))
+        return stored(labelled.select("doc_id", "n_shingles", component, kept, "text_hash"))
 
 
 def drop_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -109,7 +109,7 @@ def _link(members: DataFrame, known: DataFrame, method: MinHash, scratch: Scratc
 
     def compare(tiles: DataFrame) -> DataFrame:
         columns = tiles.select("pivot", "tile", "doc_id", "root", "side", "signature", "bands", "text")
-        return columns.groupBy("pivot", "tile").applyInArrow(lambda tile: _compare(method, tile), "node long, root long")
+        return columns.groupBy("pivot", "tile").applyInArrow(lambda tile: _compare(method, tile), _LINK)
 
     sizes = members.groupBy("pivot").agg(F.count("*").alias("uses"), F.ceil(F.sum("weight")).alias("blocks"))
     sizes = scratch.store(sizes)

@@ -39,8 +39,10 @@ def buckets(items: Vectors) -> Iterator[Vectors]:
     """Groups of similar length, the longest first."""
     ordered, start = items[np.argsort(-items.lengths, kind="stable")], 0
     while start < len(ordered):
-        similar = np.count_nonzero(ordered.lengths[start : start + _MAX_BUCKET] >= _LENGTH_RATIO * ordered.lengths[start])
-        yield ordered[start : (start := start + max(similar, _MIN_BUCKET))]
+        lengths = ordered.lengths[start : start + _MAX_BUCKET]
+        stop = start + max(np.count_nonzero(lengths >= _LENGTH_RATIO * lengths[0]), _MIN_BUCKET)
+        yield ordered[start:stop]
+        start = stop
 
 
 def candidates(queries: Vectors, floors: np.ndarray, bucket: Vectors) -> np.ndarray:

@@ -91,8 +91,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a Katz bigram model of six sevenths of the corpus."""
     held_out = _fold(7) == 2
-    scores = score_documents(read_documents(spark, data_dir), ~held_out)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = score_documents(read_documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

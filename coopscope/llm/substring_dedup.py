@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coopscope.llm.columns import ROW_KEY, fresh_name, row_key, with_finding, words_of
+from coopscope.llm.columns import fresh_name, row_key, with_finding, words_of
 from coopscope.llm.suffix_automaton import build_automaton, matching_statistics
 from coopscope.llm.tables import Scratch, broadcast_if_small, lookup, stored, total
 from coopscope.llm.words import Words, gram_hashes, ranges, sliding_minima, text_chunks
@@ -61,7 +61,7 @@ def remove_repeated_spans(
         per_document = matches.groupBy(id_hash, "text_hash")
         found = stored(per_document.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")))
 
-    marked, spans = with_finding(docs, broadcast_if_small(found.select(*ROW_KEY, "spans"), 32 * F.size("spans")), "spans")
+    marked, spans = with_finding(docs, broadcast_if_small(found, 32 * F.size("spans")), "spans")
     cut = fresh_name(marked, "cut")
     affected = F.when(F.col(spans).isNotNull(), F.col("text").cast("binary"))
     marked = marked.withColumn(cut, F.arrow_udf(_cut, f"text binary, spans {_SPANS}")(affected, spans))
@@ -70,7 +70,7 @@ def remove_repeated_spans(
         {
             "text": F.coalesce(F.col(cut)["text"].cast("string"), "text"),
             "removed_spans": removed,
-            "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda words, span: words + span.stop - span.start),
+            "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start),
         }
     ).drop(spans, cut)
 

@@ -34,7 +34,8 @@ def test_counts_invert_the_distribution_and_shares_meet_the_weights(docs):
     rates = {row.source: row.repetition_rate for row in found}
     draws = docs.select("doc_id", "source", F.xxhash64(F.lit(7), "doc_id", "text")).collect()[:-1]
     counts = {doc_id: poisson_quantile(rates[source], (draw % 2**64 >> 11) / 2**53) for doc_id, source, draw in draws}
-    assert sorted((row.doc_id, row.copy_no) for row in found) == [(n, copy + 1) for n in counts for copy in range(counts[n])]
+    copies = [(doc_id, copy + 1) for doc_id, wanted in counts.items() for copy in range(wanted)]
+    assert sorted((row.doc_id, row.copy_no) for row in found) == copies
     assert len({row.source for row in found[:100]}) == 3
     assert "Python" not in plan_of(mixed)
 
@@ -42,7 +43,8 @@ def test_counts_invert_the_distribution_and_shares_meet_the_weights(docs):
 def test_rows_and_order_do_not_depend_on_the_plan(docs, request):
     first = mix_sources(docs, size=F.lit(1)).collect()
     request.getfixturevalue("as_if_large")
-    assert [row.doc_id for row in mix_sources(docs.repartition(7), size=F.lit(1)).collect()] == [row.doc_id for row in first]
+    second = mix_sources(docs.repartition(7), size=F.lit(1)).collect()
+    assert [row.doc_id for row in second] == [row.doc_id for row in first]
     hot_share = 8000**0.5 / (8000**0.5 + 1998**0.5 + 2)
     assert sum(row.source == "hot" for row in first) == pytest.approx(10_000 * hot_share, rel=0.05)
 

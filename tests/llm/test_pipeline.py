@@ -22,7 +22,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
         *((105, prose(105, 30_000), None, "hot"), (None, prose(106, 50), "aa", "hot")),
     ]
     folder = tmp_path_factory.mktemp("corpus")
-    documents(spark, [(*row, len(row[1] or ""), "mine") for row in rows], EXTRA).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, [(*row, len(row[1] or ""), "mine") for row in rows], EXTRA)
+    docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 

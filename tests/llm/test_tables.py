@@ -34,7 +34,8 @@ def test_a_lookup_in_a_large_table_broadcasts_only_the_hot_keys(spark, as_if_lar
 
 
 def test_equal_words_and_only_those_have_equal_hashes():
-    texts = [*ODD_TEXTS, "a a\x00 abcdefgh abcdefghi abcdefgh12345678ABCDEFGH abcdefghABCDEFGH12345678", prose(1, 9_000)]
+    alike = "a a\x00 abcdefgh abcdefghi abcdefgh12345678ABCDEFGH abcdefghABCDEFGH12345678"
+    texts = [*ODD_TEXTS, alike, prose(1, 9_000)]
     words = Words.of(pa.array(["skipped", *texts])[1:])
     expected = [word for text in texts for word in split_words(text)]
     assert words.counts.tolist() == [len(split_words(text)) for text in texts]
@@ -52,4 +53,5 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 200)), (5, 5), (999, 100)]
     with Scratch(spark) as scratch:
         roots = connected_components(local_table(spark, links, "a long, b long"), scratch).collect()
-    assert sorted(roots) == [*((node, 10) for node in range(11, 50)), *((node, 100) for node in (*range(101, 200), 999))]
+    star = [(node, 100) for node in (*range(101, 200), 999)]
+    assert sorted(roots) == [*((node, 10) for node in range(11, 50)), *star]

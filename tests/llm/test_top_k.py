@@ -34,9 +34,10 @@ def test_results_equal_brute_force(spark, task_rows):
     spread = (chance.normal(size=(900, 4)) * chance.lognormal(3, 1, (900, 1))).astype(int).tolist()
     odd = [None, [1, None], [], [0, 0, 0, 0], [5], [-3, -3, -3, -3, 900], [2**31, 1], [2**31, 2], [-(2**62), 0, 7]]
     vectors = [*odd, *[[90, 90, 90, 90]] * 300, *spread]
-    items = [*zip(chance.permutation(len(vectors)).tolist(), vectors), (None, [9, 9]), (5000, [999, 0]), (5000, [999, 0])]
+    items = [*zip(chance.permutation(len(vectors)).tolist(), vectors), (None, [9, 9]), *[(5000, [999, 0])] * 2]
     queries = items[:12] + items[400:460]
-    found = top_inner_products(*(distributed(spark, rows, SCHEMA) for rows in (queries * 2, items)), 5, task_rows=task_rows)
+    tables = (distributed(spark, rows, SCHEMA) for rows in (queries * 2, items))
+    found = top_inner_products(*tables, 5, task_rows=task_rows)
     assert_same_rows(found, brute_force(queries, items, 5))
 
 

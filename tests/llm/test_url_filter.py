@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,23 +56,24 @@ def witten_bell(addresses: list[str], alphabet: int):
 
     def score(address: str) -> float:
         text = f"##{address}?"
-        return sum(math.log(probability(text[end - 2 : end], text[end])) for end in range(2, len(text))) / (len(text) - 2)
+        return fmean(math.log(probability(text[end - 2 : end], text[end])) for end in range(2, len(text)))
 
     return score
 
 
 def test_the_models_equal_brute_force_and_judge_unlabelled_addresses(spark, as_if_large):
     syllables = {"allow": "news wiki book learn art map", "block": "xxx bet 777 pill win-"}
-    truth = {f"{prose(n, 1, 9_000, parts)}.example/{n}": verdict for verdict, parts in syllables.items() for n in range(150)}
-    rows = [(f"http://{address}", verdict if place % 3 else None) for place, (address, verdict) in enumerate(truth.items())]
+    truth = {f"{prose(n, 1, 9_000, syllables[name])}.example/{n}": name for name in syllables for n in range(150)}
+    rows = [(f"http://{address}", truth[address] if place % 3 else None) for place, address in enumerate(truth)]
     pages = local_table(spark, rows + rows[1:2] * 150, "url string, label string")
     held_out = F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(5)) == 0
     found = judge_urls(pages, {}, label=F.col("label"), order=3).withColumn("held_out", held_out).collect()
 
     assert len(found) == 450
     assert all(row.verdict == truth[row.host + row.path] for row in found if row.label is None)
+    alphabet = len(set("?".join(truth)))
     allowed, blocked = (
-        witten_bell([r.host + r.path for r in set(found) if r.label == name and not r.held_out], len(set("?".join(truth))))
+        witten_bell([r.host + r.path for r in set(found) if r.label == name and not r.held_out], alphabet)
         for name in syllables
     )
     for row in found:
