@@ -40,8 +40,8 @@ class Page(NamedTuple):
         # The page meets the one row of totals as a single array, which its limit bounds.
         listed = self.rows.agg(*named(listed="collect_list(struct(*))"))
         paging = named(page_no=f"{self.page_no:d}L", page_limit=f"{self.page_size:d}L")
-        spread = with_scalars(listed, self.totals).select(F.inline_outer(F.sort_array("listed")), *paging, *self.totals.columns)
-        return spread.fillna({"list_position": 0})
+        columns = [F.inline_outer(F.sort_array("listed")), *paging, *self.totals.columns]
+        return with_scalars(listed, self.totals).select(*columns).fillna({"list_position": 0})
 
 
 def with_province_name(regencies: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def cluster_label_alignment(spark: SparkSession, data_dir: str, out_dir: str | N
     numbers = renumbering(rows, read_served(data, "served_regencies"), has_name)
     stored = out.write_table("label_renumbering", with_cluster_names(numbers, report, "aligned_label"))
     aligned = as_join_side(rows).join(stored, ["run_id", "cluster_label"], "left")
-    return out.write_table("aligned_labels", aligned.select(*rows.columns, "aligned_label", "shared_count", "label_name"))
+    columns = (*rows.columns, "aligned_label", "shared_count", "label_name")
+    return out.write_table("aligned_labels", aligned.select(*columns))
 
 
 def cluster_name_transfer(
@@ -48,7 +49,7 @@ def cluster_name_transfer(
     reply = newest_reply(data.table("run_records").join(run_labels.select("run_id").distinct(), "run_id", "left_semi"))
     run_id = F.lit(next((row.run_id for row in reply.collect()), None)).cast("long")
 
-    earlier = run_labels.where(F.col("run_id") == run_id).select("row_no", "regency_id", *named(partner="cluster_label"))
+    earlier = run_labels.where(F.col("run_id") == run_id).drop("run_id").withColumnRenamed("cluster_label", "partner")
     keyed = clustered.where(number_fits(settings.id_multiplier)).select(
         "row_no", "cluster_label", *named(regency_id=regency_id(settings.id_multiplier))
     )

@@ -16,7 +16,7 @@ from tests.helpers import assert_same_rows, write_tables
 def brute_force(overlaps: dict[tuple[int, int], int]) -> dict[int, int]:
     labels = sorted({label for label, _ in overlaps})
     choices = [[partner for own, partner in overlaps if own == label] + [math.inf] for label in labels]
-    pairings = ({label: partner for label, partner in zip(labels, chosen) if partner < math.inf} for chosen in product(*choices))
+    pairings = (dict(pair for pair in zip(labels, chosen) if math.inf not in pair) for chosen in product(*choices))
 
     def rank(pairing: dict[int, int]) -> tuple:
         return -sum(map(overlaps.get, pairing.items())), [pairing.get(label, math.inf) for label in labels]

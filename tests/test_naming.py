@@ -57,7 +57,8 @@ def test_without_a_usable_reply_there_is_no_report(spark, tmp_path):
 
 def test_an_earlier_report_is_marked_when_no_reply_is_usable_any_more(spark, awkward_dir, tmp_path):
     run_id = interpret_clusters(spark, awkward_dir, str(tmp_path)).first().run_id
-    interpret_clusters(spark, write_tables(tmp_path / "in", {**awkward_tables.TABLES, "run_records": []}), str(tmp_path))
+    without_replies = write_tables(tmp_path / "in", {**awkward_tables.TABLES, "run_records": []})
+    interpret_clusters(spark, without_replies, str(tmp_path))
     assert json.loads((tmp_path / "cluster_report_origin.json").read_text()) == {"run_id": run_id, "is_current": False}
 
 
@@ -65,7 +66,7 @@ def test_the_request_takes_both_figures_from_the_newest_record_that_has_them(spa
     def scores(**figures: float) -> str:
         return json.dumps({"clustering_metrics": figures})
 
-    records = [scores(number_of_clusters=9, silhouette_score=0.9), scores(number_of_clusters=0, silhouette_score=-0.125)]
+    records = [scores(number_of_clusters=k, silhouette_score=score) for k, score in ((9, 0.9), (0, -0.125))]
     records += [scores(number_of_clusters=4), scores(silhouette_score=0.5), records[0][:-1], None]
     runs = [(run_id, None, record, None) for run_id, record in enumerate(records, start=1)]
     data_dir = write_tables(tmp_path, {**awkward_tables.TABLES, "run_records": runs})

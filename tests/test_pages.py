@@ -70,7 +70,7 @@ def test_junk_takes_no_quadratic_time(junk):
 def test_an_unreadable_page_is_stored_and_does_not_stop_the_others(spark, tmp_path, reason):
     # The unreadable pages are made up for the test.
     html = table([["&#" + "9" * 5000]]) if reason == "unreadable_entity" else "<table><tr><td>x" * 30_000
-    pages = [(1, 1, 1, at(0), html), (2, 2, 1, at(0), table([["1", "A"]])), (3, 3, 1, at(0), None), (4, 4, 1, at(0), "")]
+    pages = [(n, n, 1, at(0), page) for n, page in enumerate([html, table([["1", "A"]]), None, ""], start=1)]
     data_dir = write_tables(tmp_path, {"fetched_pages": pages})
     assert_same_rows(extract_regencies(spark, data_dir, data_dir), [(2, 1, 2, "1|A")])
     assert stored(data_dir, "rejected_pages_of_regencies") == [(1, 1, 1, reason)]
