@@ -1,11 +1,11 @@
 """Shaping a run's results for the serving tables, checking them, and merging them in by key."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.frames import as_join_side
 from coopscope.functions.numbers import finite_or_zero, whole
 from coopscope.functions.sql import array, named, string
 from coopscope.operators.ordering import keep_last
@@ -143,25 +143,22 @@ def _violations(table: str, rows: DataFrame, rules: dict[str, str]) -> DataFrame
     return listed.where("violation IS NOT NULL")
 
 
-def _sharing_a_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The rows whose key occurs again. Matching on `row_no` spreads even a hot key over all tasks."""
-    alone = rows.groupBy(*key).agg(*named(copies="count(*)", row_no="min(row_no)")).where("copies = 1")
-    return rows.join(alone.select("row_no"), "row_no", "left_anti")
+def _with_alone(rows: DataFrame, keyed: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Add `alone`, null if the row's key occurs again. Matching on `row_no` spreads even a hot key over all tasks."""
+    groups = keyed.groupBy(*key).agg(*named(alone="count(*) = 1", row_no="min(row_no)"))
+    return rows.join(groups.where("alone").select("row_no", "alone"), "row_no", "left")
 
 
 def audit(provinces: DataFrame, regencies: DataFrame, served_provinces: DataFrame, id_multiplier: int) -> DataFrame:
     """(table_name, row_no, violation, province_id) for every constraint that an incoming row breaks."""
-    # An id that is in both tables does no harm in an anti join, so the union needs no further distinct.
-    known = provinces.select("province_id").distinct().union(served_provinces.select("id"))
-    found = [
-        _violations("provinces", provinces, {"null_name": "province_name IS NULL"}),
-        _violations("provinces", _sharing_a_key(provinces, ("province_id",)), {"duplicate_key": "true"}),
-        _violations(
-            "regencies",
-            regencies,
-            {"null_name": "regency_name IS NULL", "number_out_of_range": f"NOT {number_fits(id_multiplier)}"},
-        ),
-        _violations("regencies", _sharing_a_key(regencies, REGENCY_KEY), {"duplicate_key": "true"}),
-        _violations("regencies", regencies.join(known, "province_id", "left_anti"), {"no_province": "true"}),
-    ]
-    return reduce(DataFrame.union, found)
+    known = provinces.select("province_id").union(served_provinces.select("id")).distinct()
+    placed = regencies.join(as_join_side(known).withColumn("has_province", F.lit(True)), "province_id", "left")
+    province_rules = {"null_name": "province_name IS NULL", "duplicate_key": "alone IS NULL"}
+    regency_rules = {
+        "null_name": "regency_name IS NULL",
+        "number_out_of_range": f"NOT {number_fits(id_multiplier)}",
+        "duplicate_key": "alone IS NULL",
+        "no_province": "has_province IS NULL",
+    }
+    of_provinces = _violations("provinces", _with_alone(provinces, provinces, ("province_id",)), province_rules)
+    return of_provinces.union(_violations("regencies", _with_alone(placed, regencies, REGENCY_KEY), regency_rules))
