@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,11 @@ _MODULES = (
 )
 
 
-def commands() -> dict[str, Callable[..., DataFrame | None]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame | None]]:
     """Every public function that takes (spark, data_dir), by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -46,14 +47,14 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name:30}{inspect.getdoc(function).splitlines()[0]}" for name, function in commands().items())
+def _parser(known: dict[str, Callable]) -> argparse.ArgumentParser:
+    summaries = (f"  {name:30}{inspect.getdoc(function).splitlines()[0]}" for name, function in known.items())
     parser = argparse.ArgumentParser(
         prog="coopscope",
         epilog="commands:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("command", choices=commands(), metavar="command")
+    parser.add_argument("command", choices=known, metavar="command")
     parser.add_argument("data_dir", help="folder of input tables")
     parser.add_argument("--out", help="folder for a job's outputs, or for a query's result as Parquet")
     parser.add_argument("--settings", type=Path, help="TOML file with settings")
@@ -65,11 +66,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command and print the beginning of its result."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run a command of some modules and print the beginning of its result."""
+    parser = _parser(known := commands(modules))
     arguments = parser.parse_args(argv)
-    command = commands()[arguments.command]
+    command = known[arguments.command]
     signature = inspect.signature(command)
     options = dict(arguments.set)
     if arguments.settings:
