@@ -24,6 +24,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, with the columns that it has."""
     return spark.read.parquet(Folder(spark, data_dir).path(f"{name}.parquet"))
 
 
