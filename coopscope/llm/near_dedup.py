@@ -10,6 +10,7 @@ connected, and emits a spanning forest. A large group of copies therefore costs
 
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,11 @@ from coopscope.llm.words import as_lists, bounds_of, ranges, text_chunks
 
 # A text weighs at least this share of a block, which bounds the pairs in a task as well as its shingles.
 _BLOCK_TEXTS = 1024
+# Up to so many blocks, comparing them all costs less than counting their shingles first.
+_FEW_BLOCKS = 16
+# A neighbourhood's members are remote ones of its main component (0), its others (1), and outside of it those
+# that are not remote (2) or are (3). For each kind, the range of kinds with which it can have a new link.
+_PARTNER_KINDS = ((2, 3), (2, 4), (0, 4), (1, 3))
 _LINK = "node long, root long"
 _SKETCH = "doc_id long, text_hash long, n_shingles long, set_hash binary, signature array<long>, bands array<long>"
 
@@ -122,29 +128,58 @@ def _link(members: DataFrame, known: DataFrame, method: MinHash, scratch: Scratc
         return roots
 
     labelled = lookup(members, large, "pivot").join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
-    open_tiles = _open_tiles(labelled.withColumn("root", F.coalesce("root", "doc_id")).drop("uses", "blocks"), scratch)
-    return connected_components(compare(open_tiles).union(roots), scratch)
+    labelled = labelled.withColumns({"root": F.coalesce("root", "doc_id"), "remote": F.lit(False)})
+    if not sizes.where(F.col("blocks") > _FEW_BLOCKS).isEmpty():
+        labelled = _mark_remote(labelled, method, scratch)
+    return connected_components(compare(_open_tiles(labelled.drop("uses", "blocks"), scratch)).union(roots), scratch)
 
 
-def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks that may still hold a link: all but those within a neighbourhood's main component.
+def _mark_remote(members: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
+    """Rule out pairs in crowded neighbourhoods by the shingles that only one member has.
 
-    The main component takes the first blocks. `side` is -1 or 1 in a pair, and 0 in a block paired with itself.
+    Such private shingles are in a pair's union and never in its intersection. A text with more of them than a
+    link allows has no link here, and goes. One with more than half as many is `remote`, and has no link with
+    another remote one. Pages that merely share a template are then not compared at all.
     """
-    parts = members.groupBy("pivot", "root").agg(F.count("*").alias("uses"), F.sum("weight").alias("weight"))
-    layouts = parts.groupBy("pivot").agg(
-        F.sum("uses").alias("uses"),
-        F.max_by("root", "weight").alias("main_root"),
-        F.ceil(F.max("weight")).alias("main"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("others"),
-    )
-    main, others, block, partner = map(F.col, ("main", "others", "block", "partner"))
-    in_main = F.col("root") == F.col("main_root")
+    key, crowded = ["doc_id", "text_hash"], F.col("blocks") > _FEW_BLOCKS
+    texts = members.where(crowded).select(*key, "text").dropDuplicates(key)
+    shingles = texts.mapInArrow(partial(_shingle_owners, method), "doc_id long, text_hash long, shingle long, n long")
+    owners = shingles.groupBy("shingle").agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in key))
+    counts = scratch.store(owners.where("n = 1").groupBy(*key).agg(F.count("*").alias("private")))
+
+    private = F.coalesce(F.when(crowded, F.col("private")), F.lit(0))
+    allowed = F.ceil((F.col("n_shingles") - private) * (1 / method.threshold - 1))
+    counted = members.join(broadcast_if_small(counts), key, "left")
+    return counted.where(private <= allowed).withColumn("remote", 2 * private > allowed)
+
+
+def _shingle_owners(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each chunk, with how many of its texts have them and the first of these."""
+    for chunk in text_chunks(batches):
+        sets = method.shingle_sets(chunk["text"])
+        shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owners = chunk.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets)))[firsts])
+        yield owners.append_column("shingle", pa.array(shingles.view(np.int64))).append_column("n", pa.array(counts))
+
+
+def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of blocks that may still hold a link. `side` is -1 or 1 in a pair, and 0 in a block with itself."""
+    parts = members.groupBy("pivot", "root").agg(F.count("*").alias("uses"))
+    mains = parts.groupBy("pivot").agg(F.sum("uses").alias("uses"), F.max_by("root", "uses").alias("main"))
+    kind = F.expr("if(root = main, if(remote, 0, 1), if(remote, 3, 2))")
+    sorted_out = lookup(members, scratch.store(mains), "pivot").withColumn("kind", kind).drop("uses")
+
+    sizes = [F.ceil(F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0))) for kind in range(4)]
+    starts = F.array(*accumulate(sizes, initial=F.lit(0))).alias("starts")
+    layouts = scratch.store(sorted_out.groupBy("pivot").agg(F.count("*").alias("uses"), starts))
+
+    starts, kind, block, partner = map(F.col, ("starts", "kind", "block", "partner"))
+    first, stop = (starts[F.lit(list(ends))[kind]] for ends in zip(*_PARTNER_KINDS, strict=True))
     return (
-        lookup(members, scratch.store(layouts.where(others > 0)), "pivot")
-        .withColumn("block", F.when(in_main, _block(main)).otherwise(main + _block(others)))
-        .withColumn("partner", F.explode(F.sequence(F.when(in_main, main).otherwise(0), main + others - 1)))
-        .withColumn("tile", F.greatest(block, partner) * (main + others) + F.least(block, partner))
+        lookup(sorted_out, layouts, "pivot")
+        .withColumn("block", starts[kind] + _block(starts[kind + 1] - starts[kind]))
+        .withColumn("partner", F.explode(F.when(first < stop, F.sequence(first, stop - 1))))
+        .withColumn("tile", F.greatest(block, partner) * starts[4] + F.least(block, partner))
         .withColumn("side", F.signum(block - partner).cast("int"))
     )
 
@@ -177,8 +212,11 @@ def _compare(method: MinHash, tile: pa.Table) -> pa.Table:
     for row in range(1, len(tile)):
         candidates = np.flatnonzero((roots[:row] != roots[row]) & (sides[:row] == -sides[row]))
         candidates = candidates[(bands[candidates] == bands[row]).any(axis=1)]
-        candidates = candidates[method.estimate(signatures[row], signatures[candidates]) >= least_estimate]
-        if len(candidates):
-            joined = np.append(roots[confirmed(row, candidates)], roots[row])
-            roots[np.isin(roots, joined)] = joined.min()
+        estimates = method.estimate(signatures[row], signatures[candidates])
+        candidates = candidates[np.argsort(-estimates)[: np.count_nonzero(estimates >= least_estimate)]]
+        # The likeliest candidate usually joins the row to a group, whose other members then need no test.
+        for batch in (candidates[:1], candidates[1:]):
+            if len(batch := batch[roots[batch] != roots[row]]):
+                joined = np.append(roots[confirmed(row, batch)], roots[row])
+                roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"node": before[roots != before], "root": roots[roots != before]})

@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
+from coopscope.llm import near_dedup
 from coopscope.llm.minhash import MinHash
 from coopscope.llm.near_dedup import drop_near_copies, group_near_copies
 from coopscope.llm.queries import near_copy_groups
@@ -46,7 +48,7 @@ def test_groups_equal_brute_force(spark, request, plan):
     options = {}
     if plan == "large":
         request.getfixturevalue("as_if_large")
-        options = {"block_shingles": 1_500}
+        options = {"block_shingles": 500}
     chain = prose(3, 400).split()
     distant = [edited(prose(1, 150), n, 4) for n in range(100, 125)]
     texts = [
@@ -63,6 +65,22 @@ def test_groups_equal_brute_force(spark, request, plan):
     assert sorted(found.drop("text_hash").collect()) == brute_force(texts, 85)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    template, tile_rows = prose(0, 200), []
+    texts = [f"{template} {prose(n, 22)}" for n in range(1, 201)]
+    texts += [f"{texts[150]} more"]
+
+    def counted(*arguments) -> DataFrame:
+        tile_rows.append((tiles := open_tiles(*arguments)).count())
+        return tiles
+
+    open_tiles = near_dedup._open_tiles
+    monkeypatch.setattr(near_dedup, "_open_tiles", counted)
+    found = group_near_copies(documents(spark, enumerate(texts)), MinHash(threshold=0.85), block_shingles=1_000)
+    assert sorted(found.drop("text_hash").collect()) == brute_force(texts, 85)
+    assert tile_rows[0] < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     kept = [(1, text, "a"), (3, prose(2, 200), "c"), (4, None, "d"), (5, None, "e"), (None, text, "f")]
