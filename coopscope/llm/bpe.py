@@ -20,7 +20,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,12 @@ from coopscope.llm.columns import readable, with_fields
 from coopscope.llm.words import as_lists, bounds_of, chunk_slices
 
 # How byte-level tokenizers split text into pieces; no token spans two.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
+_PIECE = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
+_CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
+_BASIC_PLANE_END = 0xFFFF
 # The bytes that a vocabulary file writes as themselves. The others are written from U+0100 on, in order.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # What a task's memory of pieces, or of pairs, may hold. An entry counts 16, and its bytes if it has any.
@@ -46,8 +50,8 @@ class Vocabulary(NamedTuple):
     merges: list[tuple[int, int, int]]
     # Strings that are one token wherever they occur.
     specials: dict[str, int]
-    # The letters and digits that are newer than the library's Unicode tables, as ranges of a character class.
-    too_new: str
+    # The first and last code points of the runs of letters, numbers and spaces.
+    classes: dict[str, list[tuple[int, int]]]
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
@@ -67,16 +71,26 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     content |= {ids[text]: text.translate(to_bytes).encode("latin-1") for text in ids.keys() - specials}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    return Vocabulary([content.get(number, b"") for number in range(max(content) + 1)], merges, specials, _too_new())
+    classes = {name: _code_point_runs(pattern) for name, pattern in _CLASSES.items()}
+    return Vocabulary([content.get(number, b"") for number in range(max(content) + 1)], merges, specials, classes)
 
 
 @cache
-def _too_new() -> str:
-    known_here = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
-    unknown_there = tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here)
-    codes = np.array(list(map(ord, unknown_there)))
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+def _code_point_runs(character_class: str) -> list[tuple[int, int]]:
+    """A character class as the library has it. Python's own Unicode tables may be of another version."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    members = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{character_class}]+"), "").normalize_str(everything)
+    codes = np.frombuffer(members.encode("utf-32-le"), np.uint32)
+    return [(int(run[0]), int(run[-1])) for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)]
+
+
+def _splitter(vocabulary: Vocabulary, highest: int) -> re.Pattern:
+    """The pattern of pieces for texts with no code point above `highest`."""
+    classes = {
+        name: "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in runs if first <= highest)
+        for name, runs in vocabulary.classes.items()
+    }
+    return re.compile(_PIECE.format(**classes))
 
 
 class _Memory(dict):
@@ -154,12 +168,9 @@ class _Encoder:
         self._specials = {text: struct.pack("<I", number) for text, number in vocabulary.specials.items()}
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
-        self._usual = regex.compile(_PIECE.format(letter=r"\p{L}", number=r"\p{N}"))
-        # The pattern that leaves out the newest characters is slower, and is used for texts that have one.
-        new = vocabulary.too_new or chr(sys.maxunicode)
-        self._has_new = re.compile(f"[{new[0]}-{chr(sys.maxunicode)}](?<=[{new}])").search
-        careful = _PIECE.format(letter=rf"[\p{{L}}--[{new}]]", number=rf"[\p{{N}}--[{new}]]")
-        self._careful = regex.compile(careful, regex.V1)
+        # Characters beyond the basic plane slow a pattern down, so most texts get one without them.
+        self._basic, self._full = (_splitter(vocabulary, highest) for highest in (_BASIC_PLANE_END, sys.maxunicode))
+        self._beyond_basic = re.compile(f"[^\0-{chr(_BASIC_PLANE_END)}]")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
@@ -169,7 +180,7 @@ class _Encoder:
         return b"".join(self._specials[part] if place % 2 else self._ordinary(part) for place, part in enumerate(parts))
 
     def _ordinary(self, text: str) -> bytes:
-        splitter = self._careful if not text.isascii() and self._has_new(text) else self._usual
+        splitter = self._basic if text.isascii() or not self._beyond_basic.search(text) else self._full
         return b"".join(map(self._pieces.__getitem__, splitter.findall(text)))
 
 
