@@ -45,7 +45,8 @@ def score_documents(docs: DataFrame, train: Column, *, order: int = 2, task_toke
     )
     with Scratch(docs.sparkSession) as scratch:
         hashed = scratch.store(texts.mapInArrow(partial(_pack_lower_case, task_tokens), tables.BLOCK))
-        sizes = hashed.selectExpr("sum(aggregate(lengths, 0L, (sum, length) -> sum + length))", "sum(size(words))")
+        # Hashes do not compress, so their bytes tell how many there are.
+        sizes = hashed.selectExpr("sum(aggregate(lengths, 0L, (sum, n) -> sum + n))", "sum(length(words)) DIV 8")
         all_tokens, block_words = (size or 0 for size in sizes.first())
         busy_from = max(_HOT_SHARE * task_tokens, all_tokens / _MAX_HOT_CONTEXTS)
 
@@ -92,7 +93,8 @@ def _per_block(
 
     if not answers:
         return blocks.mapInArrow(alone, schema)
-    return blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block")).applyInArrow(answered, schema)
+    all_answers = reduce(DataFrame.union, answers).groupBy("block")
+    return blocks.groupBy("block").cogroup(all_answers).applyInArrow(answered, schema)
 
 
 def _learn_words(hashed: DataFrame, unigrams: DataFrame, layout: Layout) -> DataFrame:
@@ -104,8 +106,8 @@ def _learn_words(hashed: DataFrame, unigrams: DataFrame, layout: Layout) -> Data
 
 
 def _answers(model: DataFrame, *also: str) -> DataFrame:
-    schema = ", ".join(["block long, shard int, weights array<double>", *(f"{name} array<long>" for name in also)])
-    needed = model.select("shard", "discounted", "backoff", "blocks", "asked", "places", *also)
+    schema = ", ".join(["block long, shard int, weights binary", *(f"{name} binary" for name in also)])
+    needed = model.select("shard", "discounted", "backoff", "blocks", "asked", "steps", *also)
     return needed.mapInArrow(partial(tables.answer_blocks, also), schema)
 
 

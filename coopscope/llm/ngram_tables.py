@@ -2,41 +2,64 @@
 
 A block holds the tokens of some thousand documents. It sends each of its distinct n-grams once, to the shard
 of that n-gram's context. A shard adds up the counts, turns them into weights, and sends every block the weights
-of its n-grams in the order in which they came. Rows carry arrays, as one row per n-gram would take several
-times the disk.
+of its n-grams in the order in which they came. Rows carry compressed arrays, as one row per n-gram would take
+several times the disk.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from coopscope.llm.words import GOLDEN, Words, as_lists, bounds_of, mix, ranges, text_chunks
 
-BLOCK = "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary, words array<long>"
-KNOWN_BLOCK = f"{BLOCK}, counts array<long>, weights array<double>"
-_GRAMS = "contexts array<long>, words array<long>, counts array<long>"
-_ASKERS = "blocks array<long>, asked array<int>, places array<int>"
-PACKET = f"shard int, block long, {_GRAMS}, uses array<int>, lower array<double>"
-COUNTS = f"shard int, {_GRAMS}, lower array<double>, {_ASKERS}, busy array<int>, tally array<long>, tokens long"
-MODEL = f"shard int, {_GRAMS}, discounted array<double>, backoff array<double>, {_ASKERS}, busy array<long>"
+BLOCK = "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary, words binary"
+KNOWN_BLOCK = f"{BLOCK}, counts binary, weights binary"
+_GRAMS = "contexts binary, words binary, counts binary"
+_ASKERS = "blocks array<long>, asked array<int>, steps binary"
+PACKET = f"shard int, block long, asked int, {_GRAMS}, uses binary, lower binary"
+COUNTS = f"shard int, {_GRAMS}, lower binary, {_ASKERS}, busy array<int>, tally array<long>, tokens long"
+MODEL = f"shard int, {_GRAMS}, discounted binary, backoff binary, {_ASKERS}, busy array<long>"
 CONTEXT_SUMS = "context long, seen double, spared double, covered double"
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 # Good-Turing discounts the counts up to this one.
 MAX_DISCOUNTED = 5
 
+# What the binary columns hold. The shuffle's own compression would leave them twice as large.
+_PACKED = {
+    **dict.fromkeys(("contexts", "words", "counts"), "<i8"),
+    **dict.fromkeys(("lower", "discounted", "backoff", "weights"), "<f8"),
+    **dict.fromkeys(("uses", "steps"), "<i4"),
+    "tokens": "u1",
+}
+
 
 def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows[name]))
+    """The arrays of a column, one after the other."""
+    if name not in _PACKED:
+        return np.asarray(pc.list_flatten(rows[name]))
+    contents = map(zstandard.ZstdDecompressor().decompress, rows[name].to_pylist())
+    return np.frombuffer(b"".join(contents), _PACKED[name])
+
+
+def _columns(arrays: Mapping[str, np.ndarray | pa.Array], bounds: np.ndarray | None = None) -> dict[str, pa.Array]:
+    """Arrays as columns of one row, or cut into rows at the bounds."""
 
+    def column(name: str, values: np.ndarray | pa.Array) -> pa.Array:
+        cuts = np.array([0, len(values)]) if bounds is None else bounds
+        if name not in _PACKED:
+            return as_lists(values, cuts)
+        compress, content = zstandard.ZstdCompressor().compress, np.ascontiguousarray(values, _PACKED[name])
+        return pa.array([compress(content[start:stop]) for start, stop in pairwise(cuts.tolist())], pa.binary())
 
-def _one(values: np.ndarray | pa.Array) -> pa.Array:
-    return as_lists(values, np.array([0, len(values)]))
+    return {name: column(name, values) for name, values in arrays.items()}
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,17 +106,10 @@ def pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         rows = pa.concat_batches(documents)
         tokens, words = pd.factorize(np.concatenate(hashes).view(np.int64))
         # The high bytes of the indices are mostly zero, and compress best side by side.
-        planes = np.ascontiguousarray(tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-        columns = {
-            "block": rows["row_no"][:1],
-            "doc_ids": _one(rows["doc_id"]),
-            "trains": _one(rows["train"]),
-            "lengths": _one(np.concatenate(lengths)),
-            "tokens": [pa.compress(planes.ravel(), "zstd", asbytes=True)],
-            "words": _one(words),
-        }
+        planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
+        arrays = {"doc_ids": rows["doc_id"], "trains": rows["train"], "lengths": np.concatenate(lengths)}
         del documents[:], hashes[:], lengths[:]
-        return pa.record_batch(columns)
+        return pa.record_batch({"block": rows["row_no"][:1]} | _columns(arrays | {"tokens": planes, "words": words}))
 
     for chunk in text_chunks(batches, block_tokens):
         words = Words.of(chunk["text"])
@@ -123,8 +139,7 @@ class Block:
 
     @cached_property
     def tokens(self) -> np.ndarray:
-        planes = pa.decompress(self.row["tokens"][0].as_buffer(), 4 * int(self.lengths.sum()), "zstd")
-        return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        return _flat(self.row, "tokens").reshape(4, -1).T.ravel().view("<u4")
 
     def grams(self, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Shards, contexts and words of the distinct n-grams in the order of sending, and each token's n-gram."""
@@ -158,19 +173,13 @@ class Block:
         """The n-grams of the highest order, with their counts in training texts and in all, one row per shard."""
         layout = self.layouts[-1]
         shards, contexts, words, places = self.grams(layout)
-        lower = np.empty(len(words))
-        lower[places] = self.probabilities(layout.order - 1)
         trained = np.repeat(_flat(self.row, "trains"), self.lengths)
-        arrays = {
-            "contexts": contexts,
-            "words": words,
-            "counts": np.bincount(places[trained], minlength=len(words)),
-            "uses": np.bincount(places).astype(np.int32),
-            "lower": lower,
-        }
+        counts, lower = np.bincount(places[trained], minlength=len(words)), np.zeros(len(words))
+        lower[places[trained]] = self.probabilities(layout.order - 1)[trained]
+        arrays = {"contexts": contexts, "words": words, "counts": counts, "uses": np.bincount(places), "lower": lower}
         bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
         keys = {"shard": shards[bounds[:-1]], "block": pa.repeat(self.row["block"][0], len(bounds) - 1)}
-        return pa.table(keys | {name: as_lists(values, bounds) for name, values in arrays.items()})
+        return pa.table(keys | {"asked": np.diff(bounds).astype(np.int32)} | _columns(arrays, bounds))
 
     def scores(self, base_total: int) -> pa.Table:
         counts, starts = _flat(self.row, "counts")[self.tokens], bounds_of(self.lengths)[:-1]
@@ -194,7 +203,7 @@ def learn_words(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
     for name in ("words", "counts", "weights"):
         values = np.empty_like(sent := _flat(ordered, name))
         values[sending] = sent
-        known = known.append_column(name, _one(values))
+        known = known.append_column(name, _columns({name: values})[name])
     return known
 
 
@@ -203,21 +212,23 @@ def count_shard(layout: Layout, packets: pa.Table) -> pa.Table:
     contexts, words = _flat(packets, "contexts"), _flat(packets, "words")
     examples, places = _distinct_pairs(contexts, words)
     counts = np.bincount(places, _flat(packets, "counts")).astype(np.int64)
+    lower = np.zeros(len(examples))
+    np.maximum.at(lower, places, _flat(packets, "lower"))
     # A word's place in the unigram table is its number from here on, and takes fewer bytes than its hash.
     numbers = np.arange(len(examples)) * layout.shards + packets["shard"][0].as_py() + 1
     arrays = {
         "contexts": contexts[examples],
         "words": numbers if layout.order == 1 else words[examples],
         "counts": counts,
-        "lower": _flat(packets, "lower")[examples] * (counts > 0),
+        "lower": lower,
         "blocks": packets["block"].to_numpy(),
-        "asked": pc.list_value_length(packets["words"]).to_numpy(),
-        "places": places.astype(np.int32),
+        "asked": packets["asked"].to_numpy(),
+        # A packet's n-grams are in order, so the steps from one's place to the next are small.
+        "steps": np.diff(places, prepend=0),
         "busy": np.flatnonzero(np.bincount(places, _flat(packets, "uses")) > layout.busy_from).astype(np.int32),
         "tally": np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3),
     }
-    columns = {name: _one(values) for name, values in arrays.items()}
-    return pa.table({"shard": packets["shard"][:1], **columns, "tokens": [counts.sum()]})
+    return pa.table({"shard": packets["shard"][:1], **_columns(arrays), "tokens": [counts.sum()]})
 
 
 def good_turing_discounts(tally: Sequence[int]) -> np.ndarray:
@@ -247,7 +258,9 @@ def _context_sums(shard: pa.RecordBatch, discounts: np.ndarray) -> tuple[pd.Data
     return pd.DataFrame({name: np.bincount(rows, values) for name, values in terms.items()}, contexts), rows, discounted
 
 
-def hot_context_sums(layout: Layout, discounts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def hot_context_sums(
+    layout: Layout, discounts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each shard's part of the sums of the hot contexts."""
     for shard in each_row(batches):
         sums = _context_sums(shard, discounts)[0]
@@ -255,7 +268,9 @@ def hot_context_sums(layout: Layout, discounts: np.ndarray, batches: Iterator[pa
         yield pa.RecordBatch.from_pandas(hot, preserve_index=False)
 
 
-def weigh_shards(discounts: np.ndarray, hot_sums: pd.DataFrame, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def weigh_shards(
+    discounts: np.ndarray, hot_sums: pd.DataFrame, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Counts as discounted probabilities, and the backoff weights with which each context's add up to 1."""
     for shard in each_row(batches):
         sums, rows, discounted = _context_sums(shard, discounts)
@@ -267,17 +282,18 @@ def weigh_shards(discounts: np.ndarray, hot_sums: pd.DataFrame, batches: Iterato
         busy = _flat(shard, "busy")
         yield pa.record_batch(
             {name: shard[name] for name in ("shard", "contexts", "words", "counts")}
-            | {"discounted": _one(discounted / (seen + extra)[rows]), "backoff": _one(backoff[rows])}
-            | {name: shard[name] for name in ("blocks", "asked", "places")}
-            | {"busy": _one(_extend(_flat(shard, "contexts")[busy], _flat(shard, "words")[busy]))}
+            | _columns({"discounted": discounted / (seen + extra)[rows], "backoff": backoff[rows]})
+            | {name: shard[name] for name in ("blocks", "asked", "steps")}
+            | _columns({"busy": _extend(_flat(shard, "contexts")[busy], _flat(shard, "words")[busy])})
         )
 
 
 def answer_blocks(also: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, a weight per n-gram: its discounted probability, or if unseen its context's backoff, negated."""
     for shard in each_row(batches):
-        places, bounds, discounted = _flat(shard, "places"), bounds_of(_flat(shard, "asked")), _flat(shard, "discounted")
+        places, bounds = np.cumsum(_flat(shard, "steps")), bounds_of(_flat(shard, "asked"))
+        discounted = _flat(shard, "discounted")
         arrays = {"weights": np.where(discounted > 0, discounted, -_flat(shard, "backoff"))}
         arrays |= {name: _flat(shard, name) for name in also}
         keys = {"block": _flat(shard, "blocks"), "shard": pa.repeat(shard["shard"][0], len(bounds) - 1)}
-        yield pa.record_batch(keys | {name: as_lists(values[places], bounds) for name, values in arrays.items()})
+        yield pa.record_batch(keys | _columns({name: values[places] for name, values in arrays.items()}, bounds))
