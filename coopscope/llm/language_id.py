@@ -10,11 +10,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coopscope.frames import local_table
 from coopscope.llm.columns import readable, with_fields
 from coopscope.llm.kneser_ney import Level, cross_entropies, fit_levels
-from coopscope.llm.tables import Scratch, broadcast_if_small
+from coopscope.llm.tables import Scratch
 from coopscope.llm.words import chunk_slices, text_chunks
-from coopscope.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -22,6 +22,8 @@ _LETTER = r"\p{L}"
 _LEVEL_TYPES = (np.uint64, np.float64, np.uint64, np.float64)
 # One sampled text in so many calibrates the rejection instead of training a model.
 _CALIBRATION_FOLD = 5
+# Twice the wanted texts and so many more are drawn, so that chance never leaves too few.
+_SPARE_TEXTS = 50
 # A short text may exceed its language's limit by so many standard errors.
 _STANDARD_ERRORS = 3
 
@@ -95,9 +97,7 @@ def fit_identifier(
         raise ValueError(f"order must be at least 1, not {order}")
     spark = labelled.sparkSession
     with Scratch(spark) as scratch:
-        sample = scratch.store(_sample(labelled, max_texts, max_chars, scratch))
-        if (found := sample.select("lang").distinct().count()) > max_languages:
-            raise ValueError(f"there are {found} languages, and max_languages is {max_languages}")
+        sample = scratch.store(_sample(labelled, max_texts, max_chars, max_languages))
         arrays = ", ".join(f"{name} array<binary>" for name in Level._fields)
         training = sample.where("NOT held_out").groupBy("lang")
         fits = training.applyInArrow(lambda texts: _fit_language(order, texts), f"lang string, {arrays}")
@@ -120,20 +120,24 @@ def fit_identifier(
     return LanguageIdentifier(languages, models, limits, allowances)
 
 
-def _sample(labelled: DataFrame, max_texts: int, max_chars: int, scratch: Scratch) -> DataFrame:
-    """(lang, text, held_out). The choice is made on hashes and lengths, so that no text is sorted."""
+def _sample(labelled: DataFrame, max_texts: int, max_chars: int, max_languages: int) -> DataFrame:
+    """(lang, text, held_out). A first scan sizes each language, so that the second passes on little more than that."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = texts.select("lang", "draw", F.length("text").alias("chars")).distinct()
-    earlier = F.sum("chars").over(Window.partitionBy("lang").orderBy("draw")) - F.col("chars")
-    chosen = scratch.store(
-        top_per_group(draws, ["lang"], ["draw"], max_texts)
-        .withColumn("earlier", earlier)
-        .where(F.col("earlier") < max_chars)
-        .select("lang", "draw", (F.col("list_rank") % _CALIBRATION_FOLD == 0).alias("held_out"))
+    texts = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")).orderBy("lang")
+    if len(found := sizes.take(max_languages + 1)) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
+
+    in_hash_order = Window.partitionBy("lang").orderBy("draw")
+    return (
+        texts.join(F.broadcast(local_table(labelled.sparkSession, found, sizes.schema)), "lang")
+        .where(F.col("draw") / 2.0**63 * F.col("size") <= 2 * max_texts + _SPARE_TEXTS)
+        .distinct()
+        .withColumn("rank", F.row_number().over(in_hash_order))
+        .withColumn("earlier_chars", F.sum(F.length("text")).over(in_hash_order) - F.length("text"))
+        .where((F.col("rank") <= max_texts) & (F.col("earlier_chars") < max_chars))
+        .select("lang", readable("text").alias("text"), (F.col("rank") % _CALIBRATION_FOLD == 0).alias("held_out"))
     )
-    sampled = texts.join(broadcast_if_small(chosen), ["lang", "draw"])
-    return sampled.select("lang", readable("text").alias("text"), "held_out").distinct()
 
 
 def _fit_language(order: int, texts: pa.Table) -> pa.Table:
