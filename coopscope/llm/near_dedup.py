@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.functions.sql import named
 from coopscope.llm.columns import ROW_KEY, fresh_name, row_key, with_finding
 from coopscope.llm.components import connected_components
 from coopscope.llm.minhash import MinHash
@@ -117,8 +118,8 @@ def _link(members: DataFrame, known: DataFrame, method: MinHash, scratch: Scratc
         columns = tiles.select("pivot", "tile", "doc_id", "root", "side", "signature", "bands", "text")
         return columns.groupBy("pivot", "tile").applyInArrow(lambda tile: _compare(method, tile), _LINK)
 
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("uses"), F.ceil(F.sum("weight")).alias("blocks"))
-    sizes = scratch.store(sizes)
+    measures = named(uses="count(*)", blocks="ceil(sum(weight))", smallest="min(n_shingles)")
+    sizes = scratch.store(members.groupBy("pivot").agg(*measures))
     # First each block is compared within itself and with the pivot, which connects most of a group of copies.
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block(F.col("blocks")))
     blocks = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(own_block)
@@ -137,9 +138,10 @@ def _link(members: DataFrame, known: DataFrame, method: MinHash, scratch: Scratc
 def _mark_remote(members: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     """Rule out pairs in crowded neighbourhoods by the shingles that only one member has.
 
-    Such private shingles are in a pair's union and never in its intersection. A text with more of them than a
-    link allows has no link here, and goes. One with more than half as many is `remote`, and has no link with
-    another remote one. Pages that merely share a template are then not compared at all.
+    Such private shingles are in a pair's union and never in its intersection, and so are those by which any
+    partner exceeds the text's other shingles. A text with more of both than a link allows has no link here, and
+    goes. One whose private shingles take over half of the allowance is `remote`, and has no link with another
+    remote one. Pages that merely share a template are then not compared at all.
     """
     key, crowded = ["doc_id", "text_hash"], F.col("blocks") > _FEW_BLOCKS
     texts = members.where(crowded).select(*key, "text").dropDuplicates(key)
@@ -148,9 +150,10 @@ def _mark_remote(members: DataFrame, method: MinHash, scratch: Scratch) -> DataF
     counts = scratch.store(owners.where("n = 1").groupBy(*key).agg(F.count("*").alias("private")))
 
     private = F.coalesce(F.when(crowded, F.col("private")), F.lit(0))
-    allowed = F.ceil((F.col("n_shingles") - private) * (1 / method.threshold - 1))
+    common = F.col("n_shingles") - private
+    allowed, lacking = F.ceil(common * (1 / method.threshold - 1)), F.greatest(F.col("smallest") - common, F.lit(0))
     counted = members.join(broadcast_if_small(counts), key, "left")
-    return counted.where(private <= allowed).withColumn("remote", 2 * private > allowed)
+    return counted.where(private + lacking <= allowed).withColumn("remote", 2 * private > allowed)
 
 
 def _shingle_owners(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +187,31 @@ def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+class _FullSets:
+    """The shingle sets of a tile's texts."""
+
+    def __init__(self, method: MinHash, texts: pa.Array) -> None:
+        sets = method.shingle_sets(texts)
+        self._method, self._sizes = method, np.array(list(map(len, sets)))
+        self._starts = bounds_of(self._sizes)[:-1]
+        self._codes, distinct = pd.factorize(np.concatenate(sets))
+        self._marked = np.zeros(len(distinct), bool)
+        self._common = np.add.reduceat(np.bincount(self._codes)[self._codes] > 1, self._starts, dtype=np.int64)
+
+    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other rows that reach the threshold with a row."""
+        # A pair shares no more than either has in common with the whole tile.
+        others = self._reaching(row, others, np.minimum(self._common[others], self._common[row]))
+        own, sizes = self._codes[self._starts[row] :][: self._sizes[row]], self._sizes[others]
+        self._marked[own] = True
+        hits = self._marked[self._codes[ranges(self._starts[others], sizes)]]
+        self._marked[own] = False
+        return self._reaching(row, others, np.add.reduceat(hits, bounds_of(sizes)[:-1], dtype=np.int64))
+
+    def _reaching(self, row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return others[self._method.is_similar(shared, self._sizes[row] + self._sizes[others] - shared)]
+
+
 def _compare(method: MinHash, tile: pa.Table) -> pa.Table:
     """Links that join the components of a tile's rows as far as its similar pairs do."""
     bands, signatures = (
@@ -191,24 +219,7 @@ def _compare(method: MinHash, tile: pa.Table) -> pa.Table:
         for name in ("bands", "signature")
     )
     before, sides, least_estimate = tile["root"].to_numpy(), tile["side"].to_numpy(), method.least_estimate
-    roots = before.copy()
-
-    @cache
-    def full_sets() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        sets = method.shingle_sets(tile["text"].combine_chunks())
-        codes, distinct = pd.factorize(np.concatenate(sets))
-        sizes = np.array(list(map(len, sets)))
-        return codes, bounds_of(sizes), sizes, np.zeros(len(distinct), bool)
-
-    def confirmed(row: int, candidates: np.ndarray) -> np.ndarray:
-        codes, bounds, sizes, in_row = full_sets()
-        own = codes[bounds[row] : bounds[row + 1]]
-        in_row[own] = True
-        hits = in_row[codes[ranges(bounds[candidates], sizes[candidates])]]
-        in_row[own] = False
-        shared = np.add.reduceat(hits, bounds_of(sizes[candidates])[:-1], dtype=np.int64)
-        return candidates[method.is_similar(shared, sizes[row] + sizes[candidates] - shared)]
-
+    roots, full_sets = before.copy(), cache(lambda: _FullSets(method, tile["text"].combine_chunks()))
     for row in range(1, len(tile)):
         candidates = np.flatnonzero((roots[:row] != roots[row]) & (sides[:row] == -sides[row]))
         candidates = candidates[(bands[candidates] == bands[row]).any(axis=1)]
@@ -217,6 +228,6 @@ def _compare(method: MinHash, tile: pa.Table) -> pa.Table:
         # The likeliest candidate usually joins the row to a group, whose other members then need no test.
         for batch in (candidates[:1], candidates[1:]):
             if len(batch := batch[roots[batch] != roots[row]]):
-                joined = np.append(roots[confirmed(row, batch)], roots[row])
+                joined = np.append(roots[full_sets().similar(row, batch)], roots[row])
                 roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"node": before[roots != before], "root": roots[roots != before]})
