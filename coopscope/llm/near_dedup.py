@@ -188,28 +188,51 @@ def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 class _FullSets:
-    """The shingle sets of a tile's texts."""
+    """The shingle sets of a tile's texts, each held as its deviations from what most of them have.
+
+    Two sets differ in exactly the deviations that only one of them has. Near copies have few, so comparing two
+    costs as much as their edits, not as their length.
+    """
 
     def __init__(self, method: MinHash, texts: pa.Array) -> None:
         sets = method.shingle_sets(texts)
         self._method, self._sizes = method, np.array(list(map(len, sets)))
-        self._starts = bounds_of(self._sizes)[:-1]
-        self._codes, distinct = pd.factorize(np.concatenate(sets))
-        self._marked = np.zeros(len(distinct), bool)
-        self._common = np.add.reduceat(np.bincount(self._codes)[self._codes] > 1, self._starts, dtype=np.int64)
+        rows, codes = _deviations(sets)
+        uses = np.bincount(codes)
+        self._distances = np.bincount(rows, minlength=len(sets))
+        # A deviation of a single text is never shared, so it is counted but not listed.
+        listed = uses[codes] > 1
+        self._codes, self._listed = codes[listed], np.bincount(rows[listed], minlength=len(sets))
+        self._starts, self._marked = bounds_of(self._listed)[:-1], np.zeros(len(uses), bool)
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of the other rows that reach the threshold with a row."""
-        # A pair shares no more than either has in common with the whole tile.
-        others = self._reaching(row, others, np.minimum(self._common[others], self._common[row]))
-        own, sizes = self._codes[self._starts[row] :][: self._sizes[row]], self._sizes[others]
+        others = self._reaching(row, others, np.minimum(self._listed[others], self._listed[row]))
+        own, counts = self._codes[self._starts[row] :][: self._listed[row]], self._listed[others]
         self._marked[own] = True
-        hits = self._marked[self._codes[ranges(self._starts[others], sizes)]]
+        hits = np.flatnonzero(self._marked[self._codes[ranges(self._starts[others], counts)]])
         self._marked[own] = False
-        return self._reaching(row, others, np.add.reduceat(hits, bounds_of(sizes)[:-1], dtype=np.int64))
-
-    def _reaching(self, row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        return others[self._method.is_similar(shared, self._sizes[row] + self._sizes[others] - shared)]
+        return self._reaching(row, others, np.diff(np.searchsorted(hits, bounds_of(counts))))
+
+    def _reaching(self, row: int, others: np.ndarray, shared_deviations: np.ndarray) -> np.ndarray:
+        apart = self._distances[row] + self._distances[others] - 2 * shared_deviations
+        union = (self._sizes[row] + self._sizes[others] + apart) // 2
+        return others[self._method.is_similar(union - apart, union)]
+
+
+def _deviations(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Set numbers, ascending, and shingle codes: what a set has and most lack, and what it lacks and most have."""
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    codes, _ = pd.factorize(np.concatenate(sets))
+    is_usual = 2 * np.bincount(codes) > len(sets)
+    usual, held = np.flatnonzero(is_usual), is_usual[codes]
+    # Over half of this matrix is held, so it has fewer than two cells for each of the sets' shingles.
+    lacks = np.ones((len(sets), len(usual)), bool)
+    lacks[rows[held], (np.cumsum(is_usual) - 1)[codes[held]]] = False
+    lacking, lacked = np.nonzero(lacks)
+    rows, codes = np.append(rows[~held], lacking), np.append(codes[~held], usual[lacked])
+    order = np.argsort(rows, kind="stable")
+    return rows[order], codes[order]
 
 
 def _compare(method: MinHash, tile: pa.Table) -> pa.Table:

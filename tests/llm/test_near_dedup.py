@@ -43,6 +43,18 @@ def test_estimates_are_unbiased_and_as_precise_as_theory_says(bits):
     assert 4 < (method.threshold - method.least_estimate) / np.std(errors) < 6
 
 
+@pytest.mark.parametrize("group_sizes", [(2,), (40,), (20, 20), (25, 10, 5), (1, 1, 1)])
+@pytest.mark.parametrize("most_edits", [0, 4])
+def test_confirming_by_deviations_equals_comparing_whole_sets(group_sizes, most_edits):
+    originals = [prose(group, 150) for group, size in enumerate(group_sizes) for _ in range(size)]
+    texts = [edited(text, place, place % (most_edits + 1)) for place, text in enumerate(originals)]
+    sets, full_sets = list(map(shingles, texts)), near_dedup._FullSets(MinHash(threshold=0.8), pa.array(texts))
+    for row, own in enumerate(sets):
+        others = np.delete(np.arange(len(texts)), row)
+        expected = [place for place in others if 5 * len(own & sets[place]) >= 4 * len(own | sets[place])]
+        assert full_sets.similar(row, others).tolist() == expected
+
+
 @pytest.mark.parametrize("plan", ["small", "large"])
 def test_groups_equal_brute_force(spark, request, plan):
     options = {}
