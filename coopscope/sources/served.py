@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from coopscope.schemas import TABLES
 from coopscope.sources.folder import Folder
 
+# Requests name one province. In this order its rows lie together, and Parquet statistics rule out the other files.
+_STORED_ORDER = {"served_regencies": ("province_id", "id")}
+
 
 def _versions(folder: Folder, name: str) -> list[int]:
     return sorted(int(entry) for entry in folder.entries(f"{name}.versions") if entry.isdecimal())
@@ -35,6 +38,11 @@ def served_or_empty(name: str, *folders: Folder) -> DataFrame:
     return next((holder for holder in holders if holder.has_table(name)), holders[0]).table_or_empty(name)
 
 
+def in_stored_order(name: str, rows: DataFrame) -> DataFrame:
+    """Rows sorted as requests to this table need them, if at all. A large province spans several id ranges."""
+    return rows.orderBy(*_STORED_ORDER[name]) if name in _STORED_ORDER else rows
+
+
 def write_served(folder: Folder, name: str, rows: DataFrame) -> DataFrame:
     """Make rows the next snapshot of a serving table, and return them as stored."""
     snapshot = _snapshot(folder, name, max(_versions(folder, name), default=0) + 1)

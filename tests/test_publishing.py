@@ -4,6 +4,7 @@ import json
 import sqlite3
 from contextlib import closing
 
+import pyarrow.parquet as pq
 import pytest
 
 from coopscope.plans.publish import export_sql_seed, publish_serving_tables
@@ -78,6 +79,19 @@ def test_missing_inputs_leave_tables_alone_and_absent_tables_are_created(spark,
     assert export_sql_seed(spark, data_dir).collect() == []
 
 
+def test_regencies_are_stored_in_ranges_of_province_and_id(spark, tmp_path, many_partitions):
+    keys = [(province, number) for province in range(1, 41) for number in range(400 if province == 7 else 10)]
+    regencies = [(row_no, *key, "A", *figures(1.0), 0) for row_no, key in enumerate(keys)]
+    data_dir = write_tables(tmp_path / "in", {"clustered_regencies": regencies})
+    report = publish_serving_tables(spark, data_dir, str(tmp_path))
+    assert_same_rows(report.where("table_name = 'regencies'"), [("regencies", 0, len(keys), 0, 0, len(keys))])
+
+    files = sorted((tmp_path / "served_regencies.versions").rglob("part-*"))
+    ids = [pq.read_table(file)["id"].to_pylist() for file in files]
+    assert [each for part in ids for each in part] == [province * 1000 + number for province, number in keys]
+    assert max(map(len, ids)) < 400
+
+
 def test_a_failed_write_leaves_the_previous_table_readable(spark, tmp_path):
     out = Folder(spark, str(tmp_path))
 
