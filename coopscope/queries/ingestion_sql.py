@@ -53,7 +53,9 @@ SELECT file_kind, province_id, regency_no, last(latitude ORDER BY file_no, place
 FROM entries WHERE province_id IS NOT NULL AND regency_no IS NOT NULL GROUP BY ALL"""
 
 CSV_EXPORT_ROUND_TRIP = f"""
-SELECT * REPLACE (nullif(regency_name, '') AS regency_name, {each(lambda name: f"nullif({name}, 'NaN')", FEATURES)})
+SELECT * REPLACE (
+    nullif(regency_name, '') AS regency_name, {each(lambda name: f"if(isnan({name}), NULL, {name})", FEATURES)}
+)
 FROM regency_stats"""
 
 PROVINCE_RECORDS_JSON = f"""

@@ -36,7 +36,8 @@ FROM ({PARSED_REGENCIES}) WHERE regency_no BETWEEN 0 AND 999
 GROUP BY id HAVING count(*) >= 2"""
 
 _KNOWN_PLACE = "coalesce(isfinite(latitude) AND isfinite(longitude) AND abs(latitude) + abs(longitude) > 0, false)"
-_IN_COUNTRY = "coalesce(latitude BETWEEN -11.5 AND 6.5 AND longitude BETWEEN 94.5 AND 141.5, false)"
+# A Parquet file's statistics leave NaN out, so from them a bare range test could be taken to hold for every row.
+_IN_COUNTRY = f"({_KNOWN_PLACE} AND latitude BETWEEN -11.5 AND 6.5 AND longitude BETWEEN 94.5 AND 141.5)"
 
 IMPLAUSIBLE_FIGURES = f"""
 WITH regions AS (
