@@ -1,6 +1,7 @@
 """The Spark session, its shared folder, and helpers for results that are used more than once."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each setting that is changed right now: its own value, then those that the open blocks ask for.
+_asked_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_asking = threading.Lock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
@@ -75,13 +80,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the actions within a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a session setting for the actions within a block.
+
+    Blocks of several threads may overlap and end in any order. The last one restores the session's own value.
+    """
+    with _asking:
+        values = _asked_values.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _asking:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _asked_values[spark, name]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])

@@ -14,7 +14,7 @@ from coopscope.operators.naming import newest_reply
 from coopscope.operators.ordering import number_rows
 from coopscope.operators.plausibility import fill_coordinates
 from coopscope.queries import clustering, evaluation, ingestion, loading, naming, profiling, quality, serving
-from coopscope.session import shared_dir
+from coopscope.session import setting, shared_dir
 from coopscope.sources.folder import Folder
 
 
@@ -110,3 +110,14 @@ def test_lost_blocks_are_rebuilt(spark):
         before = blocks.sum(lambda block: block.sum(axis=0))
         spark.catalog.clearCache()
         assert np.array_equal(blocks.sum(lambda block: block.sum(axis=0)), before)
+
+
+def test_overlapping_changes_of_a_setting_may_end_in_any_order(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    first, second = setting(spark, name, "3"), setting(spark, name, "5")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == before
