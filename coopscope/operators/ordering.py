@@ -60,16 +60,18 @@ def count_off(ordered: DataFrame, name: str, row_no: str = "row_no") -> DataFram
 
 
 def with_earlier_total(
-    rows: DataFrame, name: str, amount: str, *, part: str, order: str, group: Sequence[str] = ()
+    rows: DataFrame, name: str, amount: str, *, part: str, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over the earlier rows of the group, ordered by `part` and then `order`.
 
-    A prefix sum in two levels: one window sees a single part, and the other one row per part.
+    A prefix sum in two levels: one window sees a single part, and the other one row per part. Rows that tie in
+    `order` still follow one another. The group and the part must not be null.
     """
     earlier_parts = F.sum("_total").over(Window.partitionBy(*group).orderBy(part)) - F.col("_total")
     totals = rows.groupBy(*group, part).agg(F.sum(amount).alias("_total"))
     offsets = totals.select(*group, part, earlier_parts.alias("_offset"))
-    within = F.sum(amount).over(Window.partitionBy(*group, part).orderBy(order)) - F.col(amount)
+    so_far = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum(amount).over(so_far) - F.col(amount)
     return rows.join(offsets, [*group, part]).withColumn(name, F.col("_offset") + within).drop("_offset")
 
 
@@ -77,7 +79,7 @@ def close_gaps(rows: DataFrame, name: str) -> DataFrame:
     """Add `name`, counting from 1 without gaps, to all rows of any number of runs, such as those of a raw CSV."""
     tagged = rows.withColumn("run", F.expr(f"shiftright(row_no, {RUN_BITS})"))
     sizes = tagged.groupBy("run").count().withColumn("runs", F.expr(f"run DIV {_RUNS_PER_PART}"))
-    offsets = with_earlier_total(sizes, "run_offset", "count", part="runs", order="run").select("run", "run_offset")
+    offsets = with_earlier_total(sizes, "run_offset", "count", part="runs", order=["run"]).select("run", "run_offset")
     place = F.expr(f"run_offset + row_no % shiftleft(1L, {RUN_BITS}) + 1")
     return tagged.join(offsets, "run").withColumn(name, place).drop("run", "run_offset")
 
