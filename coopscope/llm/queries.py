@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from coopscope.llm import bpe
 from coopscope.llm.columns import words_of
+from coopscope.llm.exact_dedup import LOCATOR, ExactDeduplicator
 from coopscope.llm.katz import score_documents
 from coopscope.llm.language_id import fit_identifier
 from coopscope.llm.line_templates import drop_template_lines
 from coopscope.llm.minhash import MinHash
 from coopscope.llm.mixing import mix_sources
 from coopscope.llm.near_dedup import group_near_copies
+from coopscope.llm.periodic_runs import collapse_runs
+from coopscope.llm.prefix_trie import build_prefix_trie
 from coopscope.llm.substring_dedup import remove_repeated_spans
 from coopscope.llm.top_k import quantized, top_inner_products
 from coopscope.llm.url_filter import ALLOW, BLOCK, judge_urls
-from coopscope.sources.folder import Folder, spread_tasks
+from coopscope.sources.folder import Folder, MissingInputError, spread_tasks
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,7 +40,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The tokenizer from a folder, by default the one that the environment variable TOKENIZER_DIR names."""
-    return bpe.load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise MissingInputError(f"name the folder of {TOKENIZER_FILE} as tokenizer_dir or in TOKENIZER_DIR")
+    return bpe.load_vocabulary(Path(folder) / TOKENIZER_FILE)
 
 
 def _fold(folds: int) -> Column:
@@ -105,3 +110,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size, in which a source's share follows the square root of its size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence of turns with which conversations begin, and how many words sharing it would save."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every document's group of equal texts, and the one that stays. With a `state_dir`, only new files are read."""
+    deduplicator = ExactDeduplicator(spark, Folder(spark, data_dir).path("documents.parquet"), state_dir)
+    deduplicator.update()
+    return deduplicator.verdicts().drop(*LOCATOR).withColumnRenamed("digest", "text_sha256")
+
+
+def repetition_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's runs of repeated words, and its text with one period of each."""
+    return collapse_runs(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")

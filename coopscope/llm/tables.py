@@ -22,10 +22,10 @@ def _new_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, reading: SparkSession) -> DataFrame:
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**_PARQUET).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reading.read.schema(rows.schema).parquet(path)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, can be read by column, and frees the shuffle files behind it.
     """
-    return _write(rows, _new_path(rows.sparkSession))
+    return _write(rows, _new_path(rows.sparkSession), rows.sparkSession)
 
 
 class Scratch:
@@ -51,7 +51,7 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         path = _new_path(self._spark)
-        table = _write(rows, path)
+        table = _write(rows, path, self._spark)
         self._paths[table] = path
         return table
 
@@ -73,15 +73,17 @@ def broadcast_if_small(table: DataFrame, payload_bytes: Column | int = 0) -> Dat
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
-    """Inner join with a stored table of one row per key, whose column `uses` tells how much of `rows` has the key.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_bytes: int = NARROW_ROW_BYTES, how: str = "inner"
+) -> DataFrame:
+    """Join with a stored table of one row per key, whose column `uses` tells how much of `rows` has the key.
 
-    Hot keys are never shuffled. If the table is too large to broadcast, the keys with more than 1 / n of
-    all uses are broadcast alone; there are fewer than n of them.
+    `how` is 'inner' or 'left'. Hot keys are never shuffled. If the table is too large to broadcast, the keys with
+    more than 1 / n of all uses are broadcast alone; there are fewer than n of them.
     """
     room = max(MAX_BROADCAST_BYTES // row_bytes, 1)
     keys, uses = table.agg(F.count("*"), F.sum("uses")).first()
     if keys <= room:
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     hot = F.broadcast(table.where(F.col("uses") > uses / room))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key, how))
