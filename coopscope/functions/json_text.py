@@ -5,63 +5,58 @@ Here a document is all or nothing, and is held as a variant so that every value
 """
 
 import json
+import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.functions.json_syntax import KEPT_DEPTH, nesting, pairs_up, without_deep_values, without_long_numbers
 from coopscope.functions.sql import string
 
-TOO_LARGE = "valid JSON is too large, too deep or too long in one value for Spark to read"
+TOO_LARGE = "valid JSON is too large, or too long in one key or string, for Spark to read"
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
-# Spark's parser gives up beyond this depth, and this many digits in a number.
-_PARSER_LIMIT = 1000
 
-
-def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: str, shorten: Callable[[str], str] | None = None) -> DataFrame:
     """Add column `name`: the variant of a text that is exactly one valid JSON value, else null.
 
-    Of repeated keys the last counts. Valid JSON that no variant can hold (over 128 MB, or a string of over
-    20 million characters) fails the job, so that it is never taken for a broken or empty document.
+    An invalid text never fails the job, however long or deeply nested it is. Of repeated keys the last counts.
+
+    A text that Spark's parser refuses is checked exactly, and if valid is read in a form that the parser takes:
+    a number of 1,000 characters as the nearest double, and a document of 1,000 levels down to the 500th. `shorten`
+    may take out more that the caller has no use for. A text that is proved valid and still fits no variant (over
+    128 MB, a string of over 20 million characters, a key of over 50,000) fails the job, so that it is never taken
+    for a broken or empty document.
     """
     # Spark stops reading after the first value. Inside an array, a trailing remainder either breaks
     # the syntax or displaces the seal that follows the text.
     seal = f"xxhash64({text})"
-    sealed = f"'[' || {text} || ',' || {seal} || ']'"
-    parsed = rows.withColumn(name, F.expr(f"try_parse_json({sealed})"))
+    is_read = f"try_variant_get(_sealed, '$[1]', 'bigint') <=> {seal}"
+    shallow = f"if(length(_nesting) > {2 * KEPT_DEPTH}, {without_deep_values(text)}, {text})"
+    checked = (
+        rows.withColumn("_sealed", F.expr(f"try_parse_json('[' || {text} || ',' || {seal} || ']')"))
+        .withColumn("_nesting", F.expr(f"if({is_read}, NULL, {nesting(text)})"))
+        .withColumn("_refused", F.expr(without_long_numbers(f"if({pairs_up('_nesting')}, {shallow}, NULL)")))
+    )
+    retry = F.expr(shorten("_refused") if shorten else "_refused")
     if rows.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
-        second_try = F.arrow_udf(_without_repeated_keys, "string")(F.expr(f"if({name} IS NULL, {sealed}, NULL)"))
-        parsed = parsed.withColumn(name, F.coalesce(name, F.try_parse_json(second_try)))
-    value = f"""CASE WHEN try_variant_get({name}, '$[1]', 'bigint') = {seal} THEN {json_at(name, "$[0]")}
-        WHEN {_is_well_formed(text)} THEN raise_error('{TOO_LARGE}: ' || left({text}, 80)) END"""
-    return parsed.withColumn(name, F.expr(value))
+        retry = F.arrow_udf(_without_repeated_keys, "string")(retry)
+    second_try = F.coalesce(F.try_parse_json(retry), F.expr(f"raise_error('{TOO_LARGE}: ' || left({text}, 80))"))
+    value = F.when(F.expr(is_read), F.expr(json_at("_sealed", "$[0]"))).when(F.col("_refused").isNotNull(), second_try)
+    return checked.withColumn(name, value).drop("_sealed", "_nesting", "_refused")
 
 
 def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    def finite(number: str) -> float | None:
+        return value if math.isfinite(value := float(number)) else None
+
     def rewritten(text: pa.Scalar) -> str | None:
-        try:
-            return json.dumps(json.loads(text.as_py())) if text.is_valid else None
-        except (ValueError, RecursionError):
-            return None
+        return json.dumps(json.loads(text.as_py(), parse_float=finite)) if text.is_valid else None
 
     return pa.array(map(rewritten, texts), pa.string())
 
 
-def _is_well_formed(text: str) -> str:
-    """True for one JSON value of any size. It is only scanned, and its content is not kept."""
-    # These functions accept single quotes and raw control characters, and stop at their own closing bracket.
-    has_strict_strings = f"{text} RLIKE {string(rf"""\A(?:[^"']++|{_STRING})*+\z""")}"
-    in_array, in_object = f"'[' || {text} || ']'", f"""'{{"a":' || {text} || '}}'"""
-    is_one_value = f"json_array_length({in_array}) = 1 AND size(json_object_keys({in_object})) = 1"
-    # Where the scan itself gives up, balanced brackets have to do.
-    skeleton = f"regexp_replace({text}, {string(_STRING)}, '')"
-    beyond_scan = f"""aggregate(regexp_extract_all({skeleton}, {string(r"[\[\]{}]")}, 0), array(0, 0),
-        (depths, mark) -> array(depths[0] + if(mark IN ('[', '{{'), 1, -1), array_max(depths)),
-        depths -> depths[0] = 0 AND (depths[1] >= {_PARSER_LIMIT} OR {skeleton} RLIKE '[0-9.]{{{_PARSER_LIMIT}}}'))"""
-    return f"{has_strict_strings} AND ({is_one_value} OR {beyond_scan})"
-
-
 def escape_line_breaks(text: str) -> str:
     """JSON text with the raw line feeds and carriage returns inside its strings escaped."""
     for escape in (r"\n", r"\r"):

@@ -160,7 +160,9 @@ def test_percentages_round_the_exact_quotient(spark):
     assert cancelling.selectExpr(percentage_of_totals("part", "base")).first()[0] == 0
 
 
-@pytest.mark.parametrize("text", ["""'"' || repeat('x', 21000000) || '"'""", "repeat('[', 2000) || repeat(']', 2000)"])
+@pytest.mark.parametrize(
+    "text", ["""'"' || repeat('x', 21000000) || '"'""", """'{"' || repeat('x', 60000) || '": 1}'"""]
+)
 def test_valid_json_that_is_too_large_is_not_taken_for_broken(spark, text):
     rows = spark.range(1).selectExpr(f"{text} || repeat(' ', int(id)) AS text")
     with pytest.raises(Exception, match=TOO_LARGE):
