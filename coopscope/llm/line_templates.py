@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.llm.columns import ROW_KEY, row_key, with_finding, words_of
+from coopscope.llm.line_witnesses import anchors, copied_texts
 from coopscope.llm.tables import Scratch, broadcast_if_small, lookup, stored
 
 WILDCARD = "<*>"
@@ -27,14 +28,17 @@ class TemplateTree:
 
     # The first tokens that a leaf's lines have in common.
     leading_tokens: int = 2
-    # A template may have so many plain words as fields, and this share of its plain words at most.
+    # A template may have so many plain words as fields, and this share of its plain words at most. A short line
+    # may still have one, if it has more plain words than leading tokens.
     max_fields: int = 3
     max_field_share: float = 0.3
-    # A template recurs if so many different texts have it. Copies of a whole text count once.
+    # A template recurs if so many different texts have it. Copies of a text count once, from about this similarity.
     min_documents: int = 10
+    copy_similarity: float = 0.8
 
     def __post_init__(self) -> None:
-        if min(self.leading_tokens, self.max_fields) < 0 or not 0 <= self.max_field_share < 1 or self.min_documents < 2:
+        shares_fit = 0 <= self.max_field_share < 1 and 0 < self.copy_similarity <= 1
+        if min(self.leading_tokens, self.max_fields) < 0 or not shares_fit or self.min_documents < 2:
             raise ValueError(f"parameters out of range: {self}")
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -45,12 +49,13 @@ class TemplateTree:
         masked = F.transform("words", lambda word: F.when(word.rlike(_FIELD_MARK), WILDCARD).otherwise(word))
         plain = F.size(F.array_remove("masked", WILDCARD))
         is_template = 2 * plain >= F.size("words")
-        fields = F.least(F.floor(plain * self.max_field_share), F.lit(self.max_fields)).cast("int")
+        at_least = (plain > max(self.leading_tokens, 1)).cast("int")
+        fields = F.least(F.greatest(F.floor(plain * self.max_field_share), at_least), F.lit(self.max_fields))
         return (
             lines.withColumn("words", words_of("line"))
             .withColumn("masked", F.when(F.col("line").rlike(_FIELD_MARK), masked).otherwise(F.col("words")))
             .withColumn("tokens", F.when(is_template, F.col("masked")).otherwise(F.col("words")))
-            .withColumn("fields", F.when(is_template, fields).otherwise(0))
+            .withColumn("fields", F.when(is_template, fields.cast("int")).otherwise(0))
             .withColumn("leaf", F.xxhash64(F.size("tokens"), "fields", F.slice("tokens", 1, self.leading_tokens)))
             .select(*lines.columns, "tokens", "fields", "leaf")
         )
@@ -72,17 +77,18 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """Remove from `text` every line whose template recurs, and add `n_lines` and `dropped_lines` (numbers from 0).
 
     Lines end at line feeds, and may have any length. Blank lines stay, and so does a line that repeats only
-    within one text or its exact copies. A null text stays null and has no lines. Every row is returned, also with
-    a null or repeated `doc_id`. Input columns with the names of the added ones are replaced.
+    within one text, its exact copies and its near copies, however many those are. Tokens that are equally frequent
+    are both fields or both fixed. A null text stays null and has no lines. Every row is returned, also with a null
+    or repeated `doc_id`, and an empty table gives none. Input columns with the names of the added ones are replaced.
     """
     texts = docs.select(*row_key(), "text")
     with Scratch(docs.sparkSession) as scratch:
         suspects = scratch.store(_suspect_lines(texts, tree, scratch))
         templates = scratch.store(_templates(texts, suspects, tree, scratch))
-        lines = scratch.store(lookup(suspects, templates, "shape").select(*ROW_KEY, "line_no", "template"))
+        lines = scratch.store(lookup(suspects, templates, "shape").select(*ROW_KEY, "line_no", "witness", "template"))
         recurring = scratch.store(
             lines.groupBy("template")
-            .agg(F.count("*").alias("uses"), F.count_distinct("text_hash").alias("documents"))
+            .agg(F.count("*").alias("uses"), F.count_distinct("witness").alias("documents"))
             .where(F.col("documents") >= tree.min_documents)
         )
         dropped = stored(_line_numbers(lookup(lines, recurring, "template")))
@@ -110,14 +116,22 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _suspect_lines(texts: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    """(row key, line_no, shape) of the lines with a frequent part. Lines with equal tokens have one shape."""
+    """(row key, line_no, shape, witness) of the lines with a frequent part. Lines with equal tokens have one shape."""
     parsed = tree.parse(_lines(texts).where(F.col("line").rlike(r"\S")))
-    shape = F.xxhash64("leaf", "tokens").alias("shape")
-    lines = scratch.store(parsed.select(*ROW_KEY, "line_no", shape, tree.parts().alias("parts")))
+    features = {
+        "shape": F.xxhash64("leaf", "tokens"),
+        "parts": tree.parts(),
+        "anchors": anchors("tokens"),
+        "n_words": F.size("tokens"),
+        "n_plain": F.size(F.array_remove("tokens", WILDCARD)),
+    }
+    lines = scratch.store(parsed.withColumns(features).select(*ROW_KEY, "line_no", *features))
     parts = lines.withColumn("part", F.explode("parts"))
     uses = parts.groupBy("part").agg(F.count("*").alias("uses"))
     frequent = scratch.store(uses.where(F.col("uses") >= tree.min_documents))
-    return lookup(parts, frequent, "part").select(*ROW_KEY, "line_no", "shape").distinct()
+    suspects = lookup(parts, frequent, "part").select(*ROW_KEY, "line_no", "shape").distinct()
+    witnessed = lookup(suspects, copied_texts(lines, tree.copy_similarity, scratch), "text_hash", how="left")
+    return witnessed.select(*suspects.columns, F.coalesce("witness", "text_hash").alias("witness"))
 
 
 def _templates(texts: DataFrame, suspects: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
@@ -126,7 +140,7 @@ def _templates(texts: DataFrame, suspects: DataFrame, tree: TemplateTree, scratc
         suspects.groupBy("shape")
         .agg(
             F.count("*").alias("lines"),
-            F.count_distinct("text_hash").alias("documents"),
+            F.count_distinct("witness").alias("documents"),
             F.min(F.struct(*ROW_KEY, "line_no")).alias("example"),
         )
         .select("shape", "lines", "documents", "example.*")

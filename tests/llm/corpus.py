@@ -30,6 +30,19 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def near_copies(seed: int, count: int, edits: int) -> list[str]:
+    """Copies of a ten-paragraph article, each with its own date line and some words replaced, added or lost."""
+    chance, copies = random.Random(seed), []
+    article = [prose(1_000 + 10 * seed + n, 40).split() for n in range(10)]
+    for number in range(count):
+        paragraphs = list(map(list, article))
+        for words in chance.choices(paragraphs, k=edits):
+            place, (lost, added) = chance.randrange(len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+            words[place : place + lost] = prose(chance.randrange(10**6), added, 10**6, "za zo zu zi").split()
+        copies.append("\n".join([f"Fetched on day {number}", *map(" ".join, paragraphs)]))
+    return copies
+
+
 def split_words(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0d]+", (text or "").encode().lower().decode() if lower else text or "")
 
