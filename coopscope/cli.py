@@ -10,7 +10,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from coopscope.plans import align, evaluate, extract, ingest, interpret, profile, publish, refresh, train, transform
+from coopscope.plans import (
+    align,
+    audit,
+    evaluate,
+    extract,
+    ingest,
+    interpret,
+    profile,
+    publish,
+    refresh,
+    train,
+    transform,
+)
 from coopscope.queries import clustering, evaluation, ingestion, loading, naming, profiling, quality, serving
 from coopscope.session import build_session
 from coopscope.settings import Settings
@@ -18,7 +30,7 @@ from coopscope.sources.folder import Folder, MissingInputError
 from coopscope.streaming import jobs
 
 _MODULES = (
-    *(refresh, extract, transform, ingest, profile, train, evaluate, interpret, align, publish),
+    *(refresh, audit, extract, transform, ingest, profile, train, evaluate, interpret, align, publish),
     *(ingestion, quality, profiling, clustering, evaluation, naming, loading, serving),
     jobs,
 )

@@ -9,7 +9,7 @@ from coopscope.session import cached
 from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.csv_files import read_raw_regency_csv
 from coopscope.sources.folder import Folder
-from coopscope.sources.json_files import REGENCY_GEO
+from coopscope.sources.landing import REGENCY_GEO
 
 _ORIGIN = ("source_id", "row_order")
 

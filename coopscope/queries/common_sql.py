@@ -64,6 +64,14 @@ def json_of(text: str) -> str:
     return f"(CASE WHEN json_valid({text}) THEN {text}::JSON END)"
 
 
+def geo_key(field: str) -> str:
+    """A field of `entry` if it is an integer or a string of digits; else null."""
+    text = f"json_extract_string(entry, '{field}')"
+    return f"""CASE WHEN json_type(entry, '{field}') IN ('BIGINT', 'UBIGINT')
+        OR json_type(entry, '{field}') = 'VARCHAR' AND regexp_full_match({text}, '[0-9]+')
+        THEN try_cast({text} AS BIGINT) END"""
+
+
 def json_string(value: str, path: str) -> str:
     """The JSON string at a path, or null."""
     return f"(CASE WHEN json_type({value}, '{path}') = 'VARCHAR' THEN json_extract_string({value}, '{path}') END)"

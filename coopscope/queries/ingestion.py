@@ -10,20 +10,13 @@ from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.csv_files import read_typed_csv, scan_raw, scan_regency_stats, write_typed_csv
 from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
-from coopscope.sources.json_files import (
-    PROVINCE_GEO,
-    REGENCY_GEO,
-    geo_lookup,
-    read_geo_lookup,
-    read_json_records,
-    write_json_records,
-)
-from coopscope.sources.landing import files_of_kind, read_csv_pieces
+from coopscope.sources.json_files import geo_lookup, read_geo_lookup, read_json_records, write_json_records
+from coopscope.sources.landing import GEO_KINDS, REGENCY_CSV, REGENCY_GEO, STATS_CSV, files_of_kind, read_pieces
 
 
 def _files(spark: SparkSession, data_dir: str, kind: str, path: str | None) -> DataFrame:
     if path is not None:
-        return read_csv_pieces(spark, path)
+        return read_pieces(spark, path)
     return files_of_kind(Folder(spark, data_dir).table("landed_files", spread=True), kind)
 
 
@@ -63,17 +56,17 @@ def geo_lookup_load(
     """The coordinates of every region in the landed JSON files, or in the files of one `kind` at `path`."""
     if path is not None:
         return read_geo_lookup(spark, path, kind)
-    return geo_lookup(Folder(spark, data_dir).table("landed_files", spread=True), PROVINCE_GEO, REGENCY_GEO)
+    return geo_lookup(Folder(spark, data_dir).table("landed_files", spread=True), *GEO_KINDS)
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """The records of the landed raw CSV files, or of those at `path`, in order and with their true width."""
-    return with_row_text(scan_raw(_files(spark, data_dir, "regency_csv", path)))
+    return with_row_text(scan_raw(_files(spark, data_dir, REGENCY_CSV, path)))
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """The landed CSV files of cleaned regencies, or those at `path`, as typed columns matched by name."""
-    return scan_regency_stats(_files(spark, data_dir, "stats_csv", path))
+    return scan_regency_stats(_files(spark, data_dir, STATS_CSV, path))
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

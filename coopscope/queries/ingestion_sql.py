@@ -1,16 +1,19 @@
 """The results of `ingestion` in DuckDB SQL."""
 
-from coopscope.queries.common_sql import VERDICT, bare, each, exact_sum, filled, json_of, local_number, truncated
+from coopscope.queries.common_sql import (
+    VERDICT,
+    bare,
+    each,
+    exact_sum,
+    filled,
+    geo_key,
+    json_of,
+    local_number,
+    truncated,
+)
 from coopscope.schemas import FEATURES
 
 
-def _geo_key(field: str) -> str:
-    text = f"json_extract_string(entry, '{field}')"
-    return f"""CASE WHEN json_type(entry, '{field}') IN ('BIGINT', 'UBIGINT')
-        OR json_type(entry, '{field}') = 'VARCHAR' AND regexp_full_match({text}, '[0-9]+')
-        THEN try_cast({text} AS BIGINT) END"""
-
-
 def _coordinate(field: str) -> str:
     return f"""CASE WHEN json_type(entry, '{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN json_extract(entry, '{field}')::DOUBLE ELSE 0 END"""
@@ -43,8 +46,8 @@ WITH files AS (
     SELECT file_kind, file_no, json_extract({json_of("file_text")}, '$[*]') AS entries
     FROM landed_files WHERE file_kind IN ('province_geo', 'regency_geo')
 ), entries AS (
-    SELECT file_kind, file_no, place, {_geo_key("province_id")} AS province_id,
-        if(file_kind = 'province_geo', 0, {_geo_key("regency_no")}) AS regency_no,
+    SELECT file_kind, file_no, place, {geo_key("province_id")} AS province_id,
+        if(file_kind = 'province_geo', 0, {geo_key("regency_no")}) AS regency_no,
         {_coordinate("latitude")} AS latitude, {_coordinate("longitude")} AS longitude
     FROM (SELECT file_kind, file_no, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM files)
 )

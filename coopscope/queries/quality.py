@@ -9,7 +9,8 @@ from coopscope.operators.quality import contested_ids, crawl_status, header_layo
 from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
-from coopscope.sources.json_files import REGENCY_GEO, geo_lookup
+from coopscope.sources.json_files import geo_lookup
+from coopscope.sources.landing import REGENCY_GEO
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

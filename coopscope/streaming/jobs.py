@@ -24,7 +24,7 @@ from coopscope.session import together
 from coopscope.settings import DEFAULTS, Settings
 from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
-from coopscope.sources.json_files import REGENCY_GEO
+from coopscope.sources.landing import REGENCY_GEO
 from coopscope.streaming.batch_log import BatchLog
 from coopscope.streaming.sinks import append_to_table, drain, maintain_rollup, newest_by
 

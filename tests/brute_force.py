@@ -85,6 +85,52 @@ def csv_rows(text: str | None) -> list[list[str]]:
     return [row for row in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if row]
 
 
+def csv_file(text: str) -> tuple[list[list[str]], bool]:
+    """A file's records, read character by character, and whether it ends inside quotes."""
+    records, cells, state, rest = [], [""], "line", text.removeprefix("\ufeff")
+    for place, char in enumerate(rest):
+        if state == "quoted":
+            cells[-1], state = (cells[-1], "closed") if char == '"' else (cells[-1] + char, "quoted")
+        elif char == '"' and state != "plain":
+            cells[-1], state = cells[-1] + char * (state == "closed"), "quoted"
+        elif char == ",":
+            cells, state = [*cells, ""], "cell"
+        elif char == "\n":
+            records, cells, state = records + [cells] * (state != "line"), [""], "line"
+        elif not rest.startswith("\r\n", place):
+            cells[-1], state = cells[-1] + char, "plain"
+    return records + [cells] * (state != "line"), state == "quoted"
+
+
+def geo_entries(kind: str, text: str | None) -> list[tuple | None] | None:
+    """(province, regency, latitude, longitude) for each element, None for one without a key; None for a broken file."""
+
+    def key(value: object) -> int | None:
+        number = int(value) if isinstance(value, str) and re.fullmatch("[0-9]+", value) else value
+        return number if type(number) is int and -(2**63) <= number < 2**63 else None
+
+    def entry(fields: dict) -> tuple | None:
+        keys = key(fields.get("province_id")), 0 if kind == "province_geo" else key(fields.get("regency_no"))
+        place = (float(v) if type(v := fields.get(name)) in (int, float) else 0.0 for name in ("latitude", "longitude"))
+        return None if None in keys else (*keys, *place)
+
+    elements = strict_json(text)
+    return [entry(e) if isinstance(e, dict) else None for e in elements] if isinstance(elements, list) else None
+
+
+def file_status(kind: str, text: str | None) -> tuple[str, int, int]:
+    """A landed file's status, its number of records, and how many of them are flawed."""
+    if kind not in ("province_geo", "regency_geo", "regency_csv", "stats_csv"):
+        return "unknown_kind", 0, 0
+    if not text:
+        return "empty", 0, 0
+    if kind.endswith("geo"):
+        entries = geo_entries(kind, text)
+        return ("broken", 0, 0) if entries is None else ("ok", len(entries), entries.count(None))
+    records, unclosed = csv_file(text)
+    return "unclosed_quote" if unclosed else "ok", len(records[1:]), sum(len(r) != len(records[0]) for r in records)
+
+
 def plain_number(text: str) -> float | None:
     try:
         value = float(text) if set(text) <= set("0123456789+-.eE ") else math.nan
