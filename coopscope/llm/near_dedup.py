@@ -3,37 +3,30 @@
 Two texts are candidates if they share a band of their minima. A candidate whose packed signatures estimate
 enough similarity is confirmed on the full shingle sets, and confirmed links form the groups.
 
-Candidate pairs never become rows. The band buckets that have the same first document make a neighbourhood,
-which is cut into blocks of bounded size. A task compares one or two blocks, skips pairs that it knows to be
-connected, and emits a spanning forest. A large group of copies therefore costs time in proportion to its size.
+The band buckets that have the same first document make a neighbourhood. One that fits a block is a single tile
+for `tiles`. The members of the larger ones go to `crowds`.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.functions.sql import named
 from coopscope.llm.columns import ROW_KEY, fresh_name, row_key, with_finding
 from coopscope.llm.components import connected_components
+from coopscope.llm.crowds import link_crowd
 from coopscope.llm.minhash import MinHash
 from coopscope.llm.tables import Scratch, broadcast_if_small, lookup, stored
-from coopscope.llm.words import as_lists, bounds_of, ranges, text_chunks
+from coopscope.llm.tiles import SET_KEY, compare_tiles
+from coopscope.llm.words import as_lists, text_chunks
 
 # A text weighs at least this share of a block, which bounds the pairs in a task as well as its shingles.
 _BLOCK_TEXTS = 1024
-# Up to so many blocks, comparing them all costs less than counting their shingles first.
-_FEW_BLOCKS = 16
-# A neighbourhood's members are remote ones of its main component (0), its others (1), and outside of it those
-# that are not remote (2) or are (3). For each kind, the range of kinds with which it can have a new link.
-_PARTNER_KINDS = ((2, 3), (2, 4), (0, 4), (1, 3))
-_LINK = "node long, root long"
 _SKETCH = "doc_id long, text_hash long, n_shingles long, set_hash binary, signature array<long>, bands array<long>"
 
 
@@ -42,7 +35,8 @@ def group_near_copies(docs: DataFrame, method: MinHash = MinHash(), *, block_shi
 
     `component_id` is the least id that links lead to, and the document that has it is `kept`. A text that is null
     or has no words is linked with nothing. So is a row with a null id, which has a null component and is kept.
-    Rows with the same id are one document, with the links of all its texts.
+    Rows with the same id are one document, with the links of all its texts. A text of any length is compared
+    whole. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), row_key()[1], "text")
     with Scratch(docs.sparkSession) as scratch:
@@ -54,9 +48,8 @@ def group_near_copies(docs: DataFrame, method: MinHash = MinHash(), *, block_shi
         originals = sets.where("uses > 1").select("set_hash", "uses", F.col("doc_id").alias("root"))
         copies = lookup(linkable, originals, "set_hash").select(F.col("doc_id").alias("node"), "root")
 
-        members = _neighbourhoods(sets.drop("set_hash", "uses"), texts, scratch)
-        weight = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS))
-        roots = _link(members.withColumn("weight", F.least(weight, F.lit(1.0))), copies, method, scratch)
+        weight = F.least(F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS)), F.lit(1.0))
+        roots = _link(sets.drop("set_hash", "uses").withColumn("weight", weight), texts, copies, method, scratch)
 
         component, kept = F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
         labelled = sketches.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
@@ -96,161 +89,31 @@ def _sketch(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
-def _neighbourhoods(sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sketch and text of each set that shares a band, once for each `pivot`: the first of such a bucket."""
-    key = ["doc_id", "text_hash"]
-    entries = sets.select(*key, F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("uses"))
-    shared = lookup(entries, scratch.store(buckets.where("uses > 1")), "band")
-    pivots = scratch.store(shared.groupBy(*key).agg(F.collect_set("pivot").alias("pivots")))
-    wanted = texts.join(broadcast_if_small(pivots, 8 * F.size("pivots")), key).dropDuplicates(key)
-    return scratch.store(wanted.join(sets, key)).withColumn("pivot", F.explode("pivots")).drop("pivots")
-
-
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text_hash"), blocks)
-
-
-def _link(members: DataFrame, known: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
-    """The components of the known links and of those within neighbourhoods. A block's weights add up to about 1."""
-
-    def compare(tiles: DataFrame) -> DataFrame:
-        columns = tiles.select("pivot", "tile", "doc_id", "root", "side", "signature", "bands", "text")
-        return columns.groupBy("pivot", "tile").applyInArrow(lambda tile: _compare(method, tile), _LINK)
-
-    measures = named(uses="count(*)", blocks="ceil(sum(weight))", smallest="min(n_shingles)")
-    sizes = scratch.store(members.groupBy("pivot").agg(*measures))
-    # First each block is compared within itself and with the pivot, which connects most of a group of copies.
-    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block(F.col("blocks")))
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(own_block)
-    tiles = lookup(members, sizes, "pivot").withColumns({"root": F.col("doc_id"), "side": F.lit(0)})
-    roots = connected_components(compare(tiles.withColumn("tile", F.explode(blocks))).union(known), scratch)
-    if (large := sizes.where("blocks > 1")).isEmpty():
-        return roots
+def _link(sets: DataFrame, texts: DataFrame, known: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
+    """The components of the known links and of those within neighbourhoods."""
+    neighbours = _neighbours(sets, texts, scratch)
+    members = neighbours.withColumn("pivot", F.explode("pivots"))
 
-    labelled = lookup(members, large, "pivot").join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.withColumns({"root": F.coalesce("root", "doc_id"), "remote": F.lit(False)})
-    if not sizes.where(F.col("blocks") > _FEW_BLOCKS).isEmpty():
-        labelled = _mark_remote(labelled, method, scratch)
-    return connected_components(compare(_open_tiles(labelled.drop("uses", "blocks"), scratch)).union(roots), scratch)
+    def compare(rows: DataFrame) -> DataFrame:
+        tiles = rows.select("*", *named(tile="0", side="0", root="doc_id", content="text"))
+        return compare_tiles(tiles, method, method.shingle_sets).union(known)
 
+    sizes = members.groupBy("pivot").agg(*named(uses="count(*)", blocks="sum(weight)"))
+    if (crowded := scratch.store(sizes.where("blocks > 1"))).isEmpty():
+        return connected_components(compare(members), scratch)
 
-def _mark_remote(members: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
-    """Rule out pairs in crowded neighbourhoods by the shingles that only one member has.
-
-    Such private shingles are in a pair's union and never in its intersection, and so are those by which any
-    partner exceeds the text's other shingles. A text with more of both than a link allows has no link here, and
-    goes. One whose private shingles take over half of the allowance is `remote`, and has no link with another
-    remote one. Pages that merely share a template are then not compared at all.
-    """
-    key, crowded = ["doc_id", "text_hash"], F.col("blocks") > _FEW_BLOCKS
-    texts = members.where(crowded).select(*key, "text").dropDuplicates(key)
-    shingles = texts.mapInArrow(partial(_shingle_owners, method), "doc_id long, text_hash long, shingle long, n long")
-    owners = shingles.groupBy("shingle").agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in key))
-    counts = scratch.store(owners.where("n = 1").groupBy(*key).agg(F.count("*").alias("private")))
-
-    private = F.coalesce(F.when(crowded, F.col("private")), F.lit(0))
-    common = F.col("n_shingles") - private
-    allowed, lacking = F.ceil(common * (1 / method.threshold - 1)), F.greatest(F.col("smallest") - common, F.lit(0))
-    counted = members.join(broadcast_if_small(counts), key, "left")
-    return counted.where(private + lacking <= allowed).withColumn("remote", 2 * private > allowed)
-
-
-def _shingle_owners(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each chunk, with how many of its texts have them and the first of these."""
-    for chunk in text_chunks(batches):
-        sets = method.shingle_sets(chunk["text"])
-        shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        owners = chunk.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets)))[firsts])
-        yield owners.append_column("shingle", pa.array(shingles.view(np.int64))).append_column("n", pa.array(counts))
-
+    in_crowd = broadcast_if_small(scratch.store(lookup(members, crowded, "pivot").select(*SET_KEY).distinct()))
+    # All links within the crowd are found there, so only the neighbourhoods with some other member are left.
+    left = sizes.join(members.join(in_crowd, SET_KEY, "left_anti"), "pivot", "left_semi")
+    links = compare(lookup(members, scratch.store(left), "pivot"))
+    return link_crowd(scratch.store(neighbours.drop("pivots").join(in_crowd, SET_KEY)), links, method, scratch)
 
-def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks that may still hold a link. `side` is -1 or 1 in a pair, and 0 in a block with itself."""
-    parts = members.groupBy("pivot", "root").agg(F.count("*").alias("uses"))
-    mains = parts.groupBy("pivot").agg(F.sum("uses").alias("uses"), F.max_by("root", "uses").alias("main"))
-    kind = F.expr("if(root = main, if(remote, 0, 1), if(remote, 3, 2))")
-    sorted_out = lookup(members, scratch.store(mains), "pivot").withColumn("kind", kind).drop("uses")
 
-    sizes = [F.ceil(F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0))) for kind in range(4)]
-    starts = F.array(*accumulate(sizes, initial=F.lit(0))).alias("starts")
-    layouts = scratch.store(sorted_out.groupBy("pivot").agg(F.count("*").alias("uses"), starts))
-
-    starts, kind, block, partner = map(F.col, ("starts", "kind", "block", "partner"))
-    first, stop = (starts[F.lit(list(ends))[kind]] for ends in zip(*_PARTNER_KINDS, strict=True))
-    return (
-        lookup(sorted_out, layouts, "pivot")
-        .withColumn("block", starts[kind] + _block(starts[kind + 1] - starts[kind]))
-        .withColumn("partner", F.explode(F.when(first < stop, F.sequence(first, stop - 1))))
-        .withColumn("tile", F.greatest(block, partner) * starts[4] + F.least(block, partner))
-        .withColumn("side", F.signum(block - partner).cast("int"))
-    )
-
-
-class _FullSets:
-    """The shingle sets of a tile's texts, each held as its deviations from what most of them have.
-
-    Two sets differ in exactly the deviations that only one of them has. Near copies have few, so comparing two
-    costs as much as their edits, not as their length.
-    """
-
-    def __init__(self, method: MinHash, texts: pa.Array) -> None:
-        sets = method.shingle_sets(texts)
-        self._method, self._sizes = method, np.array(list(map(len, sets)))
-        rows, codes = _deviations(sets)
-        uses = np.bincount(codes)
-        self._distances = np.bincount(rows, minlength=len(sets))
-        # A deviation of a single text is never shared, so it is counted but not listed.
-        listed = uses[codes] > 1
-        self._codes, self._listed = codes[listed], np.bincount(rows[listed], minlength=len(sets))
-        self._starts, self._marked = bounds_of(self._listed)[:-1], np.zeros(len(uses), bool)
-
-    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other rows that reach the threshold with a row."""
-        others = self._reaching(row, others, np.minimum(self._listed[others], self._listed[row]))
-        own, counts = self._codes[self._starts[row] :][: self._listed[row]], self._listed[others]
-        self._marked[own] = True
-        hits = np.flatnonzero(self._marked[self._codes[ranges(self._starts[others], counts)]])
-        self._marked[own] = False
-        return self._reaching(row, others, np.diff(np.searchsorted(hits, bounds_of(counts))))
-
-    def _reaching(self, row: int, others: np.ndarray, shared_deviations: np.ndarray) -> np.ndarray:
-        apart = self._distances[row] + self._distances[others] - 2 * shared_deviations
-        union = (self._sizes[row] + self._sizes[others] + apart) // 2
-        return others[self._method.is_similar(union - apart, union)]
-
-
-def _deviations(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Set numbers, ascending, and shingle codes: what a set has and most lack, and what it lacks and most have."""
-    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    codes, _ = pd.factorize(np.concatenate(sets))
-    is_usual = 2 * np.bincount(codes) > len(sets)
-    usual, held = np.flatnonzero(is_usual), is_usual[codes]
-    # Over half of this matrix is held, so it has fewer than two cells for each of the sets' shingles.
-    lacks = np.ones((len(sets), len(usual)), bool)
-    lacks[rows[held], (np.cumsum(is_usual) - 1)[codes[held]]] = False
-    lacking, lacked = np.nonzero(lacks)
-    rows, codes = np.append(rows[~held], lacking), np.append(codes[~held], usual[lacked])
-    order = np.argsort(rows, kind="stable")
-    return rows[order], codes[order]
-
-
-def _compare(method: MinHash, tile: pa.Table) -> pa.Table:
-    """Links that join the components of a tile's rows as far as its similar pairs do."""
-    bands, signatures = (
-        tile[name].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
-        for name in ("bands", "signature")
-    )
-    before, sides, least_estimate = tile["root"].to_numpy(), tile["side"].to_numpy(), method.least_estimate
-    roots, full_sets = before.copy(), cache(lambda: _FullSets(method, tile["text"].combine_chunks()))
-    for row in range(1, len(tile)):
-        candidates = np.flatnonzero((roots[:row] != roots[row]) & (sides[:row] == -sides[row]))
-        candidates = candidates[(bands[candidates] == bands[row]).any(axis=1)]
-        estimates = method.estimate(signatures[row], signatures[candidates])
-        candidates = candidates[np.argsort(-estimates)[: np.count_nonzero(estimates >= least_estimate)]]
-        # The likeliest candidate usually joins the row to a group, whose other members then need no test.
-        for batch in (candidates[:1], candidates[1:]):
-            if len(batch := batch[roots[batch] != roots[row]]):
-                joined = np.append(roots[full_sets().similar(row, batch)], roots[row])
-                roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"node": before[roots != before], "root": roots[roots != before]})
+def _neighbours(sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sketch and text of each set that shares a band, with its `pivots`: the first documents of those buckets."""
+    entries = sets.select(*SET_KEY, F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("uses"))
+    shared = lookup(entries, scratch.store(buckets.where("uses > 1")), "band")
+    pivots = scratch.store(shared.groupBy(*SET_KEY).agg(F.collect_set("pivot").alias("pivots")))
+    wanted = texts.join(broadcast_if_small(pivots, 8 * F.size("pivots")), SET_KEY).dropDuplicates(SET_KEY)
+    return scratch.store(wanted.join(sets, SET_KEY))
