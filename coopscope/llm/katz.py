@@ -1,29 +1,46 @@
-"""Scoring documents with a Katz backoff model of word n-grams that is counted from the corpus itself.
+"""Scoring documents with a Katz backoff model of word n-grams, counted from the corpus itself or stored earlier.
 
 Nothing is sampled or pruned. Each order is a table partitioned by context, built after the order below it,
-whose probabilities it needs to normalise its backoff weights. `ngram_tables` describes the rows.
+whose probabilities it needs to normalise its backoff weights. The documents are packed into `token_blocks`, whose
+n-grams take `ngram_routes` to the shards of `ngram_tables`. One trip both counts an n-gram and asks for its weight.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.llm import ngram_tables as tables
-from coopscope.llm.ngram_tables import Block, Layout
+from coopscope.llm.ngram_routes import ASKERS, Layout, gather, packet_schema
+from coopscope.llm.packed import binary_columns, each_row
 from coopscope.llm.tables import Scratch, stored
+from coopscope.llm.token_blocks import BLOCK, KNOWN_BLOCK, SCORES, Block, learn_words, pack_blocks
+from coopscope.sources.folder import Folder
+
+TASK_TOKENS = 1 << 20
+FAN_OUT = 256
 
 # A context is hot from this share of a shard's size.
 _HOT_SHARE = 1 / 8
 # It also needs more than 1 / n of all tokens, so that fewer than n are hot and their sums can go to every task.
-_MAX_HOT_CONTEXTS = 1 << 20
+_MAX_HOT_CONTEXTS = 1 << 19
 
 
-def score_documents(docs: DataFrame, train: Column, *, order: int = 2, task_tokens: int = 1 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    train: Column,
+    *,
+    order: int = 2,
+    model_dir: str | None = None,
+    task_tokens: int = TASK_TOKENS,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
     """Score every row of (doc_id, text) with a model of the rows for which `train` is true, as a stored table.
 
     The tokens are the words between ASCII white space, with A to Z in lower case, and one end mark. Returns
@@ -31,97 +48,145 @@ def score_documents(docs: DataFrame, train: Column, *, order: int = 2, task_toke
     text: `score` under the model and `base_score` under add-one unigrams. What the unigrams leave over is shared
     by one more unknown word than there are known ones.
 
-    A null or empty text is its end mark alone. A null `train` is false, ids may be null or repeated, and repeated
-    rows count each time. Without training rows both scores are 0. `task_tokens` is about how much a task holds
-    at a time, and does not change the result.
+    With a `model_dir`, the model is kept there for `score_with_model`: `model.json`, and for each order a table
+    `ngrams_<order>` with one row for each n-gram that training has.
+
+    A null or empty text is its end mark alone, and a text of any length is scored whole. A null `train` is false,
+    ids may be null or repeated, and repeated rows count each time. Other columns are dropped, and an empty table
+    gives no rows. Without training rows both scores are 0. `task_tokens` is about how much a task holds at a time,
+    and `fan_out` to how many others it sends; neither changes the result.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("doc_id").cast("long"),
-        F.coalesce(train, F.lit(False)).alias("train"),
-        "text",
-    )
-    with Scratch(docs.sparkSession) as scratch:
-        hashed = scratch.store(texts.mapInArrow(partial(_pack_lower_case, task_tokens), tables.BLOCK))
-        # Hashes do not compress, so their bytes tell how many there are.
-        sizes = hashed.selectExpr("sum(aggregate(lengths, 0L, (sum, n) -> sum + n))", "sum(length(words)) DIV 8")
-        all_tokens, block_words = (size or 0 for size in sizes.first())
-        busy_from = max(_HOT_SHARE * task_tokens, all_tokens / _MAX_HOT_CONTEXTS)
-
-        layouts = [Layout(1, 2 * block_words // task_tokens + 1, np.zeros(1, np.int64), busy_from)]
-        packets = _per_block(hashed, [], layouts, 0.0, Block.packets, tables.PACKET)
-        model, train_tokens, known_words = _fit_order(packets, layouts[0], scratch)
-        blocks = scratch.store(_learn_words(hashed, model, layouts[0]))
-        scratch.discard(hashed)
-
-        answers, unknown_share = [], 1 / (known_words + 1)
-        for length in range(2, order + 1):
-            busy = model.select(F.explode("busy")).toArrow()[0].to_numpy()
-            layouts = [*layouts, Layout(length, all_tokens // task_tokens + 1, np.append(busy, 0), busy_from)]
-            packets = _per_block(blocks, answers, layouts, unknown_share, Block.packets, tables.PACKET)
-            model = _fit_order(packets, layouts[-1], scratch)[0]
-            answers = [*answers, _answers(model).withColumn("order", F.lit(length))]
-
-        score = partial(Block.scores, base_total=train_tokens + known_words + 1)
-        scores = _per_block(blocks, answers, layouts, unknown_share, score, tables.SCORES)
-        return stored(scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
-
-
-def _pack_lower_case(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lowered = (batch.drop_columns("text").append_column("text", pc.ascii_lower(batch["text"])) for batch in batches)
-    return tables.pack_blocks(block_tokens, lowered)
-
-
-def _per_block(
-    blocks: DataFrame,
-    answers: Sequence[DataFrame],
-    layouts: Sequence[Layout],
-    unknown_share: float,
-    step: Callable[[Block], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply a step to every block, together with its answers if there are any."""
-
-    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in tables.each_row(batches):
-            yield from step(Block(row, layouts, None, unknown_share)).to_batches()
-
-    def answered(row: pa.Table, weights: pa.Table) -> pa.Table:
-        return step(Block(row, layouts, weights, unknown_share))
-
-    if not answers:
-        return blocks.mapInArrow(alone, schema)
-    all_answers = reduce(DataFrame.union, answers).groupBy("block")
-    return blocks.groupBy("block").cogroup(all_answers).applyInArrow(answered, schema)
+    keep_in = Folder(docs.sparkSession, model_dir) if model_dir else None
+    return _Scoring(order, task_tokens, fan_out, keep_in=keep_in).run(docs, train)
 
 
-def _learn_words(hashed: DataFrame, unigrams: DataFrame, layout: Layout) -> DataFrame:
-    def learn(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return tables.learn_words(block, answers, layout)
-
-    answers = _answers(unigrams, "words", "counts")
-    return hashed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, tables.KNOWN_BLOCK)
-
-
-def _answers(model: DataFrame, *also: str) -> DataFrame:
-    schema = ", ".join(["block long, shard int, weights binary", *(f"{name} binary" for name in also)])
-    needed = model.select("shard", "discounted", "backoff", "blocks", "asked", "steps", *also)
-    return needed.mapInArrow(partial(tables.answer_blocks, also), schema)
-
-
-def _fit_order(packets: DataFrame, layout: Layout, scratch: Scratch) -> tuple[DataFrame, int, int]:
-    """The stored table of one order, and how many n-grams the training texts have: in all, and distinct ones."""
-    shards = packets.groupBy("shard")
-    counts = scratch.store(shards.applyInArrow(lambda rows: tables.count_shard(layout, rows), tables.COUNTS))
+def score_with_model(
+    docs: DataFrame, model_dir: str, *, task_tokens: int = TASK_TOKENS, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Score any documents with a model that `score_documents` has kept, as if they had been held out then."""
+    model = Folder(docs.sparkSession, model_dir)
+    scoring = _Scoring(model.read_record("model")["order"], task_tokens, fan_out, given=model)
+    return scoring.run(docs, F.lit(False)).drop("trained")
+
+
+class _Summary(NamedTuple):
+    tokens: int
+    # How many n-grams have each count from 0. The last is for all higher counts.
+    tally: list[int]
+    busy: np.ndarray
+    hot_sums: pd.DataFrame
+
+
+@dataclass(frozen=True)
+class _Scoring:
+    """One pass over the orders, which takes the weights from the `given` model or else from the documents' counts."""
+
+    order: int
+    task_tokens: int
+    fan_out: int
+    given: Folder | None = None
+    keep_in: Folder | None = None
+
+    def run(self, docs: DataFrame, train: Column) -> DataFrame:
+        if self.fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {self.fan_out}")
+        texts = docs.select(
+            F.monotonically_increasing_id().alias("row_no"),
+            F.col("doc_id").cast("long"),
+            F.coalesce(train, F.lit(False)).alias("train"),
+            "text",
+        )
+        with Scratch(docs.sparkSession) as scratch:
+            hashed = scratch.store(texts.mapInArrow(partial(pack_blocks, self.task_tokens), BLOCK))
+            # Hashes do not compress, so their bytes tell how many there are.
+            sizes = hashed.selectExpr("sum(aggregate(lengths, 0L, (sum, n) -> sum + n))", "sum(length(words)) DIV 8")
+            tokens, block_words = (size or 0 for size in sizes.first())
+            all_tokens = tokens + (self.given.read_record("model")["train_tokens"] if self.given else 0)
+            busy_from = max(_HOT_SHARE * self.task_tokens, all_tokens / _MAX_HOT_CONTEXTS)
+
+            layouts = [first := self._layout(1, 2 * block_words, np.zeros(0, np.int64))]
+            words, unigrams = self._ask(_Blocks(hashed, layouts), busy_from, scratch)
+            answered = hashed.groupBy("block").cogroup(words.groupBy("sender"))
+            known = scratch.store(answered.applyInArrow(lambda row, sent: learn_words(row, sent, first), KNOWN_BLOCK))
+            scratch.discard(hashed)
+
+            answers, summary, known_words = [], unigrams, sum(unigrams.tally[1:])
+            for length in range(2, self.order + 1):
+                layouts = [*layouts, self._layout(length, tokens, summary.busy)]
+                weights, summary = self._ask(_Blocks(known, layouts, answers, known_words), busy_from, scratch)
+                answers = [*answers, weights.withColumn("order", F.lit(length))]
+            if self.keep_in:
+                figures = {"order": self.order, "train_tokens": unigrams.tokens, "known_words": known_words}
+                self.keep_in.write_record("model", figures)
+
+            score = partial(Block.scores, base_total=unigrams.tokens + known_words + 1)
+            scores = _Blocks(known, layouts, answers, known_words).apply(score, SCORES)
+            return stored(scores.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long")))
+
+    def _given_ngrams(self, order: int) -> DataFrame:
+        return self.given.spark.read.schema(tables.NGRAMS).parquet(self.given.path(f"ngrams_{order}.parquet"))
+
+    def _layout(self, order: int, asked: int, busy: np.ndarray) -> Layout:
+        sent = asked + (self._given_ngrams(order).count() if self.given else 0)
+        return Layout.of(order, np.append(busy, 0), sent // self.task_tokens + 1, self.fan_out)
+
+    def _ask(self, blocks: "_Blocks", busy_from: float, scratch: Scratch) -> tuple[DataFrame, _Summary]:
+        """The shards' answers to the blocks' n-grams of the highest order."""
+        layout, values = blocks.layouts[-1], tables.GIVEN if self.given else tables.COUNTED
+        packets = blocks.apply(partial(Block.packets, values=values), packet_schema(*values))
+        if self.given:
+            ngrams = self._given_ngrams(layout.order).withColumn("sender", -1 - F.monotonically_increasing_id())
+            send = partial(tables.given_packets, layout, self.task_tokens)
+            packets = packets.union(ngrams.mapInArrow(send, packets.schema))
+        shards, way_back = gather(packets, layout, scratch)
+
+        summary = _summarise(shards.drop(*ASKERS), layout, busy_from, scratch)
+        if self.given:
+            weigh = partial(tables.given_weights, summary.hot_sums)
+        else:
+            weigh = partial(tables.counted_weights, tables.good_turing_discounts(summary.tally), summary.hot_sums)
+        if self.keep_in:
+            rows = shards.drop(*ASKERS).mapInArrow(partial(tables.ngram_rows, layout, weigh), tables.NGRAMS)
+            self.keep_in.write_table(f"ngrams_{layout.order}", rows)
+
+        wanted = ("weights", "numbers", "counts") if layout.order == 1 else ("weights",)
+        schema = f"{shards.select('stop', *ASKERS).schema.toDDL()}, {binary_columns(*wanted)}"
+        weighed = scratch.store(shards.mapInArrow(partial(tables.with_weights, layout, weigh), schema))
+        scratch.discard(shards)
+        return way_back.answer(weighed, *wanted), summary
+
+
+class _Blocks(NamedTuple):
+    """The stored blocks, and the answers that they have got for orders 2 and up."""
+
+    rows: DataFrame
+    layouts: Sequence[Layout]
+    answers: Sequence[DataFrame] = ()
+    known_words: int = 0
+
+    def apply(self, step: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        layouts, unknown_share = self.layouts, 1 / (self.known_words + 1)
+
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each_row(batches):
+                yield from step(Block(row, layouts, None, unknown_share)).to_batches()
+
+        def answered(row: pa.Table, weights: pa.Table) -> pa.Table:
+            return step(Block(row, layouts, weights, unknown_share))
+
+        if not self.answers:
+            return self.rows.mapInArrow(alone, schema)
+        all_answers = reduce(DataFrame.union, self.answers).groupBy("sender")
+        return self.rows.groupBy("block").cogroup(all_answers).applyInArrow(answered, schema)
+
+
+def _summarise(shards: DataFrame, layout: Layout, busy_from: float, scratch: Scratch) -> _Summary:
+    parts = scratch.store(shards.mapInArrow(partial(tables.summaries, layout, busy_from), tables.SUMMARY))
     sums = [F.sum(F.col("tally")[count]) for count in range(tables.MAX_DISCOUNTED + 3)]
-    tokens, *tally = (value or 0 for value in counts.agg(F.sum("tokens"), *sums).first())
-    discounts = tables.good_turing_discounts(tally)
-
-    add_up = partial(tables.hot_context_sums, layout, discounts)
-    parts = counts.select("contexts", "counts", "lower").mapInArrow(add_up, tables.CONTEXT_SUMS)
-    hot_sums = parts.groupBy("context").sum(*parts.columns[1:]).toArrow().to_pandas().set_index("context")
-    model = scratch.store(counts.mapInArrow(partial(tables.weigh_shards, discounts, hot_sums), tables.MODEL))
-    scratch.discard(counts)
-    return model, tokens, sum(tally[1:])
+    tokens, *tally = (value or 0 for value in parts.agg(F.sum("tokens"), *sums).first())
+    terms = parts.select(F.inline("hot")).select("context", F.posexplode("sums").alias("term", "value"))
+    hot = terms.groupBy("context", "term").agg(F.sum("value").alias("value")).toArrow().to_pandas()
+    busy = parts.select(F.explode("busy")).toArrow()[0].to_numpy()
+    return _Summary(tokens, tally, busy, hot.pivot(index="context", columns="term", values="value"))

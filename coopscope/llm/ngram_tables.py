@@ -1,234 +1,33 @@
-"""The rows that a Katz model is made of, and the steps between them. These run inside tasks.
+"""What a shard of a Katz model does with its n-grams: weighing them, and keeping them as rows. These run inside tasks.
 
-A block holds the tokens of some thousand documents. It sends each of its distinct n-grams once, to the shard
-of that n-gram's context. A shard adds up the counts, turns them into weights, and sends every block the weights
-of its n-grams in the order in which they came. Rows carry compressed arrays, as one row per n-gram would take
-several times the disk.
+A shard answers an n-gram with one weight: its discounted probability, or if it is unseen its context's backoff
+weight, negated.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 
-from coopscope.llm.words import GOLDEN, Words, as_lists, bounds_of, mix, ranges, text_chunks
+from coopscope.llm.ngram_routes import ASKERS, Layout, extend
+from coopscope.llm.packed import columns_of, each_row, flat
 
-BLOCK = "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary, words binary"
-KNOWN_BLOCK = f"{BLOCK}, counts binary, weights binary"
-_GRAMS = "contexts binary, words binary, counts binary"
-_ASKERS = "blocks array<long>, asked array<int>, steps binary"
-PACKET = f"shard int, block long, asked int, {_GRAMS}, uses binary, lower binary"
-COUNTS = f"shard int, {_GRAMS}, lower binary, {_ASKERS}, busy array<int>, tally array<long>, tokens long"
-MODEL = f"shard int, {_GRAMS}, discounted binary, backoff binary, {_ASKERS}, busy array<long>"
-CONTEXT_SUMS = "context long, seen double, spared double, covered double"
-SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+# What travels with the n-grams while a model is counted, and while a stored one is applied.
+COUNTED = ("counts", "uses", "lower")
+GIVEN = ("counts", "uses", "numbers", "discounted", "backoff")
+
+# The rows of a stored model. A unigram's `word` is a hash of its text, and its `number` stands for it from then on.
+NGRAMS = "context long, word long, number long, count long, probability double, backoff double"
+SUMMARY = "tokens long, tally array<long>, busy array<long>, hot array<struct<context: long, sums: array<double>>>"
 
 # Good-Turing discounts the counts up to this one.
 MAX_DISCOUNTED = 5
+# The number of all words that a stored model does not know.
+_UNKNOWN = -1
 
-# What the binary columns hold. The shuffle's own compression would leave them twice as large.
-_PACKED = {
-    **dict.fromkeys(("contexts", "words", "counts"), "<i8"),
-    **dict.fromkeys(("lower", "discounted", "backoff", "weights"), "<f8"),
-    **dict.fromkeys(("uses", "steps"), "<i4"),
-    "tokens": "u1",
-}
-
-
-def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """The arrays of a column, one after the other."""
-    if name not in _PACKED:
-        return np.asarray(pc.list_flatten(rows[name]))
-    contents = map(zstandard.ZstdDecompressor().decompress, rows[name].to_pylist())
-    return np.frombuffer(b"".join(contents), _PACKED[name])
-
-
-def _columns(arrays: Mapping[str, np.ndarray | pa.Array], bounds: np.ndarray | None = None) -> dict[str, pa.Array]:
-    """Arrays as columns of one row, or cut into rows at the bounds."""
-
-    def column(name: str, values: np.ndarray | pa.Array) -> pa.Array:
-        cuts = np.array([0, len(values)]) if bounds is None else bounds
-        if name not in _PACKED:
-            return as_lists(values, cuts)
-        compress, content = zstandard.ZstdCompressor().compress, np.ascontiguousarray(values, _PACKED[name])
-        return pa.array([compress(content[start:stop]) for start, stop in pairwise(cuts.tolist())], pa.binary())
-
-    return {name: column(name, values) for name, values in arrays.items()}
-
-
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
-
-
-def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The key of a context with one more word. Word 0 stands before a text, so context 0 is the empty one."""
-    return contexts * GOLDEN.view(np.int64) + words
-
-
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An index of each distinct (context, word), in the order of these, and each row's place in that list."""
-    context_ranks, word_ranks = (pd.factorize(column, sort=True)[0] for column in (contexts, words))
-    keys, places = np.unique(context_ranks << 32 | word_ranks, return_inverse=True)
-    examples = np.empty(len(keys), np.int64)
-    examples[places] = np.arange(len(places))
-    return examples, places
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How the n-grams of one order are partitioned: by context, and those of a hot context by word as well."""
-
-    order: int
-    shards: int
-    hot_contexts: np.ndarray
-    # An n-gram with more occurrences than this is a hot context of the next order.
-    busy_from: float
-
-    def is_hot(self, contexts: np.ndarray) -> np.ndarray:
-        return pd.Index(contexts).isin(self.hot_contexts)
-
-    def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        keys = _extend(contexts, words * self.is_hot(contexts))
-        return (mix(keys.view(np.uint64)) % np.uint64(self.shards)).astype(np.int32)
-
-
-def pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (row_no, doc_id, train, text) to blocks. `words` lists a block's word hashes, and `tokens` indexes it."""
-    documents, hashes, lengths = [], [], []
-
-    def block() -> pa.RecordBatch:
-        rows = pa.concat_batches(documents)
-        tokens, words = pd.factorize(np.concatenate(hashes).view(np.int64))
-        # The high bytes of the indices are mostly zero, and compress best side by side.
-        planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
-        arrays = {"doc_ids": rows["doc_id"], "trains": rows["train"], "lengths": np.concatenate(lengths)}
-        del documents[:], hashes[:], lengths[:]
-        return pa.record_batch({"block": rows["row_no"][:1]} | _columns(arrays | {"tokens": planes, "words": words}))
-
-    for chunk in text_chunks(batches, block_tokens):
-        words = Words.of(chunk["text"])
-        documents.append(chunk.drop_columns("text"))
-        # Hash 0 ends a text.
-        hashes.append(np.insert(words.hashes, words.firsts + words.counts, 0))
-        lengths.append(words.counts + 1)
-        if sum(map(len, hashes)) >= block_tokens:
-            yield block()
-    if documents:
-        yield block()
-
-
-@dataclass(frozen=True)
-class Block:
-    """One block, with the answers that the shards of orders 2 and up have sent it so far."""
-
-    row: pa.Table | pa.RecordBatch
-    layouts: Sequence[Layout]
-    answers: pa.Table | None = None
-    # What an unknown word gets of the probability that the unigrams leave over.
-    unknown_share: float = 0.0
-
-    @cached_property
-    def lengths(self) -> np.ndarray:
-        return _flat(self.row, "lengths")
-
-    @cached_property
-    def tokens(self) -> np.ndarray:
-        return _flat(self.row, "tokens").reshape(4, -1).T.ravel().view("<u4")
-
-    def grams(self, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Shards, contexts and words of the distinct n-grams in the order of sending, and each token's n-gram."""
-        words, places = _flat(self.row, "words"), self.tokens
-        contexts = np.zeros_like(words)
-        if layout.order > 1:
-            words, depths = words[self.tokens], ranges(0, self.lengths)
-            contexts = np.zeros_like(words)
-            for back in range(layout.order - 1, 0, -1):
-                contexts = _extend(contexts, np.roll(words, back) * (depths >= back))
-            examples, places = _distinct_pairs(contexts, words)
-            contexts, words = contexts[examples], words[examples]
-        shards = layout.shard_of(contexts, words)
-        sending = np.argsort(shards.astype(np.min_scalar_type(layout.shards)), kind="stable")
-        ranks = np.empty_like(sending)
-        ranks[sending] = np.arange(len(sending))
-        return shards[sending], contexts[sending], words[sending], ranks[places]
-
-    def probabilities(self, order: int) -> np.ndarray:
-        """Per token: its n-gram's discounted probability if that was seen, else the backoff times the lower order's."""
-        if order == 0:
-            return np.full(len(self.tokens), self.unknown_share)
-        if order == 1:
-            weights = _flat(self.row, "weights")[self.tokens]
-        else:
-            answers = self.answers.filter(pc.field("order") == order).sort_by("shard")
-            weights = _flat(answers, "weights")[self.grams(self.layouts[order - 1])[-1]]
-        return np.where(weights > 0, weights, -weights * self.probabilities(order - 1))
-
-    def packets(self) -> pa.Table:
-        """The n-grams of the highest order, with their counts in training texts and in all, one row per shard."""
-        layout = self.layouts[-1]
-        shards, contexts, words, places = self.grams(layout)
-        trained = np.repeat(_flat(self.row, "trains"), self.lengths)
-        counts, lower = np.bincount(places[trained], minlength=len(words)), np.zeros(len(words))
-        lower[places[trained]] = self.probabilities(layout.order - 1)[trained]
-        arrays = {"contexts": contexts, "words": words, "counts": counts, "uses": np.bincount(places), "lower": lower}
-        bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-        keys = {"shard": shards[bounds[:-1]], "block": pa.repeat(self.row["block"][0], len(bounds) - 1)}
-        return pa.table(keys | {"asked": np.diff(bounds).astype(np.int32)} | _columns(arrays, bounds))
-
-    def scores(self, base_total: int) -> pa.Table:
-        counts, starts = _flat(self.row, "counts")[self.tokens], bounds_of(self.lengths)[:-1]
-        return pa.table(
-            {
-                "doc_id": pc.list_flatten(self.row["doc_ids"]),
-                "trained": _flat(self.row, "trains"),
-                "n_tokens": self.lengths,
-                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10((counts + 1) / base_total), starts),
-                "score": np.add.reduceat(np.log10(self.probabilities(len(self.layouts))), starts),
-            }
-        )
-
-
-def learn_words(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
-    """A block whose word hashes have become corpus-wide numbers, each with its count and unigram weight."""
-    hashes, ordered = _flat(block, "words"), answers.sort_by("shard")
-    sending = np.argsort(layout.shard_of(np.zeros_like(hashes), hashes), kind="stable")
-    known = block.drop_columns("words")
-    for name in ("words", "counts", "weights"):
-        values = np.empty_like(sent := _flat(ordered, name))
-        values[sending] = sent
-        known = known.append_column(name, _columns({name: values})[name])
-    return known
-
-
-def count_shard(layout: Layout, packets: pa.Table) -> pa.Table:
-    """One row with a shard's distinct n-grams and their counts, and which of them each block asked for."""
-    contexts, words = _flat(packets, "contexts"), _flat(packets, "words")
-    examples, places = _distinct_pairs(contexts, words)
-    counts = np.bincount(places, _flat(packets, "counts")).astype(np.int64)
-    lower = np.zeros(len(examples))
-    np.maximum.at(lower, places, _flat(packets, "lower"))
-    # A word's place in the unigram table is its number from here on, and takes fewer bytes than its hash.
-    numbers = np.arange(len(examples)) * layout.shards + packets["shard"][0].as_py() + 1
-    arrays = {
-        "contexts": contexts[examples],
-        "words": numbers if layout.order == 1 else words[examples],
-        "counts": counts,
-        "lower": lower,
-        "blocks": packets["block"].to_numpy(),
-        "asked": packets["asked"].to_numpy(),
-        # A packet's n-grams are in order, so the steps from one's place to the next are small.
-        "steps": np.diff(places, prepend=0),
-        "busy": np.flatnonzero(np.bincount(places, _flat(packets, "uses")) > layout.busy_from).astype(np.int32),
-        "tally": np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3),
-    }
-    return pa.table({"shard": packets["shard"][:1], **_columns(arrays), "tokens": [counts.sum()]})
+# From a shard, the discounted probability of each n-gram and the backoff weight of its context.
+Weigh = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def good_turing_discounts(tally: Sequence[int]) -> np.ndarray:
@@ -246,54 +45,104 @@ def good_turing_discounts(tally: Sequence[int]) -> np.ndarray:
     return np.array([1, *(1 - 0.5 / np.arange(1, MAX_DISCOUNTED + 1)), 1])
 
 
-def _context_sums(shard: pa.RecordBatch, discounts: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """Per context its count, what discounting spares of it, and the lower order's probability of its seen words.
+def summaries(layout: Layout, busy_from: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What must be known across shards: the tally of counts, the next order's hot contexts, and sums for this one's."""
+    for shard in each_row(batches):
+        contexts, counts = flat(shard, "contexts"), flat(shard, "counts")
+        busy, sums = flat(shard, "uses") > busy_from, _context_sums(shard, layout.is_hot(contexts))[0]
+        summary = {
+            "tokens": counts.sum(),
+            "tally": np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3),
+            "busy": extend(contexts[busy], _numbers(layout, shard)[busy]),
+            "hot": list(zip(sums.index, sums.to_numpy(), strict=True)),
+        }
+        hot = pa.struct({"context": pa.int64(), "sums": pa.list_(pa.float64())})
+        types = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int64(), hot))]
+        yield pa.RecordBatch.from_pylist([summary], pa.schema(zip(summary, types, strict=True)))
+
+
+def counted_weights(discounts: np.ndarray, hot: pd.DataFrame, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Counts as discounted probabilities, and the backoff weights with which each context's add up to 1."""
+    sums, rows = _whole_sums(shard, hot)
+    (seen, covered), by_count = sums[:, :2].T, sums[:, 2 : len(discounts)]
+    spared = by_count @ (1 - discounts[1:-1])
+    # A context that has spared nothing counts one more occurrence, which it leaves to unseen words.
+    extra, counts = spared == 0, flat(shard, "counts")
+    backoff = (spared + extra) / (seen + extra) / np.maximum(1 - covered, np.finfo(float).eps)
+    return counts * discounts[np.minimum(counts, len(discounts) - 1)] / (seen + extra)[rows], backoff[rows]
+
+
+def given_weights(hot: pd.DataFrame, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that a stored model has sent along. A context that it does not know backs off with weight 1."""
+    sums, rows = _whole_sums(shard, hot)
+    known, total = sums.T
+    return flat(shard, "discounted"), np.divide(total, known, out=np.ones_like(total), where=known > 0)[rows]
+
 
-    Also each n-gram's row in that frame, and its discounted count.
+def _context_sums(shard: pa.RecordBatch, chosen: np.ndarray | slice = slice(None)) -> tuple[pd.DataFrame, np.ndarray]:
+    """Sums over the chosen n-grams of each context, and each of these n-grams' row in that frame.
+
+    While counting: the context's count, the lower order's probability of its seen words, and its occurrences in
+    n-grams of each count that may be discounted. With a stored model: its known n-grams, and their backoff weights.
     """
-    rows, contexts = pd.factorize(_flat(shard, "contexts"))
-    counts = _flat(shard, "counts")
-    discounted = counts * discounts[np.minimum(counts, len(discounts) - 1)]
-    terms = {"seen": counts, "spared": counts - discounted, "covered": _flat(shard, "lower")}
-    return pd.DataFrame({name: np.bincount(rows, values) for name, values in terms.items()}, contexts), rows, discounted
+    rows, contexts = pd.factorize(flat(shard, "contexts")[chosen])
+    counts = flat(shard, "counts")[chosen]
+    if "lower" in shard.column_names:
+        terms = [counts, flat(shard, "lower")[chosen], *(n * (counts == n) for n in range(1, MAX_DISCOUNTED + 1))]
+    else:
+        terms = [counts > 0, flat(shard, "backoff")[chosen]]
+    return pd.DataFrame(np.column_stack([np.bincount(rows, values) for values in terms]), contexts, dtype=float), rows
 
 
-def hot_context_sums(
-    layout: Layout, discounts: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each shard's part of the sums of the hot contexts."""
-    for shard in each_row(batches):
-        sums = _context_sums(shard, discounts)[0]
-        hot = sums[layout.is_hot(sums.index.to_numpy())].reset_index(names="context")
-        yield pa.RecordBatch.from_pandas(hot, preserve_index=False)
+def _whole_sums(shard: pa.RecordBatch, hot: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """`_context_sums`, with those of the hot contexts taken over all shards."""
+    sums, rows = _context_sums(shard)
+    whole = hot.reindex(index=sums.index, columns=sums.columns).to_numpy(float)
+    return np.where(np.isnan(whole), sums.to_numpy(), whole), rows
 
 
-def weigh_shards(
-    discounts: np.ndarray, hot_sums: pd.DataFrame, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Counts as discounted probabilities, and the backoff weights with which each context's add up to 1."""
+def _numbers(layout: Layout, shard: pa.RecordBatch) -> np.ndarray:
+    """The number of each n-gram's word. It comes from the word's place in its shard, and is shorter than a hash."""
+    if layout.order > 1:
+        return flat(shard, "words")
+    if "numbers" in shard.column_names:
+        return np.where(given := flat(shard, "numbers"), given, _UNKNOWN)
+    return np.arange(len(flat(shard, "counts"))) * layout.shards + shard["stop"][0].as_py() + 1
+
+
+def with_weights(layout: Layout, weigh: Weigh, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's askers, and the values that they ask for: weights, and for words also numbers and counts."""
     for shard in each_row(batches):
-        sums, rows, discounted = _context_sums(shard, discounts)
-        whole = hot_sums.reindex(sums.index).to_numpy()
-        seen, spared, covered = np.where(np.isnan(whole), sums.to_numpy(), whole).T
-        # A context that has spared nothing counts one more occurrence, which it leaves to unseen words.
-        extra = spared == 0
-        backoff = (spared + extra) / (seen + extra) / np.maximum(1 - covered, np.finfo(float).eps)
-        busy = _flat(shard, "busy")
-        yield pa.record_batch(
-            {name: shard[name] for name in ("shard", "contexts", "words", "counts")}
-            | _columns({"discounted": discounted / (seen + extra)[rows], "backoff": backoff[rows]})
-            | {name: shard[name] for name in ("blocks", "asked", "steps")}
-            | _columns({"busy": _extend(_flat(shard, "contexts")[busy], _flat(shard, "words")[busy])})
-        )
-
-
-def answer_blocks(also: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, a weight per n-gram: its discounted probability, or if unseen its context's backoff, negated."""
+        discounted, backoff = weigh(shard)
+        arrays = {"weights": np.where(discounted > 0, discounted, -backoff)}
+        if layout.order == 1:
+            arrays |= {"numbers": _numbers(layout, shard), "counts": flat(shard, "counts")}
+        yield pa.record_batch({name: shard[name] for name in ("stop", *ASKERS)} | columns_of(arrays))
+
+
+def ngram_rows(layout: Layout, weigh: Weigh, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams that the training texts have, as `NGRAMS`."""
     for shard in each_row(batches):
-        places, bounds = np.cumsum(_flat(shard, "steps")), bounds_of(_flat(shard, "asked"))
-        discounted = _flat(shard, "discounted")
-        arrays = {"weights": np.where(discounted > 0, discounted, -_flat(shard, "backoff"))}
-        arrays |= {name: _flat(shard, name) for name in also}
-        keys = {"block": _flat(shard, "blocks"), "shard": pa.repeat(shard["shard"][0], len(bounds) - 1)}
-        yield pa.record_batch(keys | _columns({name: values[places] for name, values in arrays.items()}, bounds))
+        counts, (probability, backoff) = flat(shard, "counts"), weigh(shard)
+        keys = {"context": flat(shard, "contexts"), "word": flat(shard, "words"), "number": _numbers(layout, shard)}
+        rows = pa.record_batch(keys | {"count": counts, "probability": probability, "backoff": backoff})
+        yield rows.filter(counts > 0)
+
+
+def given_packets(layout: Layout, sender_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets of `GIVEN` values from rows of `NGRAMS` with a `sender`, of which about so many are sent at a time."""
+    sources = ("context", "word", "count", "count", "number", "probability", "backoff")
+    waiting = []
+
+    def send() -> list[pa.RecordBatch]:
+        rows = pa.concat_batches(waiting)
+        waiting.clear()
+        arrays = dict(zip(("contexts", "words", *GIVEN), (rows[name].to_numpy() for name in sources), strict=True))
+        return layout.packets(rows["sender"][0].as_py(), arrays).to_batches()
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= sender_rows:
+            yield from send()
+    if waiting:
+        yield from send()

@@ -94,11 +94,15 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_copies(read_documents(spark, data_dir), MinHash(threshold=0.85)).drop("text_hash")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a Katz bigram model of six sevenths of the corpus."""
+def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability under a Katz bigram model of six sevenths of the corpus.
+
+    With a `model_dir`, the model is kept there.
+    """
     held_out = _fold(7) == 2
-    scores = score_documents(read_documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = score_documents(read_documents(spark, data_dir), ~held_out, model_dir=model_dir)
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
