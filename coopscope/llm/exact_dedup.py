@@ -71,9 +71,9 @@ class ExactDeduplicator:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         located = self._located(reader.parquet(_as_stream_path(self.spark, self.source)))
         # The state and the check of hits both read these rows. Behind a shuffle, the texts are digested only once.
-        arrivals = located.select("doc_id", "digest", *LOCATOR).repartition(*LOCATOR)
+        arrivals = located.select("digest", F.struct("doc_id", *LOCATOR).alias("arrival")).repartition("arrival")
         # The time is that of the micro-batch, so a digest's first document never changes.
-        by_digest = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest")
+        by_digest = arrivals.select("digest", "arrival.*", F.current_timestamp().alias("batch_time")).groupBy("digest")
         entries = by_digest.agg(F.min(F.struct("batch_time", *LOCATOR, "doc_id")).alias("first"), *_group_figures())
         writer = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
         with ExitStack() as settings:
@@ -118,7 +118,7 @@ class ExactDeduplicator:
         with Scratch(self.spark) as scratch:
             rows = scratch.store(batch)
             repeated = scratch.store(rows.where("uses > 1").select("digest", "first", "uses"))
-            arrivals = rows.where("uses IS NULL").select("doc_id", "digest", *LOCATOR)
+            arrivals = rows.where("uses IS NULL").select("digest", "arrival.*")
             matched = lookup(arrivals, repeated, "digest", _entry_bytes(repeated, "digest", "first.file"), "left")
             others = self._other_texts(matched.where("uses > 1"), repeated, scratch)
             checked = matched.join(broadcast_if_small(others, F.expr("octet_length(file || text)")), LOCATOR, "left")
