@@ -1,11 +1,15 @@
 """Judging URLs by rules, and where no rule fits, by character models of what the rules allow and block.
 
 Two variable-order Markov models with Witten-Bell smoothing are counted from all distinct labelled addresses.
-An address scores the difference of its log-likelihoods per character, which held-out addresses calibrate
-into a probability. Only built-in Spark functions run on the rows.
+An address scores the difference of its log-likelihoods per character. Only built-in Spark functions run on the rows.
+
+The models must not merely learn the rules back, or remember hosts. So they never see what a rule names, and every
+address is scored by the models of the other sites' addresses alone (cross-fitting). The scores of the labelled
+addresses thus show how well the models judge unknown sites, and calibrate the scores into probabilities.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +21,8 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
 # Neither can occur in a host or a path.
 _START, _END = "#", "?"
-# One labelled address in so many calibrates the models instead of training them.
-_CALIBRATION_FOLD = 5
+# Sites are dealt into so many folds, each of which is scored by models of the others.
+FOLDS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -40,6 +44,27 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
+def unruled_text(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
+    """Host and path, less the last labels of the host and the beginning of the path that any rule names."""
+
+    def any_of(texts: Iterable[str]) -> str:
+        return f"(?:{'|'.join(map(re.escape, sorted(set(texts), key=lambda text: (-len(text), text))))})"
+
+    if not rules:
+        return F.concat(host, path)
+    label = any_of(label for rule in rules for label in rule.partition("/")[0].split("."))
+    prefix = any_of(rule[rule.index("/") :] for rule in rules)
+    own_host = F.regexp_replace(host, rf"(?:(?:\A|\.){label}(?![^.]))++\z", "")
+    return F.concat(own_host, F.regexp_replace(path, rf"\A{prefix}", "/"))
+
+
+def site_fold(text: Column | str) -> Column:
+    """The fold of an `unruled_text`. The longest label of the host names the site, so that subdomains stay with it."""
+    labels = F.split(F.substring_index(text, "/", 1), r"\.")
+    site = F.array_max(F.transform(labels, lambda label: F.struct(F.length(label), label.alias("label"))))["label"]
+    return F.pmod(F.xxhash64(site), F.lit(FOLDS))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str],
@@ -47,17 +72,19 @@ def judge_urls(
     label: Column | None = None,
     order: int = 4,
     min_context: int = 2,
-    block_above: float = 0.5,
+    block_above: float = 0.75,
 ) -> DataFrame:
     """Add host, path, rule, verdict, log_ratio and block_probability to rows with a `url`.
 
     `rules` maps a rule to 'allow' or 'block'. The models learn from the rows that a rule fits, and from those
     for which `label` gives a verdict. They predict a character from up to `order` - 1 earlier ones, and from
-    fewer where that context was seen less than `min_context` times. A positive `log_ratio` leans to block.
+    fewer where that context was seen less than `min_context` times. A positive `log_ratio` leans to block. Where
+    no rule fits, a URL is allowed unless its probability exceeds `block_above`, by default odds of three to one.
 
-    A null or malformed URL has an empty host and path, and is judged as such. Repeated addresses are learned
-    once and judged alike. Unless there are examples of both verdicts, `log_ratio` is 0, `block_probability`
-    is one half, and what no rule blocks is allowed. Input columns with the names of the added ones are replaced.
+    A null or malformed URL has an empty host and path, and is judged as such. A URL of any length is scored whole.
+    Repeated addresses are learned once and judged alike. Unless each verdict has examples in two folds, `log_ratio`
+    is 0. Unless the labelled addresses score apart, `block_probability` is one half. An empty table gives no rows.
+    Input columns with the names of the added ones are replaced.
     """
     if order < 1 or any("/" not in rule or verdict not in VERDICTS for rule, verdict in rules.items()):
         raise ValueError("order must be at least 1, and rules must map 'host/path' to 'allow' or 'block'")
@@ -67,12 +94,12 @@ def judge_urls(
     )
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     by_rule = F.when(F.col("rule").isin(blocking), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
-    address = F.concat("host", "path")
+    key, text = F.md5(F.concat("host", "path")).alias("key"), unruled_text(F.col("host"), F.col("path"), rules)
     known = by_rule if label is None else F.coalesce(by_rule, label)
-    scores = _score_addresses(ruled.select(address.alias("address"), known.alias("label")), order, min_context)
+    scores = _score_addresses(ruled.select(key, text.alias("text"), known.alias("label")), order, min_context)
 
-    keyed = ruled.select(F.struct("*").alias("page"), F.md5(address).alias("key"), by_rule.alias("by_rule"))
-    by_model = F.when(F.col("trained") & (F.col("block_probability") > block_above), BLOCK).otherwise(ALLOW)
+    keyed = ruled.select(F.struct("*").alias("page"), key, by_rule.alias("by_rule"))
+    by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     judgement = F.struct(F.coalesce("by_rule", by_model).alias("verdict"), "log_ratio", "block_probability")
     name = fresh_name(ruled, "judgement")
     return with_fields(lookup(keyed, scores, "key").select("page.*", judgement.alias(name)), F.col(name)).drop(name)
@@ -81,42 +108,53 @@ def judge_urls(
 def _score_addresses(labelled: DataFrame, order: int, min_context: int) -> DataFrame:
     """A stored table with the log ratio and the block probability of every distinct address."""
     with Scratch(labelled.sparkSession) as scratch:
-        addresses = scratch.store(
-            labelled.groupBy("address")
-            .agg(F.count("*").alias("uses"), F.max("label").alias("label"))
-            .withColumn("key", F.md5("address"))
-            .withColumn("held_out", F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLD)) == 0)
-        )
-        padded = F.concat(F.lit(_START * (order - 1)), "address", F.lit(_END))
-        every_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order:d}}}))."), 1)
-        occurrences = addresses.select("key", "uses", "label", "held_out", F.explode(every_gram).alias("gram"))
-        learned = [F.count_if((F.col("label") == name) & ~F.col("held_out")).alias(name) for name in VERDICTS]
-        grams = scratch.store(occurrences.groupBy("gram").agg(F.count("*").alias("uses"), *learned))
-        trained = all(grams.agg(*map(F.sum, VERDICTS)).first())
+        distinct = labelled.groupBy("key", "text").agg(F.count("*").alias("copies"), F.max("label").alias("label"))
+        addresses = scratch.store(distinct.withColumn("fold", site_fold("text")))
+        spans = [F.count_distinct(F.when(F.col("label") == name, F.col("fold"))) for name in VERDICTS]
+        trained = min(addresses.agg(*spans).first()) >= 2
 
+        padded = F.concat(F.lit(_START * (order - 1)), "text", F.lit(_END))
+        every_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order:d}}}))."), 1)
+        occurrences = addresses.select("key", "copies", "label", "fold", F.explode(every_gram).alias("gram"))
+        learned = [F.count_if(F.col("label") == name).alias(name) for name in VERDICTS]
+        grams = scratch.store(occurrences.groupBy("fold", "gram").agg(F.count("*").alias("uses"), *learned))
         ratios = scratch.store(_gram_ratios(grams, order, min_context, scratch))
         scores = scratch.store(
-            lookup(occurrences.withColumnRenamed("uses", "copies"), ratios, "gram")
-            .groupBy("key", "copies", "label", "held_out")
+            lookup(occurrences.withColumn("gram", _in_fold("gram")), ratios, "gram")
+            .groupBy("key", "copies", "label")
             .agg((F.avg("log_ratio") if trained else F.lit(0.0)).alias("log_ratio"))
         )
-        slope, centre = _calibrate(scores.where("held_out"))
+        slope, centre = _calibrate(scores)
         probability = 1 / (1 + F.exp(-slope * (F.col("log_ratio") - centre)))
-        added = {"uses": F.col("copies"), "block_probability": probability, "trained": F.lit(trained)}
+        added = {"uses": F.col("copies"), "block_probability": probability}
         return stored(scores.withColumns(added).select("key", "log_ratio", *added))
 
 
+def _in_fold(characters: str) -> Column:
+    return F.concat(F.col("fold").cast("string"), F.lit(":"), characters).alias(characters)
+
+
 def _gram_ratios(grams: DataFrame, order: int, min_context: int, scratch: Scratch) -> DataFrame:
-    """For each n-gram, the log of how much likelier its last character is in a blocked address.
+    """For each fold's n-grams, the log of how much likelier the last character is where other folds are blocked.
 
     Every suffix of the n-gram adds a step: probability = share + rest * probability of the shorter suffix.
     """
     length = F.explode(F.sequence(F.lit(1), F.lit(order))).alias("length")
     suffixes = grams.select("*", length).withColumn("suffix", F.right("gram", "length"))
-    counts = suffixes.groupBy("suffix").agg(F.count("*").alias("uses"), *(F.sum(name).alias(name) for name in VERDICTS))
+    is_own = F.col("fold") == F.col("source")
+    counts = (
+        suffixes.groupBy(F.col("fold").alias("source"), "suffix")
+        .agg(F.count("*").alias("uses"), *(F.sum(name).alias(name) for name in VERDICTS))
+        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+        .groupBy("fold", "suffix")
+        .agg(
+            F.sum(F.when(is_own, F.col("uses"))).alias("uses"),
+            *(F.sum(F.when(is_own, 0).otherwise(F.col(name))).alias(name) for name in VERDICTS),
+        )
+    )
 
     # A context has one row per following character at most.
-    context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
+    context = Window.partitionBy("fold", F.left("suffix", F.length("suffix") - 1))
     steps = {}
     for name in VERDICTS:
         seen, kinds = F.sum(name).over(context), F.count_if(F.col(name) > 0).over(context)
@@ -124,30 +162,31 @@ def _gram_ratios(grams: DataFrame, order: int, min_context: int, scratch: Scratc
         share = F.when(usable, F.col(name) / (seen + kinds)).otherwise(0.0)
         rest = F.when(usable, kinds / (seen + kinds)).otherwise(1.0)
         steps[name] = F.struct(share.alias("share"), rest.alias("rest"))
-    model = scratch.store(counts.withColumns(steps))
+    model = scratch.store(counts.withColumns(steps).where("uses > 0").select(_in_fold("suffix"), "uses", *VERDICTS))
 
-    uniform = F.lit(1 / (model.where(F.length("suffix") == 1).count() + 1))
+    uniform = F.lit(1 / (grams.select(F.right("gram", F.lit(1))).distinct().count() + 1))
 
     def log_probability(name: str) -> Column:
         return F.log(F.aggregate("steps", uniform, lambda lower, step: step[name].share + step[name].rest * lower))
 
+    asked = suffixes.select(_in_fold("gram"), F.col("uses").alias("gram_uses"), "length", _in_fold("suffix"))
     return (
-        lookup(suffixes.select("gram", F.col("uses").alias("gram_uses"), "length", "suffix"), model, "suffix")
+        lookup(asked, model, "suffix")
         .groupBy("gram", F.col("gram_uses").alias("uses"))
         .agg(F.sort_array(F.collect_list(F.struct("length", *VERDICTS))).alias("steps"))
         .select("gram", "uses", (log_probability(BLOCK) - log_probability(ALLOW)).alias("log_ratio"))
     )
 
 
-def _calibrate(held_out: DataFrame) -> tuple[float, float]:
+def _calibrate(scores: DataFrame) -> tuple[float, float]:
     """Slope and centre of the logistic curve that two normal distributions with a common variance imply.
 
-    Where the held-out addresses are too few to set the verdicts apart, the log ratio is taken as it is.
+    Where the blocked addresses do not score higher than the allowed ones, the curve is flat.
     """
-    moments = held_out.where(F.col("label").isin(*VERDICTS)).groupBy("label")
+    moments = scores.where(F.col("label").isin(*VERDICTS)).groupBy("label")
     rows = sorted(moments.agg(F.avg("log_ratio"), F.var_samp("log_ratio")).collect())
     if len(rows) == 2:
         (_, allowed, allowed_variance), (_, blocked, blocked_variance) = rows
         if blocked > allowed and allowed_variance and blocked_variance:
             return 2 * (blocked - allowed) / (allowed_variance + blocked_variance), (allowed + blocked) / 2
-    return 1.0, 0.0
+    return 0.0, 0.0

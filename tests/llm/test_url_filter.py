@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopscope.frames import local_table
-from coopscope.llm.queries import URL_RULES
-from coopscope.llm.url_filter import judge_urls
+from coopscope.llm.queries import URL_RULES, url_verdicts
+from coopscope.llm.url_filter import FOLDS, judge_urls, site_fold, unruled_text
 from tests.llm.corpus import plan_of, prose
 
 CASES = [
@@ -66,18 +66,57 @@ def test_the_models_equal_brute_force_and_judge_unlabelled_addresses(spark, as_i
     truth = {f"{prose(n, 1, 9_000, syllables[name])}.example/{n}": name for name in syllables for n in range(150)}
     rows = [(f"http://{address}", truth[address] if place % 3 else None) for place, address in enumerate(truth)]
     pages = local_table(spark, rows + rows[1:2] * 150, "url string, label string")
-    held_out = F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(5)) == 0
-    found = judge_urls(pages, {}, label=F.col("label"), order=3).withColumn("held_out", held_out).collect()
+    fold = site_fold(F.concat("host", "path"))
+    found = judge_urls(pages, {}, label=F.col("label"), order=3).withColumn("fold", fold).collect()
 
     assert len(found) == 450
     assert all(row.verdict == truth[row.host + row.path] for row in found if row.label is None)
     alphabet = len(set("?".join(truth)))
-    allowed, blocked = (
-        witten_bell([r.host + r.path for r in set(found) if r.label == name and not r.held_out], alphabet)
-        for name in syllables
-    )
-    for row in found:
-        assert row.log_ratio == pytest.approx(blocked(row.host + row.path) - allowed(row.host + row.path))
+    for held_out in range(FOLDS):
+        allowed, blocked = (
+            witten_bell([r.host + r.path for r in set(found) if r.label == name and r.fold != held_out], alphabet)
+            for name in syllables
+        )
+        for row in (row for row in found if row.fold == held_out):
+            assert row.log_ratio == pytest.approx(blocked(row.host + row.path) - allowed(row.host + row.path))
+
+
+def test_of_equally_long_rules_the_longer_host_wins(spark):
+    pages = local_table(spark, [("http://a.org/b/c",)], "url string")
+    assert judge_urls(pages, {"org/b/": "block", "a.org/": "allow"}).first().rule == "a.org/"
+
+
+def test_the_models_see_nothing_that_a_rule_names(spark):
+    texts = {
+        ("www.toko.example.com", "/de/7"): "www.toko/7",
+        ("toko.org", "/en/de/"): "toko/de/",
+        ("network.internet", "/english"): "network.internet/english",
+        ("example.net", ""): "",
+    }
+    rows = local_table(spark, texts, "host string, path string")
+    assert rows.select(unruled_text(rows.host, rows.path, URL_RULES)).collect() == list(zip(texts.values()))
+
+
+def test_the_verdict_follows_the_name_and_not_the_top_level_domain(spark, tmp_path):
+    syllables = {"allow": "news wiki book learn art map", "block": "xxx bet 777 pill win-"}
+    names = {prose(n, 1, 9_000, syllables[verdict]): verdict for verdict in syllables for n in range(120)}
+    # The rules block only under .com and allow only under .org. A third of the names are new, and lie under both.
+    ruled = {"block": ["example.com/de"], "allow": ["example.org/fr"]}
+    urls = {
+        f"https://{name}.{place}/{n}": verdict
+        for n, (name, verdict) in enumerate(names.items())
+        for place in (ruled[verdict] if n % 3 else ["example.com/en", "example.org/en", "example.org/de"])
+    }
+    local_table(spark, enumerate(urls), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [row.verdict for row in found] == list(urls.values())
+    assert len({(row.host.split(".")[0], round(row.log_ratio, 9)) for row in found}) == len(names)
+
+
+def test_labels_that_say_nothing_about_other_sites_block_none(spark):
+    rows = [(f"http://{prose(n // 5, 1, 10**6)}.org/{n}", (None, "allow", "block")[n // 5 % 3]) for n in range(3_000)]
+    judged = judge_urls(local_table(spark, rows, "url string, label string"), {}, label=F.col("label"))
+    assert {row.verdict for row in judged.collect()} == {"allow"}
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.net/", "http://a.com/"]])
