@@ -4,10 +4,13 @@ A text is parsed into the phrases of an LZ78 dictionary, and its fingerprint is
 (Raff and Nicholas 2017).
 """
 
+from collections.abc import Iterator
+from functools import lru_cache, partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopscope.llm.columns import readable
@@ -53,3 +56,27 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     least = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
     shared = F.array_intersect(least, F.array_intersect(left, right))
     return F.coalesce(F.try_divide(F.size(shared), F.size(least)), F.lit(1.0))
+
+
+def compare_texts(rows: DataFrame, *others: str, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Replace `text` by its `fingerprint`, and each other named text column by `<name>_fingerprint` and `near_<name>`.
+
+    `near_<name>` is that text's `likeness` to `text`. A text that comes again in the next row, as it does after
+    `with_next_text`, is parsed only once. Null texts are empty, and texts of any length are parsed whole. Every row
+    is returned, and an empty table gives none. Further columns pass through unless an added one has their name.
+    """
+    texts, added = ["text", *others], ["fingerprint", *(f"{name}_fingerprint" for name in others)]
+    passing = rows.drop(*texts, *added)
+
+    def fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signature = lru_cache(2 * len(texts))(partial(_signature, size=size))
+        for batch in batches:
+            by_row = zip(*batch.select(texts).columns, strict=True)
+            found = [[signature(text.as_py()) for text in row] for row in by_row]
+            columns = dict(zip(added, zip(*found, strict=True), strict=True))
+            yield pa.record_batch({name: batch[name] for name in batch.column_names[len(texts) :]} | columns)
+
+    prepared = rows.select(*(readable(name).alias(name) for name in texts), *(f"`{name}`" for name in passing.columns))
+    schema = passing.withColumns(dict.fromkeys(added, F.lit(None).cast("string"))).schema
+    nearness = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint", size) for name in others}
+    return prepared.mapInArrow(fingerprint_rows, schema).withColumns(nearness)

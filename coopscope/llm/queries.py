@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from coopscope.llm import bpe
 from coopscope.llm.columns import words_of
 from coopscope.llm.exact_dedup import LOCATOR, ExactDeduplicator
+from coopscope.llm.fingerprints import compare_texts
 from coopscope.llm.katz import score_documents
 from coopscope.llm.language_id import fit_identifier
 from coopscope.llm.line_templates import drop_template_lines
 from coopscope.llm.minhash import MinHash
 from coopscope.llm.mixing import mix_sources
 from coopscope.llm.near_dedup import group_near_copies
+from coopscope.llm.neighbours import with_next_text
 from coopscope.llm.periodic_runs import collapse_runs
 from coopscope.llm.prefix_trie import build_prefix_trie
 from coopscope.llm.substring_dedup import remove_repeated_spans
@@ -105,6 +107,12 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | N
     return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
+def neighbour_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Lempel-Ziv fingerprint, and how like it is to that of the document with the next id."""
+    paired = with_next_text(read_table(spark, data_dir, "documents")).withColumnRenamed("next_text", "next")
+    return compare_texts(paired, "next").drop("next_fingerprint")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, on components in 256ths."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))

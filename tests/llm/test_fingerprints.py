@@ -1,12 +1,51 @@
 """Lempel-Ziv fingerprints."""
 
+import random
+
 import pytest
+import xxhash
 
 from coopscope.frames import local_table
-from coopscope.llm.fingerprints import fingerprint, likeness, phrases
+from coopscope.llm.fingerprints import compare_texts, fingerprint, likeness, phrases
+from coopscope.llm.neighbours import with_next_text
+from coopscope.llm.queries import neighbour_likeness
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
+def plain_hashes(text: str | None) -> list[int]:
+    """The 128 least hashes of a text's phrases."""
+    found, start = set(), 0
+    for stop in range(1, len(text or "") + 1):
+        if text[start:stop] not in found:
+            found.add(text[start:stop])
+            start = stop
+    return sorted({xxhash.xxh32_intdigest(phrase.encode()) for phrase in found})[:128]
+
+
+def plain_fingerprint(text: str | None) -> str:
+    return "".join(f"{value:08x}" for value in plain_hashes(text))
+
+
+def plain_likeness(first: str | None, second: str | None) -> float:
+    ours, theirs = set(plain_hashes(first)), set(plain_hashes(second))
+    least = sorted(ours | theirs)[:128]
+    return len(ours.intersection(theirs, least)) / len(least) if least else 1.0
+
+
+def plain_neighbours(rows: list[tuple]) -> list[tuple]:
+    ordered = sorted((doc_id, text or "") for doc_id, text, *_ in rows if doc_id is not None)
+    return [(*row, ordered[(place + 1) % len(ordered)][1]) for place, row in enumerate(ordered)]
+
+
+def scattered_rows(count: int) -> list[tuple]:
+    """Ids from the whole range of 64 bits, some null or repeated, with odd texts and one more column."""
+    chance = random.Random(count)
+    ids = [None, -(2**63), 2**63 - 1, *range(250, 270), *(sign * 3**n for n in range(39) for sign in (1, -1))]
+    texts = [*ODD_TEXTS, *(prose(n, 200) for n in range(20))]
+    return [(chance.choice(ids), chance.choice(texts), "mine") for _ in range(count)]
+
+
 def test_phrases_worked_by_hand():
     assert phrases("abababaab") == {"a", "b", "ab", "aba"}
     assert phrases("") == set()
@@ -30,3 +69,19 @@ def test_likeness_estimates_the_similarity_of_the_phrase_sets(spark):
 
 def test_an_empty_table(spark):
     assert documents(spark, []).select(fingerprint("text")).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 150])
+def test_the_likeness_of_neighbours_equals_the_plain_version(spark, tmp_path, count):
+    documents(spark, rows := scattered_rows(count), "key string").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, plain_fingerprint(text), plain_likeness(text, after)) for n, text, after in plain_neighbours(rows)]
+    assert_same_rows(neighbour_likeness(spark, str(tmp_path)), expected)
+    assert_same_rows(with_next_text(documents(spark, rows, "borrowed string")), plain_neighbours(rows))
+
+
+def test_comparing_keeps_other_columns_and_replaces_clashing_ones(spark):
+    rows = [(1, text, other, "old", "old") for text in ODD_TEXTS for other in (None, text, "one")] * 2
+    compared = compare_texts(documents(spark, rows, "draft string, fingerprint string, near_draft string"), "draft")
+    expected = [(1, plain_fingerprint(a), plain_fingerprint(b), plain_likeness(a, b)) for _, a, b, *_ in rows]
+    assert_same_rows(compared.select("doc_id", "fingerprint", "draft_fingerprint", "near_draft"), expected)
+    assert len(compared.columns) == 4
