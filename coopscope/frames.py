@@ -5,12 +5,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coopscope.functions.numbers import finite_or_zero, plain_number
 from coopscope.functions.sql import named
 
+# A key is hot if more than one in so many rows has it.
+HOT_KEYS = 1_000
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame. Through Arrow, Spark knows its size and needs no Python task to scan it."""
@@ -54,3 +58,12 @@ def as_join_side(aggregated: DataFrame) -> DataFrame:
     measure this side for a broadcast nor split the hot partition.
     """
     return aggregated.hint("rebalance")
+
+
+def join_sparing_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str], uses: str, row_count: int) -> DataFrame:
+    """Inner join with a stored table of one row per key, whose column `uses` counts the rows that have the key.
+
+    The rows of a hot key are never shuffled. There are fewer than `HOT_KEYS` such keys, so they can be broadcast.
+    """
+    hot = F.broadcast(table.where(F.col(uses) > row_count / HOT_KEYS))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))

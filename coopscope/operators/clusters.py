@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopscope.frames import local_table, with_scalars, zero_filled
+from coopscope.frames import join_sparing_hot_keys, local_table, with_scalars, zero_filled
 from coopscope.functions.exact import rounded_mean
 from coopscope.functions.numbers import without_noise
 from coopscope.functions.sql import array, double, named, string
+from coopscope.operators.nearest import nearest_centres
 from coopscope.operators.ordering import top_per_group
 from coopscope.operators.scaling import Scaler, fit_scaler, moments
 from coopscope.schemas import FEATURES, PROFILE_MEANS
@@ -21,7 +22,7 @@ from coopscope.session import checkpointed
 
 # The statistics of so many clusters are small enough to be collected and broadcast. More stay on the executors.
 LOCAL_CLUSTERS = 1_000
-# To assign a row, a task needs all centres. So many take about 16 MB.
+# A model, which streams and further training need, is held whole by every task. So many centres take about 16 MB.
 MAX_MODEL_CENTRES = 200_000
 # Distances to this many centres fit in generated code that the JVM still compiles. More are looped over.
 _UNROLLED_CENTRES = 12
@@ -110,18 +111,33 @@ class Clustering:
 
     @cached_property
     def model(self) -> ClusterModel:
-        """The centres as a model that assigns rows. Describing and scoring the clusters does not need it."""
+        """The collected centres. Describing and scoring the clusters, and assigning rows to them, do not need it."""
         if self.cluster_count > MAX_MODEL_CENTRES:
-            raise ValueError(f"cluster_label has more than {MAX_MODEL_CENTRES} distinct values to assign rows to")
+            raise ValueError(f"cluster_label has more than {MAX_MODEL_CENTRES} distinct values, too many for a model")
         found = sorted(self.clusters.select("cluster_label", "centre").collect())
         centres = np.array([centre for _, centre in found]).reshape(-1, len(self.scaler.features))
         return ClusterModel(self.scaler, tuple(label for label, _ in found), centres)
 
+    def assign(self, scaled: DataFrame) -> DataFrame:
+        """Like `ClusterModel.assign`, for any number of clusters. The rows need a unique `row_no`."""
+        if self.cluster_count <= LOCAL_CLUSTERS:
+            return self.model.assign(scaled)
+        points = scaled.select("row_no", *named(point=array(self.scaler.columns)))
+        nearest = nearest_centres(points, self.clusters, len(self.scaler.columns))
+        return scaled.drop("cluster_label", "centre_distance").join(nearest, "row_no")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Scale rows as the clustered ones are, and `assign` them."""
+        return self.assign(self.scaler.transform(rows))
+
     def members(self) -> DataFrame:
         """The rows, each with the columns of its cluster and its `centre_distance`."""
-        clusters = F.broadcast(self.clusters) if self.cluster_count <= LOCAL_CLUSTERS else self.clusters
-        distance = F.expr(f"sqrt({_squared_distance(self.scaler, 'centre')})")
-        return self.rows.join(clusters, "cluster_label").withColumn("centre_distance", distance)
+        key = ["cluster_label"]
+        if self.cluster_count <= LOCAL_CLUSTERS:
+            joined = self.rows.join(F.broadcast(self.clusters), key)
+        else:
+            joined = join_sparing_hot_keys(self.rows, self.clusters, key, "member_count", self.scaler.row_count)
+        return joined.withColumn("centre_distance", F.expr(f"sqrt({_squared_distance(self.scaler, 'centre')})"))
 
 
 class Score(NamedTuple):

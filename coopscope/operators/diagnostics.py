@@ -34,12 +34,11 @@ def assignment_drift(clustering: Clustering, new_rows: DataFrame) -> DataFrame:
 
     Shares that shift or distances that grow tell that the model should be trained again.
     """
-    model = clustering.model
     nearest = ("cluster_label", "centre_distance")
-    stored = model.assign(clustering.rows).select(*nearest, *named(is_new="false"))
-    new = model.predict(new_rows).select(*nearest, *named(is_new="true"))
+    stored = clustering.assign(clustering.rows).select(*nearest, *named(is_new="false"))
+    new = clustering.predict(new_rows).select(*nearest, *named(is_new="true"))
     by_centre = (
-        stored.union(new if model.labels else new.limit(0))
+        stored.union(new if clustering.cluster_count else new.limit(0))
         .groupBy("cluster_label")
         .agg(
             *named(
@@ -50,6 +49,6 @@ def assignment_drift(clustering: Clustering, new_rows: DataFrame) -> DataFrame:
             )
         )
     )
-    shift = f"try_divide(new_count, new_total) - try_divide(stored_count, {model.scaler.row_count}L)"
+    shift = f"try_divide(new_count, new_total) - try_divide(stored_count, {clustering.scaler.row_count}L)"
     counted = with_scalars(by_centre, new_rows.agg(*named(new_total="count(*)")))
     return counted.select("*", *named(share_shift=shift)).drop("new_total")

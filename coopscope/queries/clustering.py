@@ -81,5 +81,5 @@ def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label cleaned regencies with the nearest centre of the stored clustering, without training."""
     data = Folder(spark, data_dir)
-    model = stored_clustering(data.table("clustered_regencies")).model
-    return model.predict(data.table("regency_stats")).select("row_no", *REGENCY_KEY, "cluster_label", "centre_distance")
+    labelled = stored_clustering(data.table("clustered_regencies")).predict(data.table("regency_stats"))
+    return labelled.select("row_no", *REGENCY_KEY, "cluster_label", "centre_distance")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from coopscope.frames import local_table
-from coopscope.operators import clusters
+from coopscope.operators import clusters, nearest
 from coopscope.operators.blocks import PointBlocks
 from coopscope.operators.clusters import stored_clustering
 from coopscope.operators.kmeans import adjusted_rand_index, compare_starts, fit_kmeans
@@ -16,7 +16,7 @@ from coopscope.operators.knee import select_knees
 from coopscope.operators.lloyd import converge, fitting_moves
 from coopscope.operators.scaling import fit_scaler
 from coopscope.plans.train import load_model, prepare_features, train_cluster_model
-from coopscope.queries import clustering
+from coopscope.queries import clustering, evaluation
 from coopscope.schemas import FEATURES
 from coopscope.settings import Settings
 from coopscope.sources.folder import Folder, MissingInputError
@@ -26,6 +26,14 @@ from tests.helpers import assert_same_rows, distributed, stored
 XY = ("x", "y")
 
 
+def without_collected_centres(monkeypatch) -> None:
+    """Treat two clusters as too many to collect, and make the join's blocks and tiles small."""
+    monkeypatch.setattr(clusters, "LOCAL_CLUSTERS", 1)
+    monkeypatch.setattr(clusters, "MAX_MODEL_CENTRES", 1)
+    monkeypatch.setattr(nearest, "BLOCK_CENTRES", 1)
+    monkeypatch.setattr(nearest, "TILE_POINTS", 200)
+
+
 def plane(spark, points):
     return distributed(spark, [(n, *point) for n, point in enumerate(points)], "row_no bigint, x double, y double")
 
@@ -109,6 +117,29 @@ def test_equal_centres_tie_to_the_lower_label(spark):
     assert_same_rows(assigned, [(0, 8, 0.0), (1, 8, 0.0), (2, 7, 0.0)], tolerance=0)
 
 
+@pytest.mark.parametrize("on_grid", [False, True])
+def test_the_blocked_join_equals_the_projection_without_collecting_centres(spark, monkeypatch, on_grid):
+    random = np.random.default_rng(1)
+    # On the grid, many centres are equal and many rows are equally far from several.
+    points = random.integers(-6, 7, (3_000, 2)) * 1.0 if on_grid else random.standard_t(2, (3_000, 2))
+    points[::3] = points[0]
+    labelled = plane(spark, points[:300] * 2).selectExpr("*", "int(row_no * 7 % 300 - 100) AS cluster_label")
+    columns, rows = ("row_no", "x", "cluster_label", "centre_distance"), plane(spark, points)
+    expected = stored_clustering(labelled, XY).model.predict(rows).select(*columns).collect()
+
+    many = stored_clustering(labelled, XY)
+    without_collected_centres(monkeypatch)
+    assert_same_rows(many.predict(rows).select(*columns), expected, tolerance=0)
+    assert many.predict(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("query", [clustering.cluster_assign, evaluation.cluster_drift])
+def test_assigning_needs_no_model(spark, awkward_dir, monkeypatch, query):
+    expected = query(spark, awkward_dir).collect()
+    without_collected_centres(monkeypatch)
+    assert_same_rows(query(spark, awkward_dir), expected)
+
+
 def test_a_model_too_large_for_a_task_is_refused(spark, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_MODEL_CENTRES", 2)
     rows = plane(spark, [(1, 1)] * 3).selectExpr("*", "int(row_no) AS cluster_label")
