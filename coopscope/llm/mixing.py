@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopscope.frames import local_table
-from coopscope.llm.columns import fresh_name, with_fields
+from coopscope.llm.columns import fresh_name
 from coopscope.llm.tables import NARROW_ROW_BYTES, Scratch, lookup, stored
 
 # A Poisson count lies within so many standard deviations and counts of its mean, but for a chance below 2^-53.
@@ -37,7 +37,8 @@ def mix_sources(
     Adds repetition_rate, n_copies, copy_no (from 1) and shuffle_key, in place of any such columns.
 
     A null source is a source of its own. A null or empty text has size 0 and is repeated like the others of its
-    source; a source whose size is 0 is left out. Repeated rows draw the same count.
+    source; a source whose size is 0 is left out. A very long text counts with its whole size. Repeated rows draw
+    the same count, and their copies tie in `shuffle_key` and lie side by side. An empty table gives no rows.
     """
     if not all(0 <= value < math.inf for value in (volume, *(weights or {}).values())):
         raise ValueError("volume and weights must be finite and not negative")
@@ -53,17 +54,25 @@ def mix_sources(
     keyed = docs.select(F.struct("*").alias("document"), source, draw)
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
     copies = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance <= uniform))
-    run_starts = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies", F.lit(_RUN)))
-    name = fresh_name(docs, "copy")
-    copy = F.struct("repetition_rate", "n_copies", "copy_no", F.xxhash64("draw", "copy_no").alias("shuffle_key"))
-    repeated = (
+    plan, run, copy = (fresh_name(docs, name) for name in ("plan", "run", "copy"))
+    planned = F.struct("draw", "repetition_rate", copies.alias("n_copies")).alias(plan)
+    n_copies = F.col(plan)["n_copies"]
+    added = {
+        "repetition_rate": F.col(plan)["repetition_rate"],
+        "n_copies": n_copies,
+        "copy_no": F.col(copy),
+        "shuffle_key": F.xxhash64(F.col(plan)["draw"], copy),
+    }
+    return (
         lookup(keyed, distributions, "source", NARROW_ROW_BYTES + 8 * widest)
-        .select("document", "draw", "repetition_rate", copies.alias("n_copies"))
-        .withColumn("run", F.explode(run_starts))
-        .withColumn("copy_no", F.explode(F.sequence("run", F.least(F.col("run") + _RUN - 1, "n_copies"))))
-        .select("document.*", copy.alias(name))
+        # Spark fails to prune the fields of a struct below two generators, so the document is unpacked first.
+        .select("document.*", planned)
+        .withColumn(run, F.explode(F.when(n_copies > 0, F.sequence(F.lit(1), n_copies, F.lit(_RUN)))))
+        .withColumn(copy, F.explode(F.sequence(run, F.least(F.col(run) + _RUN - 1, n_copies))))
+        .withColumns(added)
+        .drop(plan, run, copy)
+        .orderBy("shuffle_key")
     )
-    return with_fields(repeated, F.col(name)).drop(name).orderBy("shuffle_key")
 
 
 def _rates(sizes: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, volume: float) -> DataFrame:
