@@ -216,7 +216,8 @@ def _packed_chunks(vocabulary: Vocabulary, arrays: Iterator[pa.Array]) -> Iterat
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the ids of the whole `text`, in place of any such column.
 
-    A null or empty text has no ids. The string of a special token is that token, and none is added.
+    A null or empty text has no ids, and no text is too long. The string of a special token is that token, and none
+    is added. Every row is returned with its other columns, repeated ones too, and an empty table gives none.
     """
 
     def work(vocabulary: Vocabulary, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -228,7 +229,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the text of `token_ids` with its special tokens, in place of any such column.
 
-    A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. Every row is
+    returned, and an empty table gives none.
     """
 
     def work(vocabulary: Vocabulary, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -240,7 +242,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`encode` and `decode` in one pass. Adds `packed_ids`, as little-endian 32-bit integers, and `decoded`."""
+    """`encode` and `decode` in one pass. Adds `packed_ids`, as little-endian 32-bit integers, and `decoded`.
+
+    Both are empty for a null text, and replace any input columns of these names. Rows are returned as in `encode`.
+    """
 
     def work(vocabulary: Vocabulary, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(vocabulary.tokens)

@@ -46,7 +46,8 @@ class LanguageIdentifier:
         `lang_pred` is the closest learned language, the first by name among equals, even where `rejected` says
         that the text is too unlike it. `score`, from 0 to 1, weighs it against the others and against none.
         A text that is null or has no letter is 'und' and rejected, with score 0 and a null cross-entropy; so is
-        every text if no language was learned. Input columns with the names of the added ones are replaced.
+        every text if no language was learned. A text of any length is scored whole. Every row is returned, repeated
+        ones too, and an empty table gives none. Input columns with the names of the added ones are replaced.
         """
 
         @F.arrow_udf("lang_pred string, score double, cross_entropy double, rejected boolean")
@@ -91,7 +92,7 @@ def fit_identifier(
 
     A language's rejection limit lies halfway between its own held-out texts and those of the nearest other
     language, or higher if more than `false_rejection` of its own would exceed that. A language with too few
-    texts to hold any out rejects nothing.
+    texts to hold any out rejects nothing. From an empty table no language is learned.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")

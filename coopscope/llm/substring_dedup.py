@@ -42,8 +42,9 @@ def remove_repeated_spans(
     white space, which is left as it is between kept words. Matches are judged on the input, not on what is left.
 
     A null text stays null, and a text without such a span stays as it is. A row with a null `doc_id` has no
-    place in the order and takes no part. Rows with the same id never remove anything from each other. Input
-    columns with the names of the added ones are replaced.
+    place in the order and takes no part. Rows with the same id never remove anything from each other. A text of
+    any length is searched whole, and an empty table gives no rows. Input columns with the names of the added ones
+    are replaced.
 
     `shard_words` is the size of an automaton. An anchor with more than `crowded_words` of text around it is
     split by routing each of its windows alone. Neither changes the result.

@@ -37,7 +37,8 @@ def top_inner_products(
 
     Rows with a null id, a null vector or a null component take no part. A shorter vector is padded with zeros,
     and a score beyond 64 bits is cut to that range. A repeated item can be found once for each of its rows, and
-    queries with the same id share one list. `task_rows` is about how many queries and items a task holds.
+    queries with the same id share one list, of the best scores of any of them. Other columns are ignored, whatever
+    their names. Without queries or items there are no rows. `task_rows` is about how many of each a task holds.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

@@ -1,3 +1,6 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from coopscope.llm import tables
@@ -8,3 +11,10 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, configure) -> None:
     """Take the paths of large tables: only a few hot keys fit into a broadcast."""
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 8 * tables.NARROW_ROW_BYTES)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+    return Path(os.environ["TOKENIZER_DIR"])

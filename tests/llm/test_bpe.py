@@ -1,10 +1,8 @@
 """BPE against the tokenizers library."""
 
 import hashlib
-import os
 import random
 import struct
-from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,12 +10,14 @@ from tokenizers import Tokenizer
 from coopscope.frames import local_table
 from coopscope.llm import bpe
 from coopscope.llm.queries import TOKENIZER_FILE, read_vocabulary, token_digests
+from coopscope.sources.folder import MissingInputError
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents
 
 
 @pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE))
+def library(tokenizer_dir) -> Tokenizer:
+    return Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE))
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
@@ -46,12 +46,28 @@ def test_decoding_of_any_ids_equals_the_library(spark, library):
     assert found == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.load_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+        bpe.load_vocabulary(tokenizer_dir / "word_bpe_49k.json")
 
 
-def test_an_empty_table(spark):
+def test_an_unnamed_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(MissingInputError, match="TOKENIZER_DIR"):
+        read_vocabulary()
+
+
+def test_a_round_trip_of_null_and_repeated_rows_with_clashing_columns(spark, library):
+    def packed(text: str | None) -> bytes:
+        return b"".join(struct.pack("<I", n) for n in library.encode(text or "", add_special_tokens=False).ids)
+
+    rows = [(None, text, "old", "old", "mine") for text in ODD_TEXTS] * 2
+    docs = documents(spark, rows, "packed_ids string, decoded string, record string")
+    found = bpe.round_trip(docs, read_vocabulary())
+    assert_same_rows(found, [(None, text, packed(text), text or "", "mine") for text in ODD_TEXTS] * 2)
+
+
+def test_an_empty_table(spark, tokenizer_dir):
     assert bpe.round_trip(documents(spark, []), read_vocabulary()).collect() == []
 
 

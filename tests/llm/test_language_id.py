@@ -1,11 +1,18 @@
 """Kneser-Ney models and language identification. The languages are made up for the test."""
 
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
+from statistics import fmean
+
 import numpy as np
 import pytest
 
 from coopscope.llm.kneser_ney import ALPHABET_SIZE, cross_entropies, fit_levels, probabilities
 from coopscope.llm.language_id import fit_identifier
 from coopscope.llm.queries import language_predictions, read_table
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "sch ung ei ber ü lo", "cc": "eau é oi que ment ne"}
@@ -15,6 +22,36 @@ def grams(*texts: str) -> np.ndarray:
     return np.array([list(map(ord, text)) for text in texts], np.uint64)
 
 
+def plain_grams(text: str) -> list[str]:
+    spaced = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [spaced[start : start + 4] for start in range(len(spaced) - 3)]
+
+
+def plain_model(texts: list[str]):
+    """A text's cross-entropy under interpolated Kneser-Ney of order 4, with counts in dictionaries."""
+    counts, follows, discounts = Counter(gram for text in texts for gram in plain_grams(text)), defaultdict(Counter), {}
+    for length in (3, 2, 1, 0):
+        tally = Counter(counts.values())
+        discounts[length] = tally[1] / (tally[1] + 2 * tally[2]) if tally[1] and tally[2] else 0.5
+        for gram, count in counts.items():
+            follows[gram[:-1]][gram[-1]] = count
+        counts = Counter(gram[1:] for gram in counts)
+
+    def probability(context: str, char: str) -> float:
+        lower, seen = probability(context[1:], char) if context else 1 / ALPHABET_SIZE, follows[context]
+        discount = discounts[len(context)]
+        return (max(seen[char] - discount, 0) + discount * len(seen) * lower) / seen.total() if seen else lower
+
+    return lambda text: fmean(-math.log2(probability(gram[:-1], gram[-1])) for gram in plain_grams(text))
+
+
+def test_cross_entropies_equal_the_plain_model():
+    samples = [[prose(n, 30, syllables=parts).title() for n in range(20)] for parts in SYLLABLES.values()]
+    texts = [f"{prose(n, n, syllables=parts)}, 12 Mal x!" for parts in [*SYLLABLES.values(), "да нет"] for n in (1, 50)]
+    found, _ = cross_entropies([fit_levels(sample, order=4) for sample in samples], texts)
+    assert found.T == pytest.approx(np.array([list(map(plain_model(sample), texts)) for sample in samples]))
+
+
 def test_probabilities_worked_by_hand():
     # Bigrams: ' a' and 'ab' twice, 'b ' three times, ' c' and 'cb' once, so the discount is 2 / (2 + 2 * 2).
     # Below, 'b' follows two characters and the three others follow one, so the discount is 3 / (3 + 2 * 1).
@@ -64,6 +101,23 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identifier.predict(documents(spark, [])).collect() == []
 
 
+def test_tied_languages_and_too_many(spark):
+    labelled = documents(spark, [(n, prose(n, 40), lang) for lang in "cba" for n in range(20)], "lang string")
+    assert fit_identifier(labelled).predict(documents(spark, [(1, prose(99, 20))])).first().lang_pred == "a"
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_identifier(labelled, max_languages=2)
+
+
+def test_held_out_labels_have_no_effect(spark, tmp_path):
+    rows = [(n, prose(n, 40, syllables=SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
+    relabelled = [(n, text, lang if zlib.crc32(str(n).encode()) % 5 else "zz") for n, text, lang in rows]
+    found = []
+    for name, table in (("true", rows), ("false", relabelled)):
+        documents(spark, table, "lang string").write.parquet(str(tmp_path / name / "documents.parquet"))
+        found.append(sorted(language_predictions(spark, str(tmp_path / name)).collect()))
+    assert_same_rows(*found)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     found = language_predictions(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
     held_out = found.where("held_out").select("lang", "lang_pred", "rejected").collect()

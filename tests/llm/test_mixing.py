@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopscope.llm.mixing import mix_sources
+from coopscope.llm.queries import read_table, source_mixture
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 
 
@@ -55,7 +56,20 @@ def test_odd_rows(spark):
     assert Counter(row.text for row in found) == {row.text: 2 * row.n_copies for row in found}
     assert {row.text for row in found} == set(ODD_TEXTS)
     assert {(row.source, row.copy) for row in found} == {("a", "mine")}
+    assert found[::2] == found[1::2]
 
 
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, [], "source string")).collect() == []
+
+
+def test_the_query_equals_the_plain_version(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").withColumn("draw", F.expr("xxhash64(42, doc_id, text)")).collect()
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc.source] += len(doc.text)
+    rates = {source: sizes.total() / size**0.5 / sum(n**0.5 for n in sizes.values()) for source, size in sizes.items()}
+    expected = {doc[:-1]: poisson_quantile(rates[doc.source], (doc.draw % 2**64 >> 11) / 2**53) for doc in docs}
+    found = source_mixture(spark, sample_dir).collect()
+    assert Counter(row[:5] for row in found) == Counter(expected)
+    assert [row.shuffle_key for row in found] == sorted(row.shuffle_key for row in found)

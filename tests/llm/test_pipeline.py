@@ -1,12 +1,15 @@
 """The five stages, one by one and as a whole."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from coopscope.llm import bpe
 from coopscope.llm.queries import read_vocabulary
 from coopscope.llm.tables import stored
-from tests.llm.corpus import documents, edited, prose
+from tests.helpers import assert_same_rows
+from tests.llm.corpus import documents, edited, near_copies, prose
 
 EXTRA = "lang string, source string, n_chars long, rejected string"
 NOTICE = "kalo mine suta riven"
@@ -27,7 +30,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus_dir):
+def test_every_stage_takes_effect(spark, corpus_dir, tokenizer_dir):
     docs, kept = spark.read.parquet(f"{corpus_dir}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, corpus_dir))
@@ -47,6 +50,42 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert sorted(row.decoded for row in decoded) == sorted(row.text for row in kept["source_mixing"])
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_one_copy_of_a_much_copied_article_stays_with_its_body(spark):
+    groups = [[prose(n, 60)] for n in range(30)]
+    groups += [near_copies(seed, *size) for seed, size in enumerate([(9, 0), (10, 0), (1_000, 0), (1_000, 2)])]
+    rows = [
+        (10_000 * number + n, f"{body}\nPosted by {prose(number, 1, 10**6)}\n{NOTICE}", "aa", "web", 0, "mine")
+        for number, group in enumerate(groups)
+        for n, body in enumerate(group)
+    ]
+    cleaned = stored(corpus_pipeline.drop_boilerplate(spark, stored(documents(spark, rows, EXTRA)), ""))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cleaned, "").select("doc_id", "text")
+    assert_same_rows(kept, [(10_000 * number, group[0]) for number, group in enumerate(groups)])
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_alone_on_odd_rows(spark, tokenizer_dir, name, stage):
+    worded = [*((n, prose(n, 60), "aa", "web", 1) for n in range(40)), (40, prose(40, 30_000), "aa", "web", None)]
+    worded += [(None, prose(41, 60), "aa", None, 1)]
+    wordless = [(n, text, None, "web", 0) for n, text in enumerate([None, "", " \n"] * 5, start=50)]
+    rows = [*worded, *wordless, *worded[:9]]
+    clashing = ("rejected", "dropped_lines", "kept", "copy_no", "token_ids", "text_hash", "document")
+    extra = ", ".join(["lang string, source string, n_chars long", *(f"{column} string" for column in clashing)])
+    docs = documents(spark, [(*row, *clashing) for row in rows], extra)
+
+    found = stage(spark, docs, "")
+    if name == "bpe_encoding":
+        decoded = bpe.decode(found, read_vocabulary()).select("doc_id", "decoded", "lang", "source")
+        assert_same_rows(decoded, [(row[0], row[1] or "", *row[2:4]) for row in rows])
+    elif name == "source_mixing":
+        copies = Counter(map(tuple, found.collect()))
+        assert set(copies) <= set(rows) and set(copies) & set(wordless)
+        assert all(copies[row] % 2 == 0 for row in worded[:9])
+    else:
+        assert_same_rows(found, {"language_id": worded + worded[:9], "near_dedup": worded + wordless}.get(name, rows))
+    assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_an_empty_corpus(spark, tmp_path, tokenizer_dir):
     documents(spark, [], EXTRA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

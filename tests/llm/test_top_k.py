@@ -47,6 +47,13 @@ def test_fewer_items_than_k(spark, rows):
     assert_same_rows(top_inner_products(table, table, 5), brute_force(rows, rows, 5))
 
 
+def test_different_queries_with_one_id_share_a_list(spark):
+    queries = local_table(spark, [(0, [1, 0]), (0, [0, 1])], SCHEMA)
+    items = local_table(spark, [(1, [9, 1]), (2, [2, 8]), (3, [7, 7]), (4, [0, 0])], SCHEMA)
+    found = top_inner_products(queries, items, 4, task_rows=2)
+    assert_same_rows(found, [(0, 1, 1, 9), (0, 2, 2, 8), (0, 3, 3, 7), (0, 4, 3, 7)])
+
+
 def test_coordinates_prune_where_lengths_cannot():
     rows = np.random.default_rng(1).normal(size=(1_000, 6))
     rows = (1_000 * rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(int)
