@@ -1,6 +1,7 @@
 """From raw documents to token ids for training, in five stages. This file belongs to `coopscope.llm`.
 
-Every stage takes (spark, docs, sf_dir), and all but the last return the columns of `documents`.
+Every stage takes (spark, docs, sf_dir), and all but the last return the columns of `documents`. Every stage works
+on whole texts of any length, drops other columns whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,33 +23,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the labelled languages, drop the texts that are in none of them, and fill in missing labels.
 
     Null texts and texts without a letter go too. Without any label no language is known, and nothing stays.
+    Repeated rows stay or go together.
     """
     accepted = filter_in_place(fit_identifier(docs).predict(docs), "NOT rejected")
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines with a recurring template, and the documents that had no others. Null and empty texts stay."""
+    """Remove the lines with a recurring template, and the documents that had no others.
+
+    Near copies and repeated rows count once, so they keep their body for the next stage. Null and empty texts stay.
+    """
     cleaned = filter_in_place(drop_template_lines(docs), r"size(dropped_lines) = 0 OR text RLIKE r'\S'")
     n_chars = F.when(F.size("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies keep the document with the least id. Texts without words are in no group."""
+    """Of every group of near copies keep the document with the least id, and of repeated rows one.
+
+    Null texts, texts without words and rows without an id are in no group.
+    """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and shuffle documents so that a source's share follows the square root of its size.
 
-    Copies keep their document's id. The documents without a source are one source.
+    Copies keep their document's id. The documents without a source are one source. Null and empty texts are
+    repeated like the others of their source, and repeated rows equally often.
     """
     return mix_sources(docs).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every text by its BPE ids. A null or empty text has none."""
+    """Replace every text by its BPE ids. A null or empty text has none, and repeated rows all stay."""
     encoded = bpe.encode(docs, read_vocabulary())
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
