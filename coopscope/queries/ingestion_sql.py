@@ -11,7 +11,9 @@ from coopscope.queries.common_sql import (
     local_number,
     truncated,
 )
-from coopscope.schemas import FEATURES
+from coopscope.schemas import COORDINATES, FEATURES, MEASURES, REGENCY_KEY
+
+_QUOTED = '"((?:[^"]|"")*)"?'
 
 
 def _coordinate(field: str) -> str:
@@ -19,6 +21,34 @@ def _coordinate(field: str) -> str:
         THEN json_extract(entry, '{field}')::DOUBLE ELSE 0 END"""
 
 
+def _csv_records(kind: str) -> str:
+    """(file_no, record_no, cells) of the files of a kind. The header is record 0."""
+    cell = rf"(?:{_QUOTED})?[^,\n]*"
+    return rf"""
+    SELECT file_no, generate_subscripts(records, 1) - 1 AS record_no, [
+        replace(regexp_extract(c, '^{_QUOTED}', 1), '""', '"') || regexp_replace(c, '^{_QUOTED}', '')
+        FOR c IN regexp_extract_all(',' || unnest(records), ',({cell})', 1)
+    ] AS cells
+    FROM (
+        SELECT file_no, [r FOR r IN regexp_extract_all(text, '({cell}?(?:,{cell}?)*)(?:\r?\n|$)', 1) IF r <> ''] records
+        FROM (SELECT *, regexp_replace(file_text, '^\x{{feff}}', '') AS text FROM landed_files)
+        WHERE file_kind = '{kind}'
+    )"""
+
+
+def _named_cell(name: str) -> str:
+    return f"if('{name}' IN header, coalesce(cells[list_position(header, '{name}')], ''), NULL)"
+
+
+def _plain_integer(text: str) -> str:
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS BIGINT), NULL)"
+
+
+def _plain_number(text: str) -> str:
+    is_plain = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
+    return f"[n FOR n IN [try_cast({text} AS DOUBLE)] IF isfinite(n) AND {is_plain}][1]"
+
+
 RAW_ROW_TRIAGE = f"""
 SELECT table_name, row_no, len(cells)::INT AS cell_count, {VERDICT} AS verdict
 FROM (
@@ -55,6 +85,21 @@ SELECT file_kind, province_id, regency_no, last(latitude ORDER BY file_no, place
     last(longitude ORDER BY file_no, place) AS longitude, count(*) AS entry_count
 FROM entries WHERE province_id IS NOT NULL AND regency_no IS NOT NULL GROUP BY ALL"""
 
+CSV_SCAN_RAW = f"""
+SELECT file_no, record_no, len(cells)::INT AS cell_count, array_to_string(cells, '|') AS row_text
+FROM ({_csv_records("regency_csv")}) WHERE record_no > 0"""
+
+CSV_SCAN_TYPED = f"""
+WITH records AS ({_csv_records("stats_csv")}), texts AS (
+    SELECT file_no, record_no, {each(_named_cell, (*REGENCY_KEY, "regency_name", *FEATURES))}
+    FROM records JOIN (SELECT file_no, cells AS header FROM records WHERE record_no = 0) USING (file_no)
+    WHERE record_no > 0
+)
+SELECT file_no, record_no, {each(_plain_integer, REGENCY_KEY)}, nullif(regency_name, '') AS regency_name,
+    {each(lambda name: f"if({name} IS NULL, NULL, coalesce({_plain_number(name)}, 0))", MEASURES)},
+    {each(_plain_number, COORDINATES)}
+FROM texts"""
+
 CSV_EXPORT_ROUND_TRIP = f"""
 SELECT * REPLACE (
     nullif(regency_name, '') AS regency_name, {each(lambda name: f"if(isnan({name}), NULL, {name})", FEATURES)}

@@ -1,6 +1,6 @@
 """The results of `naming` in DuckDB SQL."""
 
-from coopscope.queries.common_sql import json_of, json_string
+from coopscope.queries.common_sql import json_of, json_string, trimmed
 from coopscope.queries.evaluation_sql import CLUSTER_PROFILE
 
 
@@ -34,6 +34,34 @@ SELECT run_id,
     CASE WHEN status = 'ok' THEN content END AS completion_text
 FROM replies"""
 
+RESPONSE_PAYLOAD_EXTRACT = rf"""
+WITH texts AS (
+    SELECT run_id, status, {trimmed("completion_text")} AS text,
+        if(text ^@ '```', regexp_replace(regexp_replace(text, '^```(json)?\n', ''), '\n```$', ''), text) AS body
+    FROM ({COMPLETION_EXTRACT})
+), repaired AS (
+    SELECT run_id, status, array_to_string([
+        if(part ^@ '"', replace(replace(part, chr(10), '\n'), chr(13), '\r'), part)
+        FOR part IN regexp_extract_all(body, '"(?:[^"\\]|\\[^\r\n])*"|[^"]+|"')
+    ], '') AS text
+    FROM texts
+), payloads AS (
+    SELECT run_id, payload, json_extract(payload, '$.labels') AS labels,
+        if(status = 'ok' AND json_type(payload) IS DISTINCT FROM 'OBJECT', 'broken', status) AS status
+    FROM (SELECT *, {json_of("text")} AS payload FROM repaired)
+), names AS (
+    SELECT run_id, count(*) AS label_count, string_agg(key || '=' || name, '|' ORDER BY key) AS label_names
+    FROM (
+        SELECT run_id, entry.key, arg_max(coalesce({json_string("entry.value", "$.label_name")}, ''), entry.id) AS name
+        FROM payloads, json_each(labels) AS entry WHERE json_type(labels) = 'OBJECT' GROUP BY ALL
+    )
+    GROUP BY run_id
+)
+SELECT run_id, status, if(status = 'ok', coalesce({json_string("payload", "$.report")}, ''), NULL) AS report_text,
+    if(status = 'ok', coalesce(label_count, 0), NULL)::INT AS label_count,
+    if(status = 'ok', coalesce(label_names, ''), NULL) AS label_names
+FROM payloads LEFT JOIN names USING (run_id)"""
+
 LABEL_MAP_EXPLODE = f"""
 WITH reports AS (SELECT id, {json_of("labels_json")} AS labels FROM served_reports)
 SELECT reports.id, entry.key AS label_key,
