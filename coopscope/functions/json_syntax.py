@@ -24,6 +24,7 @@ _LEAF = rf"(?>{_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}){_
 _ITEM = rf"(?:\[{_SPACE}(?!\])|\{{{_SPACE}{_KEY})*+{_LEAF}(?:[\]}}]{_SPACE})*+"
 _ITEMS = rf"\A{_SPACE}{_ITEM}(?:,{_SPACE}(?:{_KEY})?+{_ITEM})*+\z"
 _SHRINKING_PASSES = 3
+_OUTLINE_PASSES = 32
 
 
 def nesting(text: str) -> str:
@@ -52,6 +53,29 @@ def is_valid_json(text: str) -> str:
     return pairs_up(nesting(text))
 
 
+def outline(stretch: str, in_string: str) -> str:
+    """A short stand-in for a stretch of a document that ends with a comma or with the document.
+
+    The outlines of a document's stretches, joined, are `outlined` JSON exactly if the document is valid. In them 's'
+    stands for a string, '0' for any other value or a list of values, and '?' for an invalid token. `in_string` tells
+    if the stretch begins inside a string. That the last string is closed must be checked apart.
+    """
+    text, scalar = f"if({in_string}, '\"', '') || {stretch}", f"{_NUMBER}|true|false|null"
+    tokens = rf"\A(?:[ \t\n\r\[\]{{}},:]++|{scalar}|{_STRING.removesuffix('\"')}(?:\"|\z))*+\z"
+    without_strings = f"regexp_replace({text}, {string(f'{ANY_STRING}?+')}, 's')"
+    marks = f"regexp_replace(regexp_replace({without_strings}, {string(scalar)}, '0'), {string(r'\s++')}, '')"
+    container = string(r"\[(?:[0s](?:,[0s])*+)?+\]|\{(?:s:[0s](?:,s:[0s])*+)?+\}")
+    members = string(r",([0s],)(?:[0s],)++|,(s:[0s],)(?:s:[0s],)++")
+    shrunk = f"""aggregate(sequence(1, {_OUTLINE_PASSES}), substr({marks}, 1 + int({in_string})),
+        (marks, _) -> regexp_replace(regexp_replace(marks, {container}, '0'), {members}, ',$1$2'))"""
+    return f"if({text} RLIKE {string(tokens)}, {shrunk}, '?')"
+
+
+def outlined(outlines: str) -> str:
+    """Joined outlines as JSON text."""
+    return f"""replace({outlines}, 's', '""')"""
+
+
 def without_deep_values(text: str) -> str:
     """A valid array or object, in which the containers below `KEPT_DEPTH` levels are emptied."""
     stretches = f"regexp_extract_all({text}, {string(rf'\G(?:[^"\[\]{{}}]++|{ANY_STRING})*+[\[\]{{}}]')}, 0)"

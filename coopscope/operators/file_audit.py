@@ -1,5 +1,7 @@
 """What is wrong with landed files, by the very rules with which their readers parse them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from coopscope.functions.csv_text import csv_records, csv_width, ends_in_quotes
@@ -12,16 +14,16 @@ DAMAGED = ("broken", "unclosed_quote")
 
 
 def inspect_pieces(pieces: DataFrame) -> DataFrame:
-    """(file_no, file_kind, piece_no, status, record_count, flawed_count, original) of every piece of a file.
+    """(file_no, file_kind, status, record_count, flawed_count, file_text) of every piece of a file.
 
     A flawed record is an array element without a region's key, or a CSV record of another width than the header.
-    `original` is kept only where the file may turn out to be damaged.
+    Only a damaged piece keeps its text.
     """
     is_geo, is_csv = f"file_kind IN {GEO_KINDS}", f"file_kind IN {CSV_KINDS}"
     texts = pieces.select("*", *named(json=f"if({is_geo}, file_text, NULL)", csv=f"if({is_csv}, file_text, NULL)"))
     widths = f"transform({csv_records('csv')}, record -> {csv_width('record')})"
     status = f"""CASE WHEN NOT coalesce({is_geo} OR {is_csv}, false) THEN 'unknown_kind'
-        WHEN piece_count = 1 AND coalesce(original, '') = '' THEN 'empty'
+        WHEN coalesce(file_text, '') = '' THEN 'empty'
         WHEN {is_geo} AND entries IS NULL THEN 'broken'
         WHEN {ends_in_quotes("csv")} THEN 'unclosed_quote'
         ELSE 'ok' END"""
@@ -30,10 +32,10 @@ def inspect_pieces(pieces: DataFrame) -> DataFrame:
     figures = named(
         record_count="bigint(greatest(array_size(entries), array_size(widths) - 1, 0))",
         flawed_count=f"bigint(coalesce(array_size({keyless}), array_size({ragged}), 0))",
-        original=f"if(status IN {DAMAGED} OR piece_count > 1, original, NULL)",
+        file_text=f"if(status IN {DAMAGED}, file_text, NULL)",
     )
     parsed = with_geo_entries(texts, "json").select("*", *named(widths=widths, status=status))
-    return parsed.select("file_no", "file_kind", "piece_no", "status", *figures)
+    return parsed.select("file_no", "file_kind", "status", *figures)
 
 
 def file_statuses(inspected: DataFrame) -> DataFrame:
@@ -47,7 +49,12 @@ def file_statuses(inspected: DataFrame) -> DataFrame:
     )
 
 
-def damaged_files(inspected: DataFrame, statuses: DataFrame) -> DataFrame:
-    """(file_no, file_kind, status, piece_no, file_text). The texts of a file's pieces, in order, are its text."""
-    suspects = inspected.where("original IS NOT NULL").select("file_no", "piece_no", *named(file_text="original"))
-    return statuses.where(f"status IN {DAMAGED}").select("file_no", "file_kind", "status").join(suspects, "file_no")
+def damaged_files(statuses: DataFrame, inspected: DataFrame, large: Iterable[DataFrame]) -> DataFrame:
+    """(file_no, file_kind, status, part_no, file_text). A large file comes in parts, which are its chunks."""
+    texts = inspected.where("file_text IS NOT NULL").select("file_no", *named(part_no="0L"), "file_text")
+    for chunks in large:
+        texts = texts.join(chunks.where("position = 0"), "file_no", "left_anti").union(chunks)
+    damaged = statuses.where(f"status IN {DAMAGED}").select("file_no", "file_kind", "status")
+    # Joined by file alone, all parts of a file would go to one task.
+    parts = damaged.join(texts.drop("file_text"), "file_no")
+    return parts.join(texts, ["file_no", "part_no"]).select(*parts.columns, "file_text")

@@ -1,15 +1,17 @@
 """Checking the landed files before a run. The readers pass over damaged files in silence; this job names them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coopscope.operators.file_audit import damaged_files, file_statuses, inspect_pieces
 from coopscope.session import checkpointed
 from coopscope.sources.folder import Folder
-from coopscope.sources.landing import CSV_KINDS, GEO_KINDS, PieceSizes, cut_large_files, list_files, read_pieces
-from coopscope.sources.pieces import CSV, JSON_ARRAY, as_pieces
+from coopscope.sources.landing import CSV_KINDS, GEO_KINDS, PieceSizes, landed, list_files, read_files
+from coopscope.sources.pieces import CSV_WIDTHS, JSON_ARRAY, as_pieces
 
-_FORMATS = dict.fromkeys(GEO_KINDS, JSON_ARRAY) | dict.fromkeys(CSV_KINDS, CSV)
+_FORMATS = {GEO_KINDS: JSON_ARRAY, CSV_KINDS: CSV_WIDTHS}
 
 
 def landed_file_audit(
@@ -25,32 +27,27 @@ def landed_file_audit(
 
     The status is the first that fits of 'unknown_kind', 'empty', 'broken' (a coordinate file that is not one valid
     JSON array), 'unclosed_quote' (a CSV file that ends inside quotes) and 'ok'. The result is written to
-    `file_audit`, and the texts of the broken and the unclosed files to `quarantined_files`.
+    `file_audit`, and the texts of the broken and the unclosed files to `quarantined_files`. A file over 32 MB lies
+    there in several rows, whose texts in the order of `part_no` are its text.
 
     With a `path`, the files there are checked as files of the given `kind`, and `audited_files` lists their URIs.
     """
     out = Folder.for_output(spark, out_dir)
     if path is None:
-        pieces = _landed_pieces(Folder(spark, data_dir).table("landed_files", spread=True), sizes)
+        table = Folder(spark, data_dir).table("landed_files", spread=True)
+        groups = [landed(table, kinds, file_format, sizes) for kinds, file_format in _FORMATS.items()]
+        unread = table.where(~F.col("file_kind").isin(*GEO_KINDS, *CSV_KINDS).eqNullSafe(True))
     elif kind is None:
-        raise ValueError(f"name the kind of the files at {path}: one of {', '.join(_FORMATS)}")
+        raise ValueError(f"name the kind of the files at {path}: one of {', '.join(GEO_KINDS + CSV_KINDS)}")
     else:
         listed = out.write_table("audited_files", list_files(spark, path, with_empty=True))
-        pieces = _pieces_at(path, listed, kind, sizes).withColumn("file_kind", F.lit(kind))
+        groups = [read_files(spark, path, _FORMATS[kinds], sizes, kind) for kinds in _FORMATS if kind in kinds]
+        unread = listed.where("size = 0" if groups else "true").withColumn("file_kind", F.lit(kind))
+
+    without_text = as_pieces(unread.selectExpr("file_no", "file_kind", "string(NULL) AS file_text"))
+    pieces = reduce(DataFrame.unionByName, (files.pieces() for files in groups), without_text)
     inspected = checkpointed(inspect_pieces(pieces))
     statuses = out.write_table("file_audit", file_statuses(inspected))
-    out.write_table("quarantined_files", damaged_files(inspected, statuses))
+    large = [files.chunks for files in groups if files.chunks is not None]
+    out.write_table("quarantined_files", damaged_files(statuses, inspected, large))
     return statuses
-
-
-def _landed_pieces(files: DataFrame, sizes: PieceSizes) -> DataFrame:
-    is_geo = F.col("file_kind").isin(*GEO_KINDS).eqNullSafe(True)
-    return as_pieces(files.where(~is_geo)).unionByName(cut_large_files(files.where(is_geo), JSON_ARRAY, sizes))
-
-
-def _pieces_at(path: str, listed: DataFrame, kind: str, sizes: PieceSizes) -> DataFrame:
-    """Files of no bytes, and those of an unknown kind, are not opened."""
-    unread = listed.where("size = 0" if kind in _FORMATS else "true").selectExpr("file_no", "string(NULL) AS file_text")
-    if kind not in _FORMATS:
-        return as_pieces(unread)
-    return as_pieces(unread).unionByName(read_pieces(listed.sparkSession, path, _FORMATS[kind], sizes))

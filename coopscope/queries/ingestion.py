@@ -11,13 +11,14 @@ from coopscope.sources.csv_files import read_typed_csv, scan_raw, scan_regency_s
 from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
 from coopscope.sources.json_files import geo_lookup, read_geo_lookup, read_json_records, write_json_records
-from coopscope.sources.landing import GEO_KINDS, REGENCY_CSV, REGENCY_GEO, STATS_CSV, files_of_kind, read_pieces
+from coopscope.sources.landing import GEO_KINDS, REGENCY_CSV, REGENCY_GEO, STATS_CSV, landed, read_files
+from coopscope.sources.pieces import CSV
 
 
 def _files(spark: SparkSession, data_dir: str, kind: str, path: str | None) -> DataFrame:
     if path is not None:
-        return read_pieces(spark, path)
-    return files_of_kind(Folder(spark, data_dir).table("landed_files", spread=True), kind)
+        return read_files(spark, path).pieces()
+    return landed(Folder(spark, data_dir).table("landed_files", spread=True), [kind], CSV).pieces()
 
 
 def html_table_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
