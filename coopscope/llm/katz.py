@@ -72,9 +72,11 @@ def score_with_model(
 
 
 class _Summary(NamedTuple):
+    """One order's n-grams in the training texts, the next order's hot contexts, and the sums of its own."""
+
     tokens: int
-    # How many n-grams have each count from 0. The last is for all higher counts.
-    tally: list[int]
+    distinct: int
+    discounts: np.ndarray
     busy: np.ndarray
     hot_sums: pd.DataFrame
 
@@ -112,17 +114,17 @@ class _Scoring:
             known = scratch.store(answered.applyInArrow(lambda row, sent: learn_words(row, sent, first), KNOWN_BLOCK))
             scratch.discard(hashed)
 
-            answers, summary, known_words = [], unigrams, sum(unigrams.tally[1:])
+            blocks, busy = _Blocks(known, layouts, [unigrams.discounts], [], unigrams.distinct), unigrams.busy
             for length in range(2, self.order + 1):
-                layouts = [*layouts, self._layout(length, tokens, summary.busy)]
-                weights, summary = self._ask(_Blocks(known, layouts, answers, known_words), busy_from, scratch)
-                answers = [*answers, weights.withColumn("order", F.lit(length))]
+                blocks = blocks._replace(layouts=[*blocks.layouts, self._layout(length, tokens, busy)])
+                answers, (_, _, discounts, busy, _) = self._ask(blocks, busy_from, scratch)
+                all_answers = [*blocks.answers, answers.withColumn("order", F.lit(length))]
+                blocks = blocks._replace(discounts=[*blocks.discounts, discounts], answers=all_answers)
             if self.keep_in:
-                figures = {"order": self.order, "train_tokens": unigrams.tokens, "known_words": known_words}
+                figures = {"order": self.order, "train_tokens": unigrams.tokens, "known_words": unigrams.distinct}
                 self.keep_in.write_record("model", figures)
 
-            score = partial(Block.scores, base_total=unigrams.tokens + known_words + 1)
-            scores = _Blocks(known, layouts, answers, known_words).apply(score, SCORES)
+            scores = blocks.apply(partial(Block.scores, base_total=unigrams.tokens + unigrams.distinct + 1), SCORES)
             return stored(scores.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long")))
 
     def _given_ngrams(self, order: int) -> DataFrame:
@@ -142,18 +144,20 @@ class _Scoring:
             packets = packets.union(ngrams.mapInArrow(send, packets.schema))
         shards, way_back = gather(packets, layout, scratch)
 
-        summary = _summarise(shards.drop(*ASKERS), layout, busy_from, scratch)
+        below = blocks.discounts[-1] if blocks.discounts else np.ones(1)
+        summarise = partial(tables.summaries, layout, below, busy_from)
+        summary = _add_up(scratch.store(shards.drop(*ASKERS).mapInArrow(summarise, tables.SUMMARY)))
         if self.given:
-            weigh = partial(tables.given_weights, summary.hot_sums)
+            weigh = partial(tables.given_weights, below, summary.hot_sums)
         else:
-            weigh = partial(tables.counted_weights, tables.good_turing_discounts(summary.tally), summary.hot_sums)
+            weigh = partial(tables.counted_weights, summary.discounts, below, summary.hot_sums)
         if self.keep_in:
-            rows = shards.drop(*ASKERS).mapInArrow(partial(tables.ngram_rows, layout, weigh), tables.NGRAMS)
-            self.keep_in.write_table(f"ngrams_{layout.order}", rows)
+            as_rows = partial(tables.ngram_rows, layout, summary.discounts, weigh)
+            self.keep_in.write_table(f"ngrams_{layout.order}", shards.drop(*ASKERS).mapInArrow(as_rows, tables.NGRAMS))
 
-        wanted = ("weights", "numbers", "counts") if layout.order == 1 else ("weights",)
+        wanted = (*tables.ANSWERED, "numbers") if layout.order == 1 else tables.ANSWERED
         schema = f"{shards.select('stop', *ASKERS).schema.toDDL()}, {binary_columns(*wanted)}"
-        weighed = scratch.store(shards.mapInArrow(partial(tables.with_weights, layout, weigh), schema))
+        weighed = scratch.store(shards.mapInArrow(partial(tables.with_answers, layout, weigh), schema))
         scratch.discard(shards)
         return way_back.answer(weighed, *wanted), summary
 
@@ -163,18 +167,19 @@ class _Blocks(NamedTuple):
 
     rows: DataFrame
     layouts: Sequence[Layout]
+    discounts: Sequence[np.ndarray] = ()
     answers: Sequence[DataFrame] = ()
     known_words: int = 0
 
     def apply(self, step: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        layouts, unknown_share = self.layouts, 1 / (self.known_words + 1)
+        layouts, discounts, unknown_share = self.layouts, self.discounts, 1 / (self.known_words + 1)
 
         def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in each_row(batches):
-                yield from step(Block(row, layouts, None, unknown_share)).to_batches()
+                yield from step(Block(row, layouts, discounts, None, unknown_share)).to_batches()
 
-        def answered(row: pa.Table, weights: pa.Table) -> pa.Table:
-            return step(Block(row, layouts, weights, unknown_share))
+        def answered(row: pa.Table, answers: pa.Table) -> pa.Table:
+            return step(Block(row, layouts, discounts, answers, unknown_share))
 
         if not self.answers:
             return self.rows.mapInArrow(alone, schema)
@@ -182,11 +187,11 @@ class _Blocks(NamedTuple):
         return self.rows.groupBy("block").cogroup(all_answers).applyInArrow(answered, schema)
 
 
-def _summarise(shards: DataFrame, layout: Layout, busy_from: float, scratch: Scratch) -> _Summary:
-    parts = scratch.store(shards.mapInArrow(partial(tables.summaries, layout, busy_from), tables.SUMMARY))
+def _add_up(parts: DataFrame) -> _Summary:
     sums = [F.sum(F.col("tally")[count]) for count in range(tables.MAX_DISCOUNTED + 3)]
     tokens, *tally = (value or 0 for value in parts.agg(F.sum("tokens"), *sums).first())
     terms = parts.select(F.inline("hot")).select("context", F.posexplode("sums").alias("term", "value"))
     hot = terms.groupBy("context", "term").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     busy = parts.select(F.explode("busy")).toArrow()[0].to_numpy()
-    return _Summary(tokens, tally, busy, hot.pivot(index="context", columns="term", values="value"))
+    hot_sums = hot.pivot(index="context", columns="term", values="value")
+    return _Summary(tokens, sum(tally[1:]), tables.good_turing_discounts(tally), busy, hot_sums)

@@ -1,7 +1,7 @@
 """What a shard of a Katz model does with its n-grams: weighing them, and keeping them as rows. These run inside tasks.
 
-A shard answers an n-gram with one weight: its discounted probability, or if it is unseen its context's backoff
-weight, negated.
+A seen n-gram's probability is its discounted count over its context's total. It travels as these two integers, which
+take a third of the bytes of their quotient. An unseen one is answered with its context's backoff weight.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,12 +13,13 @@ import pyarrow as pa
 from coopscope.llm.ngram_routes import ASKERS, Layout, extend
 from coopscope.llm.packed import columns_of, each_row, flat
 
-# What travels with the n-grams while a model is counted, and while a stored one is applied.
-COUNTED = ("counts", "uses", "lower")
-GIVEN = ("counts", "uses", "numbers", "discounted", "backoff")
+# What travels with the n-grams while a model is counted, while a stored one is applied, and back from the shards.
+COUNTED = ("counts", "uses", "lower_counts", "lower_totals")
+GIVEN = ("counts", "uses", "numbers", "totals", "backoff")
+ANSWERED = ("counts", "totals", "backoff")
 
 # The rows of a stored model. A unigram's `word` is a hash of its text, and its `number` stands for it from then on.
-NGRAMS = "context long, word long, number long, count long, probability double, backoff double"
+NGRAMS = "context long, word long, number long, count long, total long, probability double, backoff double"
 SUMMARY = "tokens long, tally array<long>, busy array<long>, hot array<struct<context: long, sums: array<double>>>"
 
 # Good-Turing discounts the counts up to this one.
@@ -26,7 +27,7 @@ MAX_DISCOUNTED = 5
 # The number of all words that a stored model does not know.
 _UNKNOWN = -1
 
-# From a shard, the discounted probability of each n-gram and the backoff weight of its context.
+# From a shard, the total and the backoff weight of each n-gram's context.
 Weigh = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
@@ -45,11 +46,18 @@ def good_turing_discounts(tally: Sequence[int]) -> np.ndarray:
     return np.array([1, *(1 - 0.5 / np.arange(1, MAX_DISCOUNTED + 1)), 1])
 
 
-def summaries(layout: Layout, busy_from: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def seen_probabilities(counts: np.ndarray, totals: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """The discounted probabilities of n-grams; 0 for an unseen one."""
+    return counts * discounts[np.minimum(counts, len(discounts) - 1)] / np.maximum(totals, 1)
+
+
+def summaries(
+    layout: Layout, below: np.ndarray, busy_from: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """What must be known across shards: the tally of counts, the next order's hot contexts, and sums for this one's."""
     for shard in each_row(batches):
         contexts, counts = flat(shard, "contexts"), flat(shard, "counts")
-        busy, sums = flat(shard, "uses") > busy_from, _context_sums(shard, layout.is_hot(contexts))[0]
+        busy, sums = flat(shard, "uses") > busy_from, _context_sums(shard, below, layout.is_hot(contexts))[0]
         summary = {
             "tokens": counts.sum(),
             "tally": np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3),
@@ -61,77 +69,86 @@ def summaries(layout: Layout, busy_from: float, batches: Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist([summary], pa.schema(zip(summary, types, strict=True)))
 
 
-def counted_weights(discounts: np.ndarray, hot: pd.DataFrame, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Counts as discounted probabilities, and the backoff weights with which each context's add up to 1."""
-    sums, rows = _whole_sums(shard, hot)
+def counted_weights(
+    discounts: np.ndarray, below: np.ndarray, hot: pd.DataFrame, shard: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The totals and backoff weights with which each context's probabilities add up to 1."""
+    sums, rows = _whole_sums(shard, below, hot)
     (seen, covered), by_count = sums[:, :2].T, sums[:, 2 : len(discounts)]
     spared = by_count @ (1 - discounts[1:-1])
     # A context that has spared nothing counts one more occurrence, which it leaves to unseen words.
-    extra, counts = spared == 0, flat(shard, "counts")
+    extra = spared == 0
     backoff = (spared + extra) / (seen + extra) / np.maximum(1 - covered, np.finfo(float).eps)
-    return counts * discounts[np.minimum(counts, len(discounts) - 1)] / (seen + extra)[rows], backoff[rows]
+    return (seen + extra).astype(np.int64)[rows], backoff[rows]
 
 
-def given_weights(hot: pd.DataFrame, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The weights that a stored model has sent along. A context that it does not know backs off with weight 1."""
-    sums, rows = _whole_sums(shard, hot)
+def given_weights(below: np.ndarray, hot: pd.DataFrame, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Those that a stored model has sent along. A context that it does not know backs off with weight 1."""
+    sums, rows = _whole_sums(shard, below, hot)
     known, total = sums.T
-    return flat(shard, "discounted"), np.divide(total, known, out=np.ones_like(total), where=known > 0)[rows]
+    return flat(shard, "totals"), np.divide(total, known, out=np.ones_like(total), where=known > 0)[rows]
 
 
-def _context_sums(shard: pa.RecordBatch, chosen: np.ndarray | slice = slice(None)) -> tuple[pd.DataFrame, np.ndarray]:
+def _context_sums(
+    shard: pa.RecordBatch, below: np.ndarray, chosen: np.ndarray | slice = slice(None)
+) -> tuple[pd.DataFrame, np.ndarray]:
     """Sums over the chosen n-grams of each context, and each of these n-grams' row in that frame.
 
-    While counting: the context's count, the lower order's probability of its seen words, and its occurrences in
-    n-grams of each count that may be discounted. With a stored model: its known n-grams, and their backoff weights.
+    While counting: the context's count, the probability of its seen words under the order whose discounts are
+    `below`, and its occurrences in n-grams of each count that may be discounted. With a stored model: its known
+    n-grams, and their backoff weights.
     """
     rows, contexts = pd.factorize(flat(shard, "contexts")[chosen])
     counts = flat(shard, "counts")[chosen]
-    if "lower" in shard.column_names:
-        terms = [counts, flat(shard, "lower")[chosen], *(n * (counts == n) for n in range(1, MAX_DISCOUNTED + 1))]
-    else:
+    if "backoff" in shard.column_names:
         terms = [counts > 0, flat(shard, "backoff")[chosen]]
+    else:
+        lower = seen_probabilities(flat(shard, "lower_counts")[chosen], flat(shard, "lower_totals")[chosen], below)
+        terms = [counts, lower, *(n * (counts == n) for n in range(1, MAX_DISCOUNTED + 1))]
     return pd.DataFrame(np.column_stack([np.bincount(rows, values) for values in terms]), contexts, dtype=float), rows
 
 
-def _whole_sums(shard: pa.RecordBatch, hot: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _whole_sums(shard: pa.RecordBatch, below: np.ndarray, hot: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """`_context_sums`, with those of the hot contexts taken over all shards."""
-    sums, rows = _context_sums(shard)
+    sums, rows = _context_sums(shard, below)
     whole = hot.reindex(index=sums.index, columns=sums.columns).to_numpy(float)
     return np.where(np.isnan(whole), sums.to_numpy(), whole), rows
 
 
 def _numbers(layout: Layout, shard: pa.RecordBatch) -> np.ndarray:
-    """The number of each n-gram's word. It comes from the word's place in its shard, and is shorter than a hash."""
+    """The number of each n-gram's word. It comes from the word's rank in its shard, so frequent ones are short."""
     if layout.order > 1:
         return flat(shard, "words")
     if "numbers" in shard.column_names:
         return np.where(given := flat(shard, "numbers"), given, _UNKNOWN)
-    return np.arange(len(flat(shard, "counts"))) * layout.shards + shard["stop"][0].as_py() + 1
+    ranks = np.argsort(np.argsort(-flat(shard, "uses"), kind="stable"))
+    return ranks * layout.shards + shard["stop"][0].as_py() + 1
 
 
-def with_weights(layout: Layout, weigh: Weigh, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's askers, and the values that they ask for: weights, and for words also numbers and counts."""
+def with_answers(layout: Layout, weigh: Weigh, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's askers with the `ANSWERED` values, and for words also their numbers."""
     for shard in each_row(batches):
-        discounted, backoff = weigh(shard)
-        arrays = {"weights": np.where(discounted > 0, discounted, -backoff)}
+        counts, (totals, backoff) = flat(shard, "counts"), weigh(shard)
+        arrays = {"counts": counts, "totals": totals, "backoff": backoff * (counts == 0)}
         if layout.order == 1:
-            arrays |= {"numbers": _numbers(layout, shard), "counts": flat(shard, "counts")}
+            arrays["numbers"] = _numbers(layout, shard)
         yield pa.record_batch({name: shard[name] for name in ("stop", *ASKERS)} | columns_of(arrays))
 
 
-def ngram_rows(layout: Layout, weigh: Weigh, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ngram_rows(
+    layout: Layout, discounts: np.ndarray, weigh: Weigh, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The n-grams that the training texts have, as `NGRAMS`."""
     for shard in each_row(batches):
-        counts, (probability, backoff) = flat(shard, "counts"), weigh(shard)
+        counts, (totals, backoff) = flat(shard, "counts"), weigh(shard)
         keys = {"context": flat(shard, "contexts"), "word": flat(shard, "words"), "number": _numbers(layout, shard)}
-        rows = pa.record_batch(keys | {"count": counts, "probability": probability, "backoff": backoff})
-        yield rows.filter(counts > 0)
+        weights = {"probability": seen_probabilities(counts, totals, discounts), "backoff": backoff}
+        yield pa.record_batch(keys | {"count": counts, "total": totals} | weights).filter(counts > 0)
 
 
 def given_packets(layout: Layout, sender_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packets of `GIVEN` values from rows of `NGRAMS` with a `sender`, of which about so many are sent at a time."""
-    sources = ("context", "word", "count", "count", "number", "probability", "backoff")
+    sources = ("context", "word", "count", "count", "number", "total", "backoff")
     waiting = []
 
     def send() -> list[pa.RecordBatch]:

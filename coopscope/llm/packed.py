@@ -14,8 +14,9 @@ Rows = pa.Table | pa.RecordBatch
 
 # What the binary columns hold. The shuffle's own compression would leave them twice as large.
 _PACKED = {
-    **dict.fromkeys(("contexts", "words", "numbers", "counts", "uses"), np.dtype("<i8")),
-    **dict.fromkeys(("lower", "discounted", "backoff", "weights"), np.dtype("<f8")),
+    **dict.fromkeys(("contexts", "words", "numbers", "uses"), np.dtype("<i8")),
+    **dict.fromkeys(("counts", "totals", "lower_counts", "lower_totals"), np.dtype("<i8")),
+    "backoff": np.dtype("<f8"),
     **dict.fromkeys(("tokens", "steps", "onward"), np.dtype("<i4")),
 }
 

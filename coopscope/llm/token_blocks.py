@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from coopscope.llm.ngram_routes import Layout, distinct_pairs, extend, in_asked_order
-from coopscope.llm.packed import Rows, columns_of, flat
+from coopscope.llm.ngram_tables import ANSWERED, seen_probabilities
+from coopscope.llm.packed import Rows, binary_columns, columns_of, flat
 from coopscope.llm.words import Words, bounds_of, ranges, text_chunks
 
 BLOCK = "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, tokens binary, words binary"
-KNOWN_BLOCK = f"{BLOCK}, counts binary, weights binary"
+KNOWN_BLOCK = f"{BLOCK}, {binary_columns(*ANSWERED)}"
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -42,9 +43,9 @@ def pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def learn_words(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
-    """A block whose word hashes have become the model's numbers, each with its count and unigram weight."""
+    """A block whose word hashes have become the model's numbers, each with the answer for its unigram."""
     hashes = flat(block, "words")
-    found = in_asked_order(answers, layout.digits(0, np.zeros_like(hashes), hashes), ("numbers", "counts", "weights"))
+    found = in_asked_order(answers, layout.digits(0, np.zeros_like(hashes), hashes), ("numbers", *ANSWERED))
     kept = {name: block[name] for name in block.column_names}
     return pa.table(kept | columns_of({"words": found.pop("numbers"), **found}))
 
@@ -55,6 +56,8 @@ class Block:
 
     row: Rows
     layouts: Sequence[Layout]
+    # The Good-Turing factors of each order that has been answered.
+    discounts: Sequence[np.ndarray]
     answers: pa.Table | None = None
     # What an unknown word gets of the probability that the unigrams leave over.
     unknown_share: float = 0.0
@@ -79,31 +82,36 @@ class Block:
         examples, places = distinct_pairs(contexts, words)
         return contexts[examples], words[examples], places
 
+    def answered(self, order: int) -> list[np.ndarray]:
+        """The `ANSWERED` values of each token's n-gram."""
+        if order == 1:
+            return [flat(self.row, name)[self.tokens] for name in ANSWERED]
+        *grams, places = self.grams(order)
+        answers, digits = self.answers.filter(pc.field("order") == order), self.layouts[order - 1].digits(0, *grams)
+        return [values[places] for values in in_asked_order(answers, digits, ANSWERED).values()]
+
     def probabilities(self, order: int) -> np.ndarray:
         """Per token: its n-gram's discounted probability if that was seen, else the backoff times the lower order's."""
         if order == 0:
             return np.full(len(self.tokens), self.unknown_share)
-        if order == 1:
-            weights = flat(self.row, "weights")[self.tokens]
-        else:
-            *grams, places = self.grams(order)
-            answers, digits = self.answers.filter(pc.field("order") == order), self.layouts[order - 1].digits(0, *grams)
-            weights = in_asked_order(answers, digits, ["weights"])["weights"][places]
-        return np.where(weights > 0, weights, -weights * self.probabilities(order - 1))
+        counts, totals, backoff = self.answered(order)
+        seen = seen_probabilities(counts, totals, self.discounts[order - 1])
+        return np.where(counts > 0, seen, backoff * self.probabilities(order - 1))
 
     def packets(self, values: Sequence[str]) -> pa.Table:
-        """The n-grams of the highest order with some values, which are 0 but for these three.
+        """The n-grams of the highest order with some values, which are 0 unless the block knows them.
 
-        `uses` counts an n-gram in all texts, `counts` in the training texts, and `lower` is its probability under
-        the order below if it is in one.
+        `uses` counts an n-gram in all texts, and `counts` in the training texts. If it is in one, `lower_counts` and
+        `lower_totals` are the answer that it had in the order below.
         """
         layout = self.layouts[-1]
         contexts, words, places = self.grams(layout.order)
         trained = np.repeat(flat(self.row, "trains"), self.lengths)
-        arrays = {"contexts": contexts, "words": words} | {name: np.zeros(len(words)) for name in values}
-        arrays |= {"counts": np.bincount(places[trained], minlength=len(words)), "uses": np.bincount(places)}
-        if "lower" in values and layout.order > 1:
-            arrays["lower"][places[trained]] = self.probabilities(layout.order - 1)[trained]
+        arrays = {"contexts": contexts, "words": words} | {name: np.zeros_like(words) for name in values}
+        arrays |= {"counts": np.bincount(learned := places[trained], minlength=len(words)), "uses": np.bincount(places)}
+        if "lower_counts" in values and layout.order > 1:
+            counts, totals, _ = self.answered(layout.order - 1)
+            arrays["lower_counts"][learned], arrays["lower_totals"][learned] = counts[trained], totals[trained]
         return layout.packets(self.row["block"][0].as_py(), arrays)
 
     def scores(self, base_total: int) -> pa.Table:
