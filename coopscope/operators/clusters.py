@@ -22,7 +22,7 @@ from coopscope.session import checkpointed
 
 # The statistics of so many clusters are small enough to be collected and broadcast. More stay on the executors.
 LOCAL_CLUSTERS = 1_000
-# A model, which streams and further training need, is held whole by every task. So many centres take about 16 MB.
+# A `ClusterModel` is held whole by every task. So many centres take about 16 MB. More need a `CentreTable`.
 MAX_MODEL_CENTRES = 200_000
 # Distances to this many centres fit in generated code that the JVM still compiles. More are looped over.
 _UNROLLED_CENTRES = 12
@@ -85,6 +85,20 @@ class ClusterModel:
         return f"from_json('{json.dumps(self.centres.tolist())}', 'array<array<double>>')"
 
 
+@dataclass(frozen=True, eq=False)
+class CentreTable:
+    """Any number of centres in scaled space, as stored rows of (cluster_label, centre) that are never collected."""
+
+    scaler: Scaler
+    centres: DataFrame
+
+    def assign(self, scaled: DataFrame) -> DataFrame:
+        """Like `ClusterModel.assign`, but by a join. The rows need a unique `row_no`."""
+        points = scaled.select("row_no", *named(point=array(self.scaler.columns)))
+        nearest = nearest_centres(points, self.centres, len(self.scaler.columns))
+        return scaled.drop("cluster_label", "centre_distance").join(nearest, "row_no")
+
+
 def _squared_distance(scaler: Scaler, centre: str | Sequence[str]) -> str:
     """From a row's scaled columns to a centre, given as an array column or as one expression per feature."""
     coordinates = [f"{centre}[{index}]" for index in range(len(scaler.features))] if isinstance(centre, str) else centre
@@ -109,6 +123,11 @@ class Clustering:
         """Quality scores compare clusters, and mean nothing when every row is alone in its own."""
         return 2 <= self.cluster_count < self.scaler.row_count
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every task can hold and go through all clusters. This decides plans, never results."""
+        return self.cluster_count <= LOCAL_CLUSTERS
+
     @cached_property
     def model(self) -> ClusterModel:
         """The collected centres. Describing and scoring the clusters, and assigning rows to them, do not need it."""
@@ -119,12 +138,8 @@ class Clustering:
         return ClusterModel(self.scaler, tuple(label for label, _ in found), centres)
 
     def assign(self, scaled: DataFrame) -> DataFrame:
-        """Like `ClusterModel.assign`, for any number of clusters. The rows need a unique `row_no`."""
-        if self.cluster_count <= LOCAL_CLUSTERS:
-            return self.model.assign(scaled)
-        points = scaled.select("row_no", *named(point=array(self.scaler.columns)))
-        nearest = nearest_centres(points, self.clusters, len(self.scaler.columns))
-        return scaled.drop("cluster_label", "centre_distance").join(nearest, "row_no")
+        """Set `cluster_label` and `centre_distance` from the nearest of any number of centres."""
+        return (self.model if self.is_small else CentreTable(self.scaler, self.clusters)).assign(scaled)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Scale rows as the clustered ones are, and `assign` them."""
@@ -133,7 +148,7 @@ class Clustering:
     def members(self) -> DataFrame:
         """The rows, each with the columns of its cluster and its `centre_distance`."""
         key = ["cluster_label"]
-        if self.cluster_count <= LOCAL_CLUSTERS:
+        if self.is_small:
             joined = self.rows.join(F.broadcast(self.clusters), key)
         else:
             joined = join_sparing_hot_keys(self.rows, self.clusters, key, "member_count", self.scaler.row_count)

@@ -26,7 +26,7 @@ from coopscope.sources.folder import Folder
 from coopscope.sources.html_tables import page_tables
 from coopscope.sources.landing import REGENCY_GEO
 from coopscope.streaming.batch_log import BatchLog
-from coopscope.streaming.sinks import append_to_table, drain, maintain_rollup, newest_by
+from coopscope.streaming.sinks import append_in_batches, append_to_table, drain, maintain_rollup, newest_by
 
 _HOUR = ("fetch_day", "fetch_hour")
 _PROGRESS_COUNTS = ("row_count", "usable_count", "rejected_count")
@@ -121,7 +121,11 @@ def stream_fetch_progress(
 def stream_cluster_assign(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Clean, locate and label arriving raw rows with the centres of the stored clustering."""
+    """Clean, locate and label arriving raw rows with the centres of the stored clustering.
+
+    The rows are appended to `labelled_regencies`. Over 1,000 centres take a join, which a stream can run only batch
+    by batch; the rows then go to `labelled_regency_batches`.
+    """
     data, out = Folder(spark, data_dir), Folder.for_output(spark, out_dir)
     # The lookup is stored once, or every batch would parse the coordinate files again.
     lookup, clustering = together(
@@ -131,8 +135,14 @@ def stream_cluster_assign(
     )
     raw = data.stream("raw_regencies", settings.files_per_batch)
     cleaned = clean_regencies(raw, lookup, settings.province_recoding)
-    labelled = clustering.model.predict(cleaned).select(*TABLES["clustered_regencies"], "centre_distance")
-    stored = append_to_table(labelled, out, "labelled_regencies")
+
+    def label(rows: DataFrame) -> DataFrame:
+        return clustering.predict(rows).select(*TABLES["clustered_regencies"], "centre_distance")
+
+    if clustering.is_small:
+        stored = append_to_table(label(cleaned), out, "labelled_regencies")
+    else:
+        stored = append_in_batches(cleaned, label, out, "labelled_regency_batches")
     return stored.select("row_no", *REGENCY_KEY, "cluster_label", "centre_distance")
 
 

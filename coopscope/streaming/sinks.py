@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from coopscope.frames import local_table
 from coopscope.operators.ordering import keep_last
+from coopscope.session import checkpointed
 from coopscope.sources.folder import Folder
 from coopscope.streaming.batch_log import BatchLog, BucketedLog
 
@@ -25,6 +27,19 @@ def append_to_table(stream: DataFrame, out: Folder, name: str) -> DataFrame:
     return out.spark.read.schema(stream.schema).parquet(path)
 
 
+def append_in_batches(stream: DataFrame, step: Callable[[DataFrame], DataFrame], out: Folder, name: str) -> DataFrame:
+    """Like `append_to_table`, after a step that only a batch can take. A replayed batch replaces its own partition."""
+    path = out.path(f"{name}.parquet")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        step(checkpointed(batch)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    drain(stream.writeStream.foreachBatch(write), out, name)
+    if not out.has_table(name):
+        return step(local_table(out.spark, [], stream.schema))
+    return out.spark.read.parquet(path).drop("batch_id")
+
+
 def newest_by(group: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """How the batches of a rollup merge: a group's row from the latest batch replaces the earlier ones."""
     return partial(keep_last, keys=group, order=["batch_id"])

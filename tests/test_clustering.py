@@ -20,6 +20,7 @@ from coopscope.queries import clustering, evaluation
 from coopscope.schemas import FEATURES
 from coopscope.settings import Settings
 from coopscope.sources.folder import Folder, MissingInputError
+from coopscope.streaming.jobs import stream_cluster_assign
 from tests import brute_force
 from tests.helpers import assert_same_rows, distributed, stored
 
@@ -133,7 +134,9 @@ def test_the_blocked_join_equals_the_projection_without_collecting_centres(spark
     assert many.predict(rows.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("query", [clustering.cluster_assign, evaluation.cluster_drift])
+@pytest.mark.parametrize(
+    "query", [clustering.cluster_assign, clustering.kmeans_refine, evaluation.cluster_drift, stream_cluster_assign]
+)
 def test_assigning_needs_no_model(spark, awkward_dir, monkeypatch, query):
     expected = query(spark, awkward_dir).collect()
     without_collected_centres(monkeypatch)
