@@ -11,7 +11,8 @@ ROW_KEY = ["id_hash", "text_hash"]
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+    # Splitting at one plain character is several times as fast as matching each word.
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " "), " "), "")
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -42,22 +42,23 @@ class TemplateTree:
             raise ValueError(f"parameters out of range: {self}")
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add to each `line` its tokens, its leaf, and how many more of its tokens may be fields.
+        """Add to each `line` its tokens, how many are plain words, how many of these may be fields, and its leaf.
 
         A line that is mostly numbers is data, not a template, so it keeps its tokens.
         """
         masked = F.transform("words", lambda word: F.when(word.rlike(_FIELD_MARK), WILDCARD).otherwise(word))
-        plain = F.size(F.array_remove("masked", WILDCARD))
-        is_template = 2 * plain >= F.size("words")
-        at_least = (plain > max(self.leading_tokens, 1)).cast("int")
+        plain = F.col("plain")
+        is_template, at_least = 2 * plain >= F.size("words"), (plain > max(self.leading_tokens, 1)).cast("int")
         fields = F.least(F.greatest(F.floor(plain * self.max_field_share), at_least), F.lit(self.max_fields))
         return (
             lines.withColumn("words", words_of("line"))
             .withColumn("masked", F.when(F.col("line").rlike(_FIELD_MARK), masked).otherwise(F.col("words")))
+            .withColumn("plain", F.size(F.array_remove("masked", WILDCARD)))
             .withColumn("tokens", F.when(is_template, F.col("masked")).otherwise(F.col("words")))
+            .withColumn("n_plain", F.when(is_template, plain).otherwise(F.size("words")))
             .withColumn("fields", F.when(is_template, fields.cast("int")).otherwise(0))
             .withColumn("leaf", F.xxhash64(F.size("tokens"), "fields", F.slice("tokens", 1, self.leading_tokens)))
-            .select(*lines.columns, "tokens", "fields", "leaf")
+            .select(*lines.columns, "tokens", "n_plain", "fields", "leaf")
         )
 
     def parts(self) -> Column:
@@ -123,9 +124,8 @@ def _suspect_lines(texts: DataFrame, tree: TemplateTree, scratch: Scratch) -> Da
         "parts": tree.parts(),
         "anchors": anchors("tokens"),
         "n_words": F.size("tokens"),
-        "n_plain": F.size(F.array_remove("tokens", WILDCARD)),
     }
-    lines = scratch.store(parsed.withColumns(features).select(*ROW_KEY, "line_no", *features))
+    lines = scratch.store(parsed.withColumns(features).select(*ROW_KEY, "line_no", "n_plain", *features))
     parts = lines.withColumn("part", F.explode("parts"))
     uses = parts.groupBy("part").agg(F.count("*").alias("uses"))
     frequent = scratch.store(uses.where(F.col("uses") >= tree.min_documents))
