@@ -8,8 +8,8 @@ from coopscope.functions.sql import string
 
 # Spark's parser gives up beyond so many levels of nesting, and beyond so many characters in a number.
 PARSER_LIMIT = 1000
-# And beyond so many characters in a key.
-MAX_KEY_LENGTH = 50_000
+# It takes any key of so many characters: its limit is 50,000 UTF-16 units, and a character has up to two.
+MAX_KEY_LENGTH = 25_000
 # So many levels are read of a document that is nested too deeply.
 KEPT_DEPTH = 500
 

@@ -12,22 +12,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopscope.functions.json_strings import set_aside, with_stand_ins
 from coopscope.functions.json_syntax import KEPT_DEPTH, nesting, pairs_up, without_deep_values, without_long_numbers
 from coopscope.functions.sql import string
 
 TOO_LARGE = "valid JSON is too large, or too long in one key or string, for Spark to read"
 
 
-def with_json(rows: DataFrame, name: str, text: str, shorten: Callable[[str], str] | None = None) -> DataFrame:
+def with_json(
+    rows: DataFrame, name: str, text: str, shorten: Callable[[str], str] | None = None, aside: str | None = None
+) -> DataFrame:
     """Add column `name`: the variant of a text that is exactly one valid JSON value, else null.
 
     An invalid text never fails the job, however long or deeply nested it is. Of repeated keys the last counts.
 
     A text that Spark's parser refuses is checked exactly, and if valid is read in a form that the parser takes:
     a number of 1,000 characters as the nearest double, and a document of 1,000 levels down to the 500th. `shorten`
-    may take out more that the caller has no use for. A text that is proved valid and still fits no variant (over
-    128 MB, a string of over 20 million characters, a key of over 50,000) fails the job, so that it is never taken
-    for a broken or empty document.
+    may take out more that the caller has no use for. With `aside`, its long keys and strings go to a further column
+    of that name, and whatever is read from the variant must pass through `json_strings.restored`.
+
+    A text that is proved valid and still fits no variant (over 128 MB, a string of over 20 million characters, a key
+    of over 50,000) fails the job, so that it is never taken for a broken or empty document.
     """
     # Spark stops reading after the first value. Inside an array, a trailing remainder either breaks
     # the syntax or displaces the seal that follows the text.
@@ -39,12 +44,17 @@ def with_json(rows: DataFrame, name: str, text: str, shorten: Callable[[str], st
         .withColumn("_nesting", F.expr(f"if({is_read}, NULL, {nesting(text)})"))
         .withColumn("_refused", F.expr(without_long_numbers(f"if({pairs_up('_nesting')}, {shallow}, NULL)")))
     )
-    retry = F.expr(shorten("_refused") if shorten else "_refused")
+    shortened = shorten("_refused") if shorten else "_refused"
+    if aside:
+        checked = checked.withColumn(aside, F.expr(set_aside(shortened)))
+    retry = F.expr(with_stand_ins(aside) if aside else shortened)
     if rows.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
-        retry = F.arrow_udf(_without_repeated_keys, "string")(retry)
+        # Behind a generator, or Spark would copy an earlier Python step into every expression on the way to this one.
+        checked = checked.select("*", F.explode(F.array(retry)).alias("_retry"))
+        retry = F.arrow_udf(_without_repeated_keys, "string")("_retry")
     second_try = F.coalesce(F.try_parse_json(retry), F.expr(f"raise_error('{TOO_LARGE}: ' || left({text}, 80))"))
     value = F.when(F.expr(is_read), F.expr(json_at("_sealed", "$[0]"))).when(F.col("_refused").isNotNull(), second_try)
-    return checked.withColumn(name, value).drop("_sealed", "_nesting", "_refused")
+    return checked.withColumn(name, value).drop("_sealed", "_nesting", "_refused", "_retry")
 
 
 def _without_repeated_keys(texts: pa.Array) -> pa.Array:
