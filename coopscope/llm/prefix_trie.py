@@ -6,17 +6,17 @@ turns only where siblings begin alike and then diverge. What results, whole bloc
 trie's segments: chains of nodes with the same members.
 
 The number of shuffles does not depend on the trie's depth, and no text is in any of them. No step gathers the
-members of a node, or the turns of a conversation, in one task.
+members of a node, or the turns of a long conversation, in one task.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopscope.functions.sql import named
@@ -24,7 +24,7 @@ from coopscope.llm.columns import words_of
 from coopscope.llm.tables import Scratch, lookup, stored
 from coopscope.operators.ordering import with_earlier_total
 
-# A running total over a conversation is taken in parts of about so many turns.
+# A conversation with more turns is long, and a running total over it is taken in parts of about this size.
 _PART_TURNS = 4096
 # The conversations that end at a node are listed in pieces that span so many ids.
 _PIECE_IDS = 4096
@@ -58,11 +58,13 @@ class PrefixTrie:
 
 
 def number_turns(turns: DataFrame, ties: Sequence[str] = ("role", "text")) -> DataFrame:
-    """Add `depth`: a row's place in its conversation from 1, by `turn` with null first and then by `ties`."""
-    part = f"coalesce(turn DIV {_PART_TURNS}, {-(2**62)})"
-    counted = turns.select("*", *named(_part=part, _one="1"))
-    numbered = with_earlier_total(counted, "depth", "_one", group=["conv_id"], part="_part", order=["turn", *ties])
-    return numbered.select(*turns.columns, *named(depth="depth + 1"))
+    """Add `depth`: a row's place in its conversation from 1, by `turn` with null first and then by `ties`.
+
+    Rows without a conv_id are left out.
+    """
+    spoken = turns.where("conv_id IS NOT NULL")
+    long = stored(spoken.groupBy("conv_id").agg(*named(uses="count(*)")).where(f"uses > {_PART_TURNS}"))
+    return _by_length(spoken, long, lambda rows, in_parts: _numbered(rows, ties, in_parts))
 
 
 def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, *, block_turns: int = 4) -> PrefixTrie:
@@ -78,25 +80,56 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None,
     if block_turns < 1:
         raise ValueError(f"a block has at least one turn, not {block_turns}")
     with Scratch(turns.sparkSession) as scratch:
-        blocks = _blocks(scratch.store(_digested(turns, conversations)), block_turns, scratch)
+        digested = scratch.store(_digested(turns))
+        sizes = scratch.store(_sizes(digested, conversations))
+        long = sizes.where(f"uses > {_PART_TURNS}")
+        spoken = _by_length(digested, long, lambda rows, in_parts: _blocks(rows, block_turns, in_parts, scratch))
+        blocks = scratch.store(spoken.unionByName(_root_blocks(sizes)))
         ends = stored(blocks.groupBy("conv_id").agg(*named(node_id="max_by(block_id, depth)")))
         pieces = scratch.store(_cut_where_siblings_diverge(blocks, scratch))
         segments = scratch.store(_linked(pieces, scratch))
-        return PrefixTrie(stored(_nodes(_with_subtree_totals(segments, pieces, blocks))), ends)
+        return PrefixTrie(stored(_nodes(_with_subtree_totals(segments, pieces, blocks, long))), ends)
 
 
-def _digested(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """(conv_id, turn, role, digest, n_words) of every turn, and a row without a digest for every conversation."""
+def _digested(turns: DataFrame) -> DataFrame:
+    """(conv_id, turn, role, digest, n_words) of every turn."""
     role, text = "coalesce(role, '')", "coalesce(text, '')"
     digest = f"sha2({role} || sha2({text}, 256), 256)"
-    spoken = turns.select(
+    return turns.where("conv_id IS NOT NULL").select(
         *named(conv_id="bigint(conv_id)", turn="bigint(turn)", role=role, digest=digest),
         F.size(words_of("text")).cast("long").alias("n_words"),
     )
-    ids = spoken.select("conv_id")
+
+
+def _sizes(digested: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """(conv_id, uses): every conversation with its number of turns."""
+    ids = digested.selectExpr("conv_id", "1 AS turns")
     if conversations is not None:
-        ids = ids.union(conversations.selectExpr("bigint(conv_id)"))
-    return spoken.unionByName(ids.distinct(), allowMissingColumns=True).where("conv_id IS NOT NULL")
+        ids = ids.union(conversations.selectExpr("bigint(conv_id)", "0").dropna())
+    return ids.groupBy("conv_id").agg(*named(uses="sum(turns)"))
+
+
+def _by_length(rows: DataFrame, long: DataFrame, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply `work` in parts to the rows of the `long` conversations, and to the others whole, which is one shuffle."""
+    if long.isEmpty():
+        return work(rows, False)
+    sized = lookup(rows.select("conv_id", F.struct("*").alias("row")), long, "conv_id", how="left")
+    whole, in_parts = (sized.where(condition).select("row.*") for condition in ("uses IS NULL", "uses IS NOT NULL"))
+    return work(whole, False).unionByName(work(in_parts, True))
+
+
+def _with_total_before(rows: DataFrame, name: str, amount: str, order: Sequence[str], in_parts: bool) -> DataFrame:
+    """Add `name`: the sum of `amount` over the conversation's earlier rows. `order` begins with a turn or a depth."""
+    if in_parts:
+        parts = rows.select("*", *named(_part=f"coalesce({order[0]} DIV {_PART_TURNS}, {-(2**62)})"))
+        return with_earlier_total(parts, name, amount, group=["conv_id"], part="_part", order=order).drop("_part")
+    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.sum(amount).over(so_far) - F.col(amount))
+
+
+def _numbered(turns: DataFrame, ties: Sequence[str], in_parts: bool) -> DataFrame:
+    counted = _with_total_before(turns.select("*", *named(_one="1")), "depth", "_one", ["turn", *ties], in_parts)
+    return counted.select(*turns.columns, *named(depth="depth + 1"))
 
 
 def _step(turns: str) -> str:
@@ -109,20 +142,25 @@ def _step(turns: str) -> str:
     return f"CAST({high} * {2**48} + {low} AS decimal(38, 0))"
 
 
-def _blocks(digested: DataFrame, block_turns: int, scratch: Scratch) -> DataFrame:
-    """(conv_id, depth, turns, start_id, block_id), with the nodes before and after the block. The root is one too."""
-    spoken = number_turns(digested.where("digest IS NOT NULL"), ["role", "digest"])
-    roots = digested.where("digest IS NULL").select("conv_id", *named(depth="0L", digest="''", n_words="0L"))
-    block = named(block=f"(depth + {block_turns - 1:d}) DIV {block_turns:d}")
-    packed = scratch.store(
-        spoken.unionByName(roots, allowMissingColumns=True)
-        .groupBy("conv_id", *block)
+def _blocks(digested: DataFrame, block_turns: int, in_parts: bool, scratch: Scratch) -> DataFrame:
+    """(conv_id, depth, turns, start_id, block_id), with the nodes before and after the block."""
+    packed = (
+        _numbered(digested, ["role", "digest"], in_parts)
+        .groupBy("conv_id", *named(block=f"(depth - 1) DIV {block_turns:d}"))
         .agg(*named(turns="sort_array(collect_list(struct(depth, turn, digest, n_words)))"))
         .select("conv_id", "turns", *named(depth="turns[0].depth"))
-        .select("*", *named(step=_step("turns"), part=f"depth DIV {_PART_TURNS}"))
+        .select("*", *named(step=_step("turns")))
     )
-    chained = with_earlier_total(packed, "start_id", "step", group=["conv_id"], part="part", order=["depth"])
-    return scratch.store(chained.select("conv_id", "depth", "turns", "start_id", *named(block_id="start_id + step")))
+    # A total in parts reads its rows twice.
+    chained = _with_total_before(scratch.store(packed) if in_parts else packed, "start_id", "step", ["depth"], in_parts)
+    return chained.select("conv_id", "depth", "turns", "start_id", *named(block_id="start_id + step"))
+
+
+def _root_blocks(conversations: DataFrame) -> DataFrame:
+    """For every conversation a block of one textless turn that leads to node 0, where its first real block starts."""
+    turns = "array(struct(0L AS depth, bigint(NULL) AS turn, '' AS digest, 0L AS n_words))"
+    roots = conversations.select("conv_id", *named(depth="0L", turns=turns))
+    return roots.select("*", *named(start_id=f"-{_step('turns')}", block_id="CAST(0 AS decimal(38, 0))"))
 
 
 def _cut_where_siblings_diverge(blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -168,7 +206,7 @@ def _linked(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     return lookup(counted.fillna({"n_children": 0}), by_child, "parent_id", how="left").drop("uses")
 
 
-def _with_subtree_totals(segments: DataFrame, pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+def _with_subtree_totals(segments: DataFrame, pieces: DataFrame, blocks: DataFrame, long: DataFrame) -> DataFrame:
     """Add `n_leaves` and `saved_tokens` of the subtree that begins at each segment's first node.
 
     Every segment is credited to its smallest member. All credits of a node's other members lie below the node, so
@@ -181,9 +219,8 @@ def _with_subtree_totals(segments: DataFrame, pieces: DataFrame, blocks: DataFra
     by_block = blocks.select("conv_id", "block_id").join(by_member, "conv_id").groupBy("block_id").agg(*sums)
     by_segment = pieces.select("block_id", "node_id").join(by_block, "block_id").groupBy("node_id").agg(*sums)
 
-    part = named(part=f"depth DIV {_PART_TURNS}")
-    shared = credited.where("n_convs > 1").select("node_id", "conv_id", "depth", "saved", *part)
-    above = with_earlier_total(shared, "above", "saved", group=["conv_id"], part="part", order=["depth"])
+    shared = credited.where("n_convs > 1").select("node_id", "conv_id", "depth", "saved")
+    above = _by_length(shared, long, lambda rows, parts: _with_total_before(rows, "above", "saved", ["depth"], parts))
     totals = above.join(by_segment, "node_id").select("node_id", "n_leaves", *named(saved_tokens="all_saved - above"))
     # Below a node with a single member there is one chain, and nothing to share.
     return segments.join(totals, "node_id", "left").fillna({"n_leaves": 1, "saved_tokens": 0})
