@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coopscope.llm.columns import fresh_name, row_key, with_finding, words_of
 from coopscope.llm.suffix_automaton import build_automaton, matching_statistics
 from coopscope.llm.tables import Scratch, broadcast_if_small, lookup, stored, total
-from coopscope.llm.words import Words, gram_hashes, ranges, sliding_minima, text_chunks
+from coopscope.llm.words import Words, gram_hashes, mix, ranges, sliding_minima, text_chunks
 
 _SPANS = "array<struct<start: int, stop: int>>"
 # A piece of a document, which begins at word number `offset`.
@@ -97,7 +97,7 @@ def _shared_passages(
         )
         .where("first_doc < last_doc")
     )
-    # An anchor that is a whole window has the same words everywhere, so its first document stands for all.
+    # With whole windows as grams, an anchor's first document has all its windows, and so stands for the others.
     is_reference = F.col("doc_id") == F.col("first_doc") if gram == window else F.col("doc_id") < F.col("last_doc")
     crowded = F.lit(False) if crowded_words is None else F.col("uses") > crowded_words
     routed = lookup(runs, anchors, "anchor").withColumns(
@@ -125,33 +125,59 @@ def _shared_passages(
 def _anchor_runs(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of consecutive windows that have the same anchor."""
     for chunk in text_chunks(batches):
+        if gram == window:
+            chunk = chunk.sort_by("doc_id")
         words = Words.of(chunk["text"])
         windows = np.maximum(words.counts - window + 1, 0)
         anchors = sliding_minima(gram_hashes(words.hashes, gram), window - gram + 1)[ranges(words.firsts, windows)]
-        starts = ranges(0, windows)
-        heads = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
-        owners = np.repeat(np.arange(len(chunk)), windows)[heads]
+        owners, starts = np.repeat(np.arange(len(chunk)), windows), ranges(0, windows)
+        if gram == window:
+            owners, starts, anchors = _anchor_copies_at_sources(chunk, owners, starts, anchors)
+        adjacent = (owners == np.roll(owners, 1)) & (starts == np.roll(starts, 1) + 1)
+        heads = np.flatnonzero(~adjacent | (anchors != np.roll(anchors, 1)))
         runs = {
             "anchor": anchors[heads].view(np.int64),
             "start": starts[heads].astype(np.int32),
             "windows": np.diff(heads, append=len(anchors)).astype(np.int32),
         }
-        yield pa.record_batch({name: chunk[name].take(owners) for name in _PIECE} | runs)
+        yield pa.record_batch({name: chunk[name].take(owners[heads]) for name in _PIECE} | runs)
+
+
+def _anchor_copies_at_sources(
+    chunk: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (owners, starts, anchors) of windows that were hashed whole, in a chunk that is sorted by `doc_id`.
+
+    With its own hash as its anchor, every window would be a run. But one earlier source is enough, so a window that
+    has one in the chunk is anchored at that source's place, like its neighbours, and a copied passage is one run.
+    The sources are listed under their place too. They also keep their own hash, to meet those of other chunks.
+    """
+    doc_ids = chunk["doc_id"].to_numpy()[owners]
+    blocks = (chunk["offset"].to_numpy()[owners] + starts) // _HOME_WORDS
+    places = mix(mix(doc_ids.astype(np.uint64)) + blocks.astype(np.uint64))
+    _, firsts, hash_no = np.unique(hashes, return_index=True, return_inverse=True)
+    earliest = firsts[hash_no]
+    is_copy = doc_ids[earliest] < doc_ids
+    sources = np.unique(earliest[is_copy])
+    anchors = np.where(is_copy, places[earliest], hashes)
+    return np.append(owners, owners[sources]), np.append(starts, starts[sources]), np.append(anchors, places[sources])
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:
-    """Per piece, its adjacent runs with the same route as one stretch, so that their text is not repeated."""
+    """Per piece, its touching or overlapping runs of one route as one stretch, so that their text is not repeated."""
     route = ["home", "crowded", "is_query"]
     distinct = runs.select(*_PIECE, *route, "is_reference", "start", "windows").distinct().repartition(*_PIECE)
-    covered = F.sum("windows").over(Window.partitionBy(*_PIECE, *route).orderBy("start"))
+    along = Window.partitionBy(*_PIECE, *route).orderBy("start")
+    stop = F.col("start") + F.col("windows")
     merged = {
         "start": F.min("start"),
-        "windows": F.sum("windows").cast("int"),
+        "windows": F.max(stop) - F.min("start"),
         "is_reference": F.bool_or("is_reference"),
     }
     return (
-        distinct.withColumn("skipped", F.col("start") + F.col("windows") - covered)
-        .groupBy(*_PIECE, *route, "skipped")
+        distinct.withColumn("reached", F.max(stop).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("gaps", F.count_if(F.col("start") > F.col("reached")).over(along))
+        .groupBy(*_PIECE, *route, "gaps")
         .agg(*(value.alias(name) for name, value in merged.items()))
         .groupBy(*_PIECE)
         .agg(F.collect_list(F.struct(*route, *merged)).alias("stretches"))
