@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from coopscope.llm.columns import fresh_name, row_key, with_finding, words_of
 from coopscope.llm.suffix_automaton import build_automaton, matching_statistics
-from coopscope.llm.tables import Scratch, broadcast_if_small, lookup, stored, total
+from coopscope.llm.tables import (
+    MAX_BROADCAST_BYTES,
+    NARROW_ROW_BYTES,
+    Scratch,
+    broadcast_if_small,
+    lookup,
+    stored,
+    total,
+)
 from coopscope.llm.words import Words, gram_hashes, mix, ranges, sliding_minima, text_chunks
 
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -29,6 +37,8 @@ _SPANS = "array<struct<start: int, stop: int>>"
 _PIECE = ["doc_id", "text_hash", "offset"]
 # Anchors that first occur within so many words of one document stay together in a shard.
 _HOME_WORDS = 1024
+# Fewer than so many crowded anchors are broadcast, however large the corpus is.
+_HOT_ANCHORS = MAX_BROADCAST_BYTES // NARROW_ROW_BYTES
 # A task streams so many times a shard's size through one copy of its automaton.
 _STREAM_RATIO = 4
 
@@ -85,31 +95,10 @@ def _shared_passages(
     stretch, and `is_query` that an earlier one may.
     """
     pieces = pieces.select(*_PIECE, "text")
-    schema = "doc_id long, text_hash long, offset int, anchor long, start int, windows int"
-    runs = scratch.store(pieces.mapInArrow(partial(_anchor_runs, window, gram), schema))
-    anchors = scratch.store(
-        runs.groupBy("anchor")
-        .agg(
-            F.min("doc_id").alias("first_doc"),
-            F.max("doc_id").alias("last_doc"),
-            F.min(F.col("offset") + F.col("start")).alias("first_start"),
-            F.sum(F.col("windows") + window - 1).alias("uses"),
-        )
-        .where("first_doc < last_doc")
-    )
-    # With whole windows as grams, an anchor's first document has all its windows, and so stands for the others.
-    is_reference = F.col("doc_id") == F.col("first_doc") if gram == window else F.col("doc_id") < F.col("last_doc")
-    crowded = F.lit(False) if crowded_words is None else F.col("uses") > crowded_words
-    routed = lookup(runs, anchors, "anchor").withColumns(
-        {
-            "home": F.when(~crowded, F.xxhash64("first_doc", F.floor(F.col("first_start") / _HOME_WORDS))),
-            "crowded": crowded,
-            "is_query": F.col("doc_id") > F.col("first_doc"),
-            "is_reference": is_reference,
-        }
-    )
-    stretches = scratch.store(_join_runs(routed))
-    scratch.discard(runs, anchors)
+    schema = "doc_id long, text_hash long, offset int, anchor long, start int, windows int, recurs boolean"
+    with Scratch(pieces.sparkSession) as routing:
+        runs = routing.store(pieces.mapInArrow(partial(_anchor_runs, window, gram), schema))
+        stretches = scratch.store(_join_runs(_route_runs(runs, window, gram, crowded_words, routing)))
 
     length = F.col("windows") + window - 1
     text = F.array_join(F.slice("words", F.col("start") + 1, length), " ")
@@ -123,7 +112,7 @@ def _shared_passages(
 
 
 def _anchor_runs(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of consecutive windows that have the same anchor."""
+    """The runs of consecutive windows that have the same anchor. It `recurs` if another run of the chunk has it."""
     for chunk in text_chunks(batches):
         if gram == window:
             chunk = chunk.sort_by("doc_id")
@@ -135,10 +124,12 @@ def _anchor_runs(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> I
             owners, starts, anchors = _anchor_copies_at_sources(chunk, owners, starts, anchors)
         adjacent = (owners == np.roll(owners, 1)) & (starts == np.roll(starts, 1) + 1)
         heads = np.flatnonzero(~adjacent | (anchors != np.roll(anchors, 1)))
+        _, anchor_no, counts = np.unique(anchors[heads], return_inverse=True, return_counts=True)
         runs = {
             "anchor": anchors[heads].view(np.int64),
             "start": starts[heads].astype(np.int32),
             "windows": np.diff(heads, append=len(anchors)).astype(np.int32),
+            "recurs": counts[anchor_no] > 1,
         }
         yield pa.record_batch({name: chunk[name].take(owners[heads]) for name in _PIECE} | runs)
 
@@ -163,10 +154,51 @@ def _anchor_copies_at_sources(
     return np.append(owners, owners[sources]), np.append(starts, starts[sources]), np.append(anchors, places[sources])
 
 
+def _route_runs(runs: DataFrame, window: int, gram: int, crowded_words: int | None, scratch: Scratch) -> DataFrame:
+    """The runs whose anchor another document has too, each with its route. A repeated row's runs may repeat.
+
+    Most anchors of whole texts occur once, so an aggregate would be as large as the runs, and joining it back would
+    shuffle them again. They meet in one window instead. The busiest crowded anchors are kept out of it: the runs
+    that recur within their chunk are enough to show that these are crowded, and nothing else is asked of them.
+    """
+    facts = {
+        "first_doc": F.min("doc_id"),
+        "last_doc": F.max("doc_id"),
+        "first_start": F.min(F.col("offset") + F.col("start")),
+        "uses": F.sum(F.col("windows") + window - 1),
+    }
+    crowded = F.lit(False) if crowded_words is None else F.col("uses") > crowded_words
+    # With whole windows as grams, an anchor's first document has all its windows, and so stands for the others.
+    is_reference = F.col("doc_id") == F.col("first_doc") if gram == window else F.col("doc_id") < F.col("last_doc")
+    routed = [
+        *_PIECE,
+        F.when(~crowded, F.xxhash64("first_doc", F.floor(F.col("first_start") / _HOME_WORDS))).alias("home"),
+        crowded.alias("crowded"),
+        (~crowded & (F.col("doc_id") > F.col("first_doc"))).alias("is_query"),
+        (~crowded & is_reference).alias("is_reference"),
+        "start",
+        "windows",
+    ]
+    is_shared = F.col("first_doc") < F.col("last_doc")
+
+    def shared_anchors(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("anchor").agg(*(fact.alias(name) for name, fact in facts.items())).where(is_shared)
+
+    if crowded_words is None:
+        # In crowded text many runs have the same few anchors, so here the aggregate is small.
+        return lookup(runs, scratch.store(shared_anchors(runs)), "anchor").select(routed).distinct()
+
+    busy = scratch.store(shared_anchors(runs.where("recurs")).where(crowded))
+    hot = F.broadcast(busy.where(F.col("uses") > total(busy, "uses") / _HOT_ANCHORS))
+    per_anchor = {name: fact.over(Window.partitionBy("anchor")) for name, fact in facts.items()}
+    others = runs.join(hot, "anchor", "left_anti").repartition("anchor").withColumns(per_anchor).where(is_shared)
+    # A row with very many repeats has hot anchors. Without `distinct`, all its repeats would go on to one task.
+    return others.select(routed).unionByName(runs.join(hot, "anchor").select(routed).distinct())
+
+
 def _join_runs(runs: DataFrame) -> DataFrame:
     """Per piece, its touching or overlapping runs of one route as one stretch, so that their text is not repeated."""
     route = ["home", "crowded", "is_query"]
-    distinct = runs.select(*_PIECE, *route, "is_reference", "start", "windows").distinct().repartition(*_PIECE)
     along = Window.partitionBy(*_PIECE, *route).orderBy("start")
     stop = F.col("start") + F.col("windows")
     merged = {
@@ -175,7 +207,8 @@ def _join_runs(runs: DataFrame) -> DataFrame:
         "is_reference": F.bool_or("is_reference"),
     }
     return (
-        distinct.withColumn("reached", F.max(stop).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+        runs.repartition(*_PIECE)
+        .withColumn("reached", F.max(stop).over(along.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("gaps", F.count_if(F.col("start") > F.col("reached")).over(along))
         .groupBy(*_PIECE, *route, "gaps")
         .agg(*(value.alias(name) for name, value in merged.items()))
