ingest_with_restart: work out the row offsets once, not for every table written

Symptom: Numbering the rows of the raw CSV was done in full for the rejects table and again for the cleaned table.
Evidence: close_gaps and close_gaps_within each joined their input with lazy aggregates of itself, so each write scanned the raw rows six times; for 228,366 result rows the query ran 71 stages and 58 exchanges.
Fix: Both functions now compute their small offset tables once and keep them. The per-file offsets are joined as a stored table, whose known size spares the rows one shuffle.
Effect: at 1 GB of input CPU 798 -> 578 s, shuffle 1.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 4.67 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 118 -> 109 MB; at 6 GB of input CPU 2158 -> 1862 s, shuffle 10.14 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 66.19 -> 28.00 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 711 -> 615 s, shuffle 1.75 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 4.84 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 118 -> 109 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coopscope.functions.sql import named
 from coopscope.schemas import RUN_BITS
 from coopscope.session import checkpointed
+from coopscope.sources.folder import Folder
 
 Order = Sequence[str | Column]
 
@@ -76,22 +77,28 @@ def with_earlier_total(
 
 
 def close_gaps(rows: DataFrame, name: str) -> DataFrame:
-    """Add `name`, counting from 1 without gaps, to all rows of any number of runs, such as those of a raw CSV."""
+    """Add `name`, counting from 1 without gaps, to all rows of any number of runs, such as those of a raw CSV.
+
+    The runs are counted now, and only once. Their offsets are joined as a stored table: only then does Spark know
+    its size, and can leave the rows unshuffled.
+    """
     tagged = rows.withColumn("run", F.expr(f"shiftright(row_no, {RUN_BITS})"))
-    sizes = tagged.groupBy("run").count().withColumn("runs", F.expr(f"run DIV {_RUNS_PER_PART}"))
+    sizes = checkpointed(tagged.groupBy("run").count().withColumn("runs", F.expr(f"run DIV {_RUNS_PER_PART}")))
     offsets = with_earlier_total(sizes, "run_offset", "count", part="runs", order=["run"]).select("run", "run_offset")
+    stored = Folder.for_output(rows.sparkSession, None).write_table("run_offsets", offsets)
     place = F.expr(f"run_offset + row_no % shiftleft(1L, {RUN_BITS}) + 1")
-    return tagged.join(offsets, "run").withColumn(name, place).drop("run", "run_offset")
+    return tagged.join(stored, "run").withColumn(name, place).drop("run", "run_offset")
 
 
 def close_gaps_within(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add `name`, counting from 1 within each group, to rows whose `row_no` order keeps groups together.
 
-    Rows meet their offset by group and run, so a hot group is split over as many tasks as it has runs.
+    Rows meet their offset by group and run, so a hot group is split over as many tasks as it has runs. The offsets
+    are computed now, so every use of the result scans the rows only once.
     """
     tagged = rows.withColumn("run", F.expr(f"shiftright(row_no, {RUN_BITS})"))
     earlier = f"sum(run_size) OVER (PARTITION BY {group} ORDER BY run) - run_size"
-    offsets = (
+    offsets = checkpointed(
         tagged.groupBy(group, "run")
         .agg(*named(run_size="count(*)", run_start="min(row_no)"))
         .select(group, "run", *named(run_offset=f"{earlier} - run_start + 1"))
