@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopscope.llm.columns import fresh_name, row_key, with_finding, words_of
-from coopscope.llm.suffix_automaton import build_automaton, matching_statistics
+from coopscope.llm.suffix_automaton import Automaton, build_automaton, matching_statistics
 from coopscope.llm.tables import (
     MAX_BROADCAST_BYTES,
     NARROW_ROW_BYTES,
@@ -41,6 +41,8 @@ _HOME_WORDS = 1024
 _HOT_ANCHORS = MAX_BROADCAST_BYTES // NARROW_ROW_BYTES
 # A task streams so many times a shard's size through one copy of its automaton.
 _STREAM_RATIO = 4
+# A word adds one or two states to an automaton, some 32 bytes. The automata of more words would not fit a broadcast.
+_BROADCAST_WORDS = MAX_BROADCAST_BYTES // 32
 
 
 def remove_repeated_spans(
@@ -220,55 +222,69 @@ def _join_runs(runs: DataFrame) -> DataFrame:
 def _match(passages: DataFrame, min_words: int, shard_words: int, scratch: Scratch) -> DataFrame:
     """(doc_id, text_hash, start, stop) of the maximal matches of every query passage in its shard.
 
-    The automata are broadcast if their measured size allows. Otherwise each is sent only to the tasks that
-    hold text for it. Either way the text of a busy shard is salted over many tasks.
+    The automata are broadcast if their measured size allows. Otherwise each is built by the tasks that hold text
+    for it, since it is several times as large as the passages that it is made of. Either way the text of a busy
+    shard is salted over many tasks.
     """
     reference = passages.where("is_reference")
-    shards = total(reference, "n_words") // shard_words + 1
-    shard = F.pmod("home", F.lit(shards)).alias("shard")
+    reference_words = total(reference, "n_words")
+    shard = F.pmod("home", F.lit(reference_words // shard_words + 1)).alias("shard")
     distinct = reference.groupBy(shard, _text_bytes()).agg(F.min("doc_id").alias("doc_id"))
-    automata = scratch.store(distinct.groupBy("shard").applyInArrow(_build_shard, "shard long, automaton binary"))
 
     queries = passages.where("is_query").select(shard, *_PIECE, _text_bytes(), "n_words")
     loads = scratch.store(queries.groupBy("shard").agg(F.sum("n_words").alias("uses")))
     salts = F.ceil(F.col("uses") / (_STREAM_RATIO * shard_words))
     blocks = (
         lookup(queries, loads, "shard")
-        .groupBy("shard", F.pmod(F.xxhash64(*_PIECE), salts).alias("salt"))
-        .agg(F.collect_list(F.struct(*_PIECE, "text")).alias("passages"))
+        .select("shard", F.pmod(F.xxhash64(*_PIECE), salts).alias("salt"), *_PIECE, "text")
+        .groupBy("shard", "salt")
     )
-    sent = broadcast_if_small(automata, F.length("automaton"))
-    if sent is automata:
-        copies = automata.join(loads, "shard").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        work = blocks.join(copies, ["shard", "salt"])
-    else:
-        work = blocks.join(sent, "shard")
-    stream = partial(_stream, min_words)
-    return work.select("automaton", "passages").mapInArrow(stream, "doc_id long, text_hash long, start int, stop int")
+    schema = "doc_id long, text_hash long, start int, stop int"
+    if reference_words <= _BROADCAST_WORDS:
+        automata = scratch.store(distinct.groupBy("shard").applyInArrow(_pack_shard, "shard long, automaton binary"))
+        if (sent := broadcast_if_small(automata, F.length("automaton"))) is not automata:
+            work = blocks.agg(F.collect_list(F.struct(*_PIECE, "text")).alias("passages")).join(sent, "shard")
+            return work.select("automaton", "passages").mapInArrow(partial(_unpack_and_stream, min_words), schema)
+
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    copies = lookup(distinct, loads, "shard").select("shard", each_salt, "doc_id", "text")
+    return copies.groupBy("shard", "salt").cogroup(blocks).applyInArrow(partial(_build_and_stream, min_words), schema)
 
 
 def _text_bytes() -> Column:
     return F.col("text").cast("binary").alias("text")
 
 
-def _build_shard(passages: pa.Table) -> pa.Table:
+def _pack_shard(reference: pa.Table) -> pa.Table:
+    return pa.table({"shard": reference["shard"][:1], "automaton": [pickle.dumps(tuple(_build_shard(reference)))]})
+
+
+def _unpack_and_stream(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed, passages in zip(batch["automaton"], batch["passages"], strict=True):
+            yield _stream(min_words, Automaton(*pickle.loads(packed.as_buffer())), passages.as_py())
+
+
+def _build_and_stream(min_words: int, reference: pa.Table, passages: pa.Table) -> pa.Table:
+    return pa.table(_stream(min_words, _build_shard(reference), passages.to_pylist()))
+
+
+def _build_shard(passages: pa.Table) -> Automaton:
     shared: dict[bytes, bytes] = {}
     ordered = sorted(zip(passages["doc_id"].to_pylist(), passages["text"].to_pylist(), strict=True))
     words = ((doc_id, [shared.setdefault(word, word) for word in text.split()]) for doc_id, text in ordered)
-    return pa.table({"shard": passages["shard"][:1], "automaton": [pickle.dumps(tuple(build_automaton(words)))]})
+    return build_automaton(words)
 
 
-def _stream(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream(min_words: int, automaton: Automaton, passages: Iterable[dict]) -> pa.RecordBatch:
     schema = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
-    for batch in batches:
-        for packed, passages in zip(batch["automaton"], batch["passages"], strict=True):
-            automaton, found = pickle.loads(packed.as_buffer()), []
-            for passage in passages.as_py():
-                lengths = matching_statistics(automaton, passage["text"].split(), passage["doc_id"])
-                stops = enumerate(lengths, start=passage["offset"] + 1)
-                spans = _merge((stop - length, stop) for stop, length in stops if length >= min_words)
-                found.extend(passage | {"start": start, "stop": stop} for start, stop in spans)
-            yield pa.RecordBatch.from_pylist(found, schema)
+    found = []
+    for passage in passages:
+        lengths = matching_statistics(automaton, passage["text"].split(), passage["doc_id"])
+        stops = enumerate(lengths, start=passage["offset"] + 1)
+        spans = _merge((stop - length, stop) for stop, length in stops if length >= min_words)
+        found.extend(passage | {"start": start, "stop": stop} for start, stop in spans)
+    return pa.RecordBatch.from_pylist(found, schema)
 
 
 def _merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
